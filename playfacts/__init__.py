@@ -13,17 +13,32 @@ from playfacts.functions.kinds import CLAIM, CLOSE, FINISH, JOIN, PURCHASE
 __all__ = ["JOIN", "FINISH", "CLOSE", "CLAIM", "PURCHASE"]
 
 
-def query_sql(name: str) -> str:
+def query_sql(name: str, **params) -> str:
     """Reference SQL (DuckDB dialect) stating what query ``name`` returns.
 
     The files sit beside the code that computes each query and read the input
     tables as views named after them (``game_events``, ``refresh_runs``,
-    ``event_upload_lines``).  Tests run them to check the Spark plans.
+    ``event_upload_lines``).  ``$name`` placeholders take ``params``; an
+    ``@other(rel)`` reference expands to the SQL of query ``other`` as a
+    subquery reading relation ``rel`` in place of ``game_events``.  Tests run
+    these to check the Spark plans.
     """
+    import re
     from pathlib import Path
+    from string import Template
 
     root = Path(__file__).parent
     hits = sorted(root.glob(f"*/{name}.sql"))
     if not hits:
         raise KeyError(name)
-    return hits[0].read_text()
+    text = Template(hits[0].read_text()).safe_substitute(
+        {k: str(v) for k, v in params.items()}
+    )
+
+    def expand(match):
+        inner = query_sql(match.group(1), **params)
+        inner = re.sub(r"\bgame_events\b", match.group(2), inner)
+        body = "\n".join(l for l in inner.splitlines() if not l.lstrip().startswith("--"))
+        return f"({body})"
+
+    return re.sub(r"@(\w+)\((\w+)\)", expand, text)

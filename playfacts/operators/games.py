@@ -230,3 +230,25 @@ def balance_after_claim(ev: DataFrame) -> DataFrame:
 def game_score(ev: DataFrame) -> DataFrame:
     """Score from the finish, else the close, else the claim."""
     return _games_without_occupancy(ev).select(*GAME_KEYS, "score")
+
+
+# --- scoped builds for refreshes -------------------------------------------
+
+def games_fact_scoped(ev: DataFrame, join_filter: Column) -> DataFrame:
+    """Corrected games whose joins satisfy ``join_filter`` (for example, some dates).
+
+    Follow-ups and occupancy are read only for the players and rooms of those
+    joins (semi-joins), on any date, so a refresh of two days does not
+    aggregate the whole history.
+    """
+    joins = ev.where(is_join() & join_filter)
+    pairs = joins.where(F.col("player_id").isNotNull() & F.col("room_id").isNotNull()).select(
+        "player_id", "room_id"
+    ).distinct()
+    rooms = joins.where(F.col("room_id").isNotNull()).select("room_id").distinct()
+    fu = join_on(ev.where(is_any(FOLLOW_UP_NAMES)), pairs, ["player_id", "room_id"], "left_semi")
+    occ_rows = join_on(ev.where(is_join()), rooms, ["room_id"], "left_semi")
+    keys = ["player_id", "room_id"]
+    return assemble_games(
+        join_groups(joins), follow_up_aggregates(fu, keys), keys, occupancy(occ_rows), ["room_id"]
+    )
