@@ -137,3 +137,35 @@ def run_catches(clock: Column, slot: Column | None = None) -> Column:
     if slot is None:
         cond = cond & F.col("timestamp_utc").between(add_hours(hour, -2), hour)
     return cond
+
+
+# --- ordering -------------------------------------------------------------
+
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 of a ``timestamp_ntz``, from its fields.
+
+    Built from the calendar fields so that no session time zone is involved.
+    """
+    seconds = F.date_part(F.lit("SECOND"), ts)  # seconds with six fraction digits
+    return (
+        F.unix_date(F.to_date(ts)).cast("bigint") * F.lit(86_400_000_000)
+        + F.hour(ts).cast("bigint") * F.lit(3_600_000_000)
+        + F.minute(ts).cast("bigint") * F.lit(60_000_000)
+        + (seconds * F.lit(1_000_000)).cast("bigint")
+    )
+
+
+_ID_SHIFT = 2**63
+_ID_SPAN = 10**20
+
+
+def order_key(ts: str = "timestamp_utc", tiebreak: str = "event_id") -> Column:
+    """A ``decimal(38,0)`` that orders rows by ``ts`` and then ``tiebreak``.
+
+    A single fixed-width number keeps ``min_by``/``max_by`` on Spark's hash
+    aggregation path (a struct key would force a sort-based aggregate).  The
+    id is shifted to be non-negative and occupies the 20 low decimal digits.
+    """
+    micros = epoch_micros(F.col(ts)).cast("decimal(38,0)")
+    ident = F.col(tiebreak).cast("decimal(38,0)") + F.lit(str(_ID_SHIFT)).cast("decimal(38,0)")
+    return (micros * F.lit(str(_ID_SPAN)).cast("decimal(38,0)") + ident).cast("decimal(38,0)")

@@ -33,6 +33,7 @@ from playfacts.functions.kinds import (
     is_kind,
     is_purchase,
 )
+from playfacts.functions.clock import order_key
 from playfacts.functions.joins import join_on
 from playfacts.operators.streaks import DAY_KEYS, daily_streaks
 
@@ -54,7 +55,7 @@ REVENUE_TYPE = "decimal(22,2)"
 
 
 def _order_key() -> F.Column:
-    return F.struct(F.col("timestamp_utc"), F.col("event_id"))
+    return order_key("timestamp_utc", "event_id")
 
 
 def _is_match() -> F.Column:
@@ -194,7 +195,9 @@ def daily_player_fact(ev: DataFrame, mode: str = "corrected", keys=DAY_KEYS) ->
     extra = [k for k in keys if k not in DAY_KEYS]
     agg = player_day_aggregates(ev, keys)
     streaks = daily_streaks(ev, keys)
-    joined = join_on(agg, streaks, keys, "left", null_safe=True)
+    # NULL-key groups are masked below, so a plain equi-join suffices; it keeps
+    # both sides on their aggregate's hash partitioning (no extra shuffle)
+    joined = join_on(agg, streaks, keys, "left")
     real = F.col("player_id").isNotNull() & F.col("date_utc").isNotNull()
     n2 = F.col("_n") * F.col("_n") if mode == "as_written" else None
 

@@ -30,6 +30,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playfacts.functions.clock import order_key
 from playfacts.functions.kinds import is_close
 
 DAY_KEYS = ["player_id", "date_utc"]
@@ -78,10 +79,10 @@ def streak_groups(ev: DataFrame, keys=DAY_KEYS) -> DataFrame:
         )
         .withColumn("_local", F.sum("_guess").over(running))
     )
-    order_key = F.struct(*[F.col(c) for c in _ORDER])
+    key = order_key(*_ORDER)
     chunks = local.groupBy(*keys, "_chunk").agg(
-        F.min_by("is_win", order_key).alias("_first_win"),
-        F.max_by("is_win", order_key).alias("_last_win"),
+        F.min_by("is_win", key).alias("_first_win"),
+        F.max_by("is_win", key).alias("_last_win"),
         F.sum("_guess").alias("_guesses"),
     )
     by_day = Window.partitionBy(*keys).orderBy("_chunk")
