@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playfacts.functions import clock
-from playfacts.operators import extracts, games, players, rooms, streaks
+from playfacts.operators import extracts, games, players, quality, reports, rooms, streaks
 from playfacts.plans import refresh, sinks
 from playfacts.plans.storage import fresh_location
 from playfacts.schemas import (
@@ -315,3 +315,69 @@ def daily_player_daily_refresh(spark, source_dir, as_of=NIGHTLY_AS_OF,
                                previous=PREVIOUS_NIGHTLY_AS_OF):
     return _two_runs(spark, source_dir, "player-days", refresh.refresh_daily_player,
                      PLAYER_DAYS_SCHEMA, previous, as_of, "corrected")
+
+
+# --- data checks ----------------------------------------------------------
+
+def check_not_null_games_date(spark, source_dir):
+    """Games whose date is missing (the not-null check of the per-game table)."""
+    fact = games.games_fact(load_events(spark, source_dir))
+    return quality.check_not_null(fact, "date_utc").select(
+        "date_utc", "player_id", "tournament_id", "room_id", "joined_time"
+    )
+
+
+def check_unique_event_ids(spark, source_dir):
+    """Event ids delivered more than once, with how often."""
+    return quality.check_unique(load_events(spark, source_dir), ["event_id"])
+
+
+def check_unique_window(spark, source_dir, as_of=HOURLY_AS_OF):
+    """Players joining the same room more than once a day, yesterday and today."""
+    return quality.repeated_joins(load_events(spark, source_dir), as_of)
+
+
+def quality_report(spark, source_dir, as_of=HOURLY_AS_OF):
+    """Violation counts of the six declared checks on freshly built facts."""
+    ev = load_events(spark, source_dir)
+    return quality.quality_report(
+        spark, games.games_fact(ev), rooms.rooms_fact(ev), players.daily_player_fact(ev), as_of
+    )
+
+
+# --- reports --------------------------------------------------------------
+
+def tournament_daily_summary(spark, source_dir):
+    return reports.tournament_daily_summary(load_events(spark, source_dir))
+
+
+def coin_economy_daily(spark, source_dir):
+    return reports.coin_economy_daily(load_events(spark, source_dir))
+
+
+def unclaimed_rewards(spark, source_dir):
+    return reports.unclaimed_rewards(load_events(spark, source_dir))
+
+
+def tournament_funnel(spark, source_dir):
+    return reports.tournament_funnel(load_events(spark, source_dir))
+
+
+def stale_open_rooms(spark, source_dir, as_of=HOURLY_AS_OF):
+    return reports.stale_open_rooms(load_events(spark, source_dir), as_of)
+
+
+def event_name_profile(spark, source_dir):
+    return reports.event_name_profile(load_events(spark, source_dir))
+
+
+def tournament_room_summary(spark, source_dir):
+    return reports.tournament_room_summary(rooms.rooms_fact(load_events(spark, source_dir)))
+
+
+def approx_daily_active_players(spark, source_dir):
+    return reports.approx_daily_active_players(load_events(spark, source_dir))
+
+
+def approx_score_quantiles(spark, source_dir):
+    return reports.approx_score_quantiles(load_events(spark, source_dir))
