@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from playfacts.functions import clock
 from playfacts.operators import extracts, games, players, quality, reports, rooms, streaks
 from playfacts.plans import refresh, sinks
-from playfacts.plans.storage import fresh_location
+from playfacts.plans.storage import fresh_location, materialize
 from playfacts.schemas import (
     GAMES_LAYOUT,
     GAMES_SCHEMA,
@@ -30,6 +30,7 @@ from playfacts.schemas import (
     ROOMS_SCHEMA,
 )
 from playfacts.sources import events as event_source
+from playfacts.sources import uploads
 
 # Clocks of the example runs (see module notes).
 HOURLY_AS_OF = "2026-04-10 12:05:00"
@@ -381,3 +382,22 @@ def approx_daily_active_players(spark, source_dir):
 
 def approx_score_quantiles(spark, source_dir):
     return reports.approx_score_quantiles(load_events(spark, source_dir))
+
+
+# --- uploaded CSV exports --------------------------------------------------
+
+def ingest_event_csv(spark, source_dir):
+    """Parse uploaded CSV lines into typed events; quarantine lines that fail.
+
+    Both outputs are written: the good rows as an event table partitioned by
+    day, the bad lines with their reason as a quarantine table.  Returns the
+    event table read back.
+    """
+    lines = uploads.spread(spark.read.parquet(uploads_path(source_dir)))
+    parsed = materialize(uploads.parse_upload_lines(lines))
+    good, bad = uploads.split_parsed(parsed)
+    events_at = fresh_location(spark, "uploaded-events")
+    quarantine_at = fresh_location(spark, "upload-quarantine")
+    sinks.write_clustered(good, events_at, ["date_utc"], ["player_id", "room_id"])
+    sinks.write_table(bad, quarantine_at)
+    return sinks.read_table(spark, events_at, uploads.PARSED_SCHEMA)

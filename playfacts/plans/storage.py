@@ -78,3 +78,16 @@ def read_text(spark: SparkSession, location: str) -> str | None:
         return "\n".join(lines)
     finally:
         stream.close()
+
+
+def materialize(df):
+    """Cut ``df``'s lineage with a reliable checkpoint in the shared folder.
+
+    Used where one expensive result feeds several writes; the checkpoint files
+    live under ``spark.checkpoint.dir`` and survive the loss of an executor.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{shared_root(spark)}/rdd-checkpoints")
+    return df.checkpoint(eager=True)
