@@ -13,20 +13,34 @@ from pyspark.sql import functions as F
 
 
 def join_on(left: DataFrame, right: DataFrame, keys, how: str = "left",
-            null_safe: bool = False) -> DataFrame:
+            null_safe: bool = False, broadcast_max_rows: int | None = None) -> DataFrame:
     """Join on equal ``keys`` (NULL matching NULL when ``null_safe``).
 
     The result has the left side's columns followed by the right side's
-    non-key columns.
+    non-key columns.  With ``broadcast_max_rows`` the right side is broadcast
+    if a count shows it has at most that many rows (a bounded control table);
+    otherwise Spark picks the join strategy.
     """
     keys = list(keys)
     renamed = right.select(
         *[F.col(k).alias(f"_rk_{k}") for k in keys],
         *[c for c in right.columns if c not in keys],
     )
+    if broadcast_max_rows is not None:
+        renamed = broadcast_bounded(renamed, broadcast_max_rows)
     cond = None
     for k in keys:
         l, r = F.col(k), F.col(f"_rk_{k}")
         part = l.eqNullSafe(r) if null_safe else l == r
         cond = part if cond is None else cond & part
     return left.join(renamed, cond, how).drop(*[f"_rk_{k}" for k in keys])
+
+
+def broadcast_bounded(df: DataFrame, max_rows: int) -> DataFrame:
+    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
+
+    For control tables (run schedules, day lists) whose size is bounded by
+    time, not by data volume; beyond the bound the join falls back to a
+    shuffle join chosen by Spark.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from playfacts.functions import clock
 from playfacts.operators import extracts, games, players, quality, reports, rooms, streaks
-from playfacts.plans import refresh, sinks
+from playfacts.plans import refresh, replay, sinks
 from playfacts.plans.storage import fresh_location, materialize
 from playfacts.schemas import (
     GAMES_LAYOUT,
@@ -31,6 +31,7 @@ from playfacts.schemas import (
 )
 from playfacts.sources import events as event_source
 from playfacts.sources import uploads
+from playfacts.streaming import refresh_stream, uploads_stream
 
 # Clocks of the example runs (see module notes).
 HOURLY_AS_OF = "2026-04-10 12:05:00"
@@ -401,3 +402,97 @@ def ingest_event_csv(spark, source_dir):
     sinks.write_clustered(good, events_at, ["date_utc"], ["player_id", "room_id"])
     sinks.write_table(bad, quarantine_at)
     return sinks.read_table(spark, events_at, uploads.PARSED_SCHEMA)
+
+
+# --- schedule replays -----------------------------------------------------
+
+def _replayed(spark, source_dir, name, selector, replay_fn, reader):
+    ev = load_events(spark, source_dir)
+    runs = replay.successful_runs(spark.read.parquet(runs_path(source_dir)), selector)
+    location = fresh_location(spark, name)
+    replay_fn(spark, ev, runs, location)
+    return reader(spark, location)
+
+
+def _read_games(spark, location):
+    return sinks.read_table(spark, location, GAMES_SCHEMA)
+
+
+def _read_rooms(spark, location):
+    return sinks.read_table(spark, location, ROOMS_SCHEMA)
+
+
+def _read_player_days(spark, location):
+    return sinks.read_table(spark, location, PLAYER_DAYS_SCHEMA)
+
+
+def rooms_schedule_replay(spark, source_dir):
+    """The room table after every logged hourly run (corrected refresh)."""
+    return _replayed(spark, source_dir, "rooms-replay", "hourly", replay.replay_rooms, _read_rooms)
+
+
+def games_schedule_replay(spark, source_dir):
+    """The game table after every logged hourly run (corrected refresh)."""
+    return _replayed(spark, source_dir, "games-replay", "hourly", replay.replay_games, _read_games)
+
+
+def daily_player_schedule_replay(spark, source_dir):
+    """The player-day table after every logged nightly run."""
+    return _replayed(spark, source_dir, "player-days-replay", "daily", replay.replay_daily_player,
+                     _read_player_days)
+
+
+def games_schedule_replay_as_written(spark, source_dir):
+    """The game table after every logged hourly run of the legacy refresh."""
+    return _replayed(spark, source_dir, "games-legacy-replay", "hourly",
+                     replay.replay_games_as_written, _read_games)
+
+
+def rooms_schedule_replay_as_written(spark, source_dir):
+    """The room table after every logged hourly run of the legacy upsert."""
+    return _replayed(spark, source_dir, "rooms-legacy-replay", "hourly",
+                     replay.replay_rooms_as_written, _read_rooms)
+
+
+def late_events_report(spark, source_dir):
+    """Per day, the events that no logged hourly run could see."""
+    return replay.late_events_report(load_events(spark, source_dir),
+                                     spark.read.parquet(runs_path(source_dir)))
+
+
+# --- streams --------------------------------------------------------------
+
+def _streamed(spark, source_dir, table, schema):
+    target = fresh_location(spark, f"stream-{table}")
+    store = fresh_location(spark, "stream-event-store")
+    checkpoint = fresh_location(spark, "stream-checkpoint")
+    events = refresh_stream.event_stream(spark, source_dir, file_glob="game_events*.parquet")
+    query = refresh_stream.run_refresh_stream(spark, events, table, target, store, checkpoint)
+    query.awaitTermination()
+    return sinks.read_table(spark, target, schema)
+
+
+def stream_refresh_rooms(spark, source_dir):
+    """Consume the event files as a stream, upserting every touched room."""
+    return _streamed(spark, source_dir, "rooms", ROOMS_SCHEMA)
+
+
+def stream_refresh_games(spark, source_dir):
+    """Consume the event files as a stream, rebuilding every touched day of games."""
+    return _streamed(spark, source_dir, "games", GAMES_SCHEMA)
+
+
+def stream_refresh_daily_player(spark, source_dir):
+    """Consume the event files as a stream, rebuilding every touched player-day date."""
+    return _streamed(spark, source_dir, "player_days", PLAYER_DAYS_SCHEMA)
+
+
+def stream_ingest_uploads(spark, source_dir):
+    """Parse the uploaded lines as a stream; return the parsed event rows."""
+    events_at = fresh_location(spark, "stream-uploaded-events")
+    quarantine_at = fresh_location(spark, "stream-upload-quarantine")
+    checkpoint = fresh_location(spark, "stream-checkpoint")
+    lines = uploads_stream.upload_stream(spark, source_dir, file_glob="event_upload_lines*.parquet")
+    query = uploads_stream.run_upload_stream(spark, lines, events_at, quarantine_at, checkpoint)
+    query.awaitTermination()
+    return uploads_stream.read_parsed(spark, events_at)

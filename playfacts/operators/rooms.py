@@ -51,13 +51,13 @@ def _when(cond, col):
 
 # --- stages ---------------------------------------------------------------
 
-def room_opens(ev: DataFrame) -> DataFrame:
+def room_opens(ev: DataFrame, extra=()) -> DataFrame:
     """Earliest join per (date, tournament, room, fee, capacity) group."""
     return (
         ev.where(is_join())
-        .groupBy(*OPEN_GROUP_KEYS)
+        .groupBy(*extra, *OPEN_GROUP_KEYS)
         .agg(F.min("timestamp_utc").alias("room_open_time"))
-        .select(*OPEN_GROUP_KEYS, "room_open_time")
+        .select(*extra, *OPEN_GROUP_KEYS, "room_open_time")
     )
 
 
@@ -175,11 +175,11 @@ def rooms_fact(ev: DataFrame, mode: str = "corrected") -> DataFrame:
     return _finish_rooms(agg)
 
 
-def open_groups(ev: DataFrame) -> DataFrame:
+def open_groups(ev: DataFrame, extra=()) -> DataFrame:
     """Per room: ``k`` join groups and the latest of their first-join times."""
     return (
-        room_opens(ev)
-        .groupBy("room_id")
+        room_opens(ev, extra)
+        .groupBy(*extra, "room_id")
         .agg(
             F.count(F.lit(1)).alias("_k"),
             F.max("room_open_time").alias("_latest_open"),
@@ -187,11 +187,16 @@ def open_groups(ev: DataFrame) -> DataFrame:
     )
 
 
-def rooms_fact_as_written(ev: DataFrame) -> DataFrame:
-    """The per-room fact with the legacy multiplier ``k`` (see module notes)."""
-    agg = room_aggregates(ev).where(F.col("_joins") > 0)
-    groups = open_groups(ev)
-    joined = join_on(agg, groups, ["room_id"], "left", null_safe=True)
+def rooms_fact_as_written(ev: DataFrame, extra=()) -> DataFrame:
+    """The per-room fact with the legacy multiplier ``k`` (see module notes).
+
+    ``extra`` grouping columns split a room further (a replay keeps one NULL
+    room row per run).
+    """
+    extra = list(extra)
+    agg = room_aggregates(ev, keys=(*extra, "room_id")).where(F.col("_joins") > 0)
+    groups = open_groups(ev, extra)
+    joined = join_on(agg, groups, [*extra, "room_id"], "left", null_safe=True)
     return _finish_rooms(joined, multiplier=F.col("_k"), open_time=F.col("_latest_open")).select(
         # room_open_duration keeps the earliest open, computed before the swap
         *ROOM_COLUMNS
