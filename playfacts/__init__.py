@@ -14,7 +14,7 @@ __all__ = ["JOIN", "FINISH", "CLOSE", "CLAIM", "PURCHASE"]
 
 
 def query_sql(name: str, **params) -> str:
-    """Reference SQL (DuckDB dialect) stating what query ``name`` returns.
+    """Check SQL (DuckDB dialect) stating what query ``name`` returns.
 
     The files sit beside the code that computes each query and read the input
     tables as views named after them (``game_events``, ``refresh_runs``,

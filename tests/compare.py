@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB run of the query's reference SQL."""
+"""Compare a Spark result with a DuckDB run of the query's check SQL."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as DuckDB running it
+"""Every job that has check SQL returns the same rows as DuckDB running it
 over the same tables -- on the odd sample (NULL keys, copies, misspelt names)
 and on the sf0.01 sample."""
 
@@ -19,7 +19,7 @@ HOURLY = dict(
 NIGHTLY = dict(as_of="2026-04-10 00:15:00", previous="2026-04-09 00:15:00",
                start_date="2026-04-09", end_date="2026-04-10")
 
-# job name -> (name of its reference SQL, clock parameters)
+# job name -> (name of its check SQL, clock parameters)
 CASES = {name: (name, HOURLY) for name in [
     "games_fact", "games_fact_as_written", "rooms_fact", "rooms_fact_as_written",
     "daily_player_fact", "daily_player_fact_as_written", "tournament_joins",
@@ -46,7 +46,7 @@ CASES.update({
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql_on_odd_rows(spark, odd, name):
+def test_matches_check_sql_on_odd_rows(spark, odd, name):
     sql_name, params = CASES[name]
     df = getattr(jobs, name)(spark, odd)
     assert_same(df, odd, query_sql(sql_name, **params))
@@ -55,7 +55,7 @@ def test_matches_reference_sql_on_odd_rows(spark, odd, name):
 @pytest.mark.parametrize("name", ["games_fact", "rooms_fact", "daily_player_fact",
                                   "games_hourly_refresh", "late_events_report",
                                   "ingest_event_csv"])
-def test_matches_reference_sql_at_sf001(spark, sf001, name):
+def test_matches_check_sql_at_sf001(spark, sf001, name):
     sql_name, params = CASES[name]
     df = getattr(jobs, name)(spark, sf001)
     assert_same(df, sf001, query_sql(sql_name, **params))
