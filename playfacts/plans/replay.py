@@ -13,6 +13,8 @@ runs would leave when applied one after the other:
   top-of-hour slots whose two-hour range holds its ``timestamp_utc``
   (``clock.window_slots``) and joining the slots to the run schedule (a small
   table, broadcast behind a size check), then checking arrival and date;
+* per-day and per-room cut-off tables are derived, so their joins are left to
+  adaptive execution, which broadcasts them when their measured size is small;
 * corrected games: a day's rows end as ``games_fact`` over the events arrived
   by the *last* run that rebuilt the day -- so one cut-off clock per day is
   computed and the fact is built once with per-day cut-offs;
@@ -129,8 +131,9 @@ def _replay(spark, runs, location, build_first, apply_chunk, chunk_runs):
 def games_at_cuts(ev: DataFrame, cuts: DataFrame) -> DataFrame:
     """Corrected games of each day in ``cuts`` (``date_utc``, ``_cut``), built
     from the events arrived by that day's cut-off clock."""
-    joins = join_on(ev.where(is_join()), cuts, ["date_utc"], "inner", null_safe=True,
-                    broadcast_max_rows=MAX_BROADCAST_RUNS).where(_arrived())
+    # ``cuts`` has one row per calendar day; adaptive execution broadcasts it
+    # from its measured size, without computing it twice
+    joins = join_on(ev.where(is_join()), cuts, ["date_utc"], "inner", null_safe=True).where(_arrived())
     keyed = F.col("player_id").isNotNull() & F.col("room_id").isNotNull()
     pairs = joins.where(keyed).select("player_id", "room_id", "_cut").distinct()
     follow = join_on(ev.where(is_any(FOLLOW_UP_NAMES) & keyed), pairs, ["player_id", "room_id"],
@@ -219,8 +222,7 @@ def replay_daily_player(spark: SparkSession, ev: DataFrame, runs, location: str,
         covered = join_on(arrival, run_days, ["date_utc"], "inner").where(
             F.col("_first") <= F.col("clock"))
         cuts = covered.groupBy("date_utc").agg(F.max("clock").alias("_cut"))
-        rows = join_on(ev, cuts, ["date_utc"], "inner", broadcast_max_rows=MAX_BROADCAST_RUNS
-                       ).where(_arrived()).drop("_cut")
+        rows = join_on(ev, cuts, ["date_utc"], "inner").where(_arrived()).drop("_cut")
         overwrite_partitions(player_ops.daily_player_fact(rows), location, partition_by, cluster_by)
 
     _replay(spark, runs, location, first, chunk, chunk_runs)

@@ -84,30 +84,34 @@ def merge_upsert(spark: SparkSession, updates: DataFrame, location: str, key,
     Matched rows take every non-key column from the update, unmatched updates
     are inserted and other stored rows stay.  With ``null_safe`` a NULL key
     matches a stored NULL key; otherwise a NULL key never matches and is always
-    inserted.  The merged table is first written to a staging location; the
-    target is replaced from that copy only once it is complete, so a failed
-    merge (duplicate keys included) leaves the target unchanged.
+    inserted.  The merged table is first written to a staging location, where
+    the update rows are checked for a repeated key (a cheap scan of the staged
+    key column, so the update set is computed once); the target is replaced
+    from the staged copy only after that, so a failed merge -- duplicate keys
+    included -- leaves the target unchanged.
     """
     key = list(key)
     cols = schema.fieldNames()
-    if check_unique:
-        assert_unique(updates, key)
-    if not table_exists(spark, location):
-        write_table(updates.select(*cols), location, order_by=key)
-        return
-    stored = read_table(spark, location, schema)
-    upd_keys = updates.select(*[F.col(k).alias(f"_u_{k}") for k in key])
-    cond = None
-    for k in key:
-        l, r = F.col(k), F.col(f"_u_{k}")
-        part = l.eqNullSafe(r) if null_safe else l == r
-        cond = part if cond is None else cond & part
-    kept = stored.join(upd_keys, cond, "left_anti")
-    merged = kept.unionByName(updates.select(*cols))
+    flagged = updates.select(*cols, F.lit(True).alias("_update"))
+    if table_exists(spark, location):
+        stored = read_table(spark, location, schema)
+        upd_keys = updates.select(*[F.col(k).alias(f"_u_{k}") for k in key])
+        cond = None
+        for k in key:
+            l, r = F.col(k), F.col(f"_u_{k}")
+            part = l.eqNullSafe(r) if null_safe else l == r
+            cond = part if cond is None else cond & part
+        kept = stored.join(upd_keys, cond, "left_anti").select(*cols, F.lit(False).alias("_update"))
+        merged = kept.unionByName(flagged)
+    else:
+        merged = flagged
     staging = fresh_location(spark, "staging")
     try:
         write_table(merged, staging, order_by=key)
+        staged = spark.read.parquet(staging)
+        if check_unique:
+            assert_unique(staged.where(F.col("_update")), key)
         # the staged files are already range-ordered; copy them as they are
-        read_table(spark, staging, schema).write.mode("overwrite").parquet(location)
+        staged.select(*cols).write.mode("overwrite").parquet(location)
     finally:
         remove_own(spark, staging)

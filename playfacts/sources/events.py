@@ -63,7 +63,7 @@ def conform(df: DataFrame, expected: T.StructType = EVENT_SCHEMA) -> DataFrame:
     return df.select(*[f.name for f in expected.fields])
 
 
-def read_events(spark: SparkSession, path: str) -> DataFrame:
+def read_events(spark: SparkSession, path: str, spread: bool = False) -> DataFrame:
     """Read the event log stored as Parquet at ``path`` with the explicit schema.
 
     The file's own schema (footer metadata only) is compared with
@@ -71,9 +71,29 @@ def read_events(spark: SparkSession, path: str) -> DataFrame:
     :class:`SchemaMismatch` before any row is read.  Extra columns are ignored.
     The scan then runs with the explicit schema, so no schema inference happens
     and column pruning and filter pushdown reach the Parquet reader.
+
+    With ``spread``, a log stored in fewer splits than the cluster has cores (a
+    few large row groups) is round-robined over all cores after the scan; a
+    wide scan is left as it is.  The aggregations here are light per row, so
+    the default keeps the scan as stored.
     """
     check_schema(spark.read.parquet(path).schema)
-    return spark.read.schema(EVENT_SCHEMA).parquet(path)
+    ev = spark.read.schema(EVENT_SCHEMA).parquet(path)
+    return spread_scan(ev) if spread else ev
+
+
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer tasks than the cluster has cores.
+
+    Row-group splits bound a scan's parallelism; when a source has fewer splits
+    than cores, the rows are spread evenly (round robin, so no key can make a
+    partition hot) before the CPU-bound stages.  Filters and column pruning
+    still reach the scan below the exchange.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_events_validated(spark: SparkSession, path: str) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playfacts.sources.events import EVENT_SCHEMA, GAME_COLUMNS
+from playfacts.sources.events import EVENT_SCHEMA, GAME_COLUMNS, spread_scan
 
 # The header line of every export, in column order.
 HEADER = (
@@ -147,15 +147,8 @@ def parse_upload_lines(lines: DataFrame) -> DataFrame:
 
 
 def spread(lines: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer tasks than the cluster has cores.
-
-    Parsing is CPU-bound, so a few large files are spread over every core
-    before it; a scan that is already wide is left as it is.
-    """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
+    """Spread a few large upload files over every core before parsing."""
+    return spread_scan(lines)
 
 
 def ingest_upload_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
