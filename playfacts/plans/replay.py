@@ -9,12 +9,15 @@ Running hundreds of Spark jobs one run at a time would be slow, so each chunk
 of runs is applied as one declarative job that yields exactly the state the
 runs would leave when applied one after the other:
 
-* a run's hourly window is found by matching every event to the two or three
-  top-of-hour slots whose two-hour range holds its ``timestamp_utc``
-  (``clock.window_slots``) and joining the slots to the run schedule (a small
-  table, broadcast behind a size check), then checking arrival and date;
-* per-day and per-room cut-off tables are derived, so their joins are left to
-  adaptive execution, which broadcasts them when their measured size is small;
+* runs in one top-of-hour slot share a window and the latest of them sees
+  every row an earlier one saw, so each event needs only the latest clock
+  that caught it: it looks up the two or three slots whose two-hour range
+  holds its ``timestamp_utc`` (``clock.window_slots``) in the slot table (a
+  small table, broadcast behind a size check) -- no row is repeated per run;
+* a room's or day's cut-off then follows from per-room maxima of those clocks
+  and per-(room, day) earliest arrivals, so no group is paired with every run
+  that touched it; these derived tables are joined by adaptive execution,
+  which broadcasts them when their measured size is small;
 * corrected games: a day's rows end as ``games_fact`` over the events arrived
   by the *last* run that rebuilt the day -- so one cut-off clock per day is
   computed and the fact is built once with per-day cut-offs;
@@ -35,7 +38,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playfacts.functions.clock import hour_floor, ntz, order_key, run_catches, window_slots
+from playfacts.functions.clock import hour_floor, ntz, run_catches, window_slots
 from playfacts.functions.joins import broadcast_bounded, join_on
 from playfacts.functions.kinds import FOLLOW_UP_NAMES, TOURNAMENT_NAMES, is_any, is_join
 from playfacts.operators import games as games_ops
@@ -89,6 +92,42 @@ def caught_rows(ev: DataFrame, runs: DataFrame) -> DataFrame:
     return slotted.join(sched, "_slot").where(run_catches(F.col("clock"), F.col("_slot"))).drop("_slot")
 
 
+def slot_table(runs: DataFrame) -> DataFrame:
+    """Per top-of-hour slot, the latest clock of a run in it.
+
+    Runs in one slot share their window; the latest also sees every row an
+    earlier one saw, so it alone decides what the slot catches.
+    """
+    return runs.groupBy(hour_floor(F.col("clock")).alias("_slot")).agg(
+        F.max("clock").alias("_latest"))
+
+
+def latest_catch(ev: DataFrame, runs: DataFrame, out: str = "_caught_by") -> DataFrame:
+    """``ev`` with ``out``: the latest clock of a run in ``runs`` whose hourly
+    window reads the row by that clock, else NULL.
+
+    Each row looks up its two or three slots in the (broadcast, size-checked)
+    slot table; no row is repeated per run.
+    """
+    slots = slot_table(runs)
+    small = slots.count() <= MAX_BROADCAST_RUNS
+    rows = ev.withColumn("_slots", window_slots(F.col("timestamp_utc")))
+    best = None
+    for i in range(3):
+        s = slots.select(F.col("_slot").alias(f"_s{i}"), F.col("_latest").alias(f"_t{i}"))
+        rows = rows.join(F.broadcast(s) if small else s, F.get(F.col("_slots"), i) == F.col(f"_s{i}"),
+                         "left")
+        slot_date = F.to_date(F.col(f"_s{i}"))
+        hit = F.when(
+            (F.col("ingested_at") <= F.col(f"_t{i}"))
+            & F.col("date_utc").between(F.date_sub(slot_date, 1), slot_date),
+            F.col(f"_t{i}"),
+        )
+        best = hit if best is None else F.greatest(best, hit)
+    drop = ["_slots"] + [f"_s{i}" for i in range(3)] + [f"_t{i}" for i in range(3)]
+    return rows.withColumn(out, best).drop(*drop)
+
+
 def _arrived(cut: str = "_cut"):
     return F.col("ingested_at") <= F.col(cut)
 
@@ -151,15 +190,31 @@ def games_at_cuts(ev: DataFrame, cuts: DataFrame) -> DataFrame:
     )
 
 
-def _day_cuts_games(ev: DataFrame, runs: DataFrame) -> DataFrame:
-    """Per day: the clock of the last run in ``runs`` that rebuilt it."""
+def _room_catch_clocks(ev: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per room (NULL one group): the latest clock of a run whose window
+    touched it."""
     narrow = ev.select("room_id", "date_utc", "timestamp_utc", "ingested_at")
-    touched = caught_rows(narrow, runs).select("run_id", "clock", "room_id").distinct()
-    joins = ev.where(is_join()).select("room_id", "date_utc", "ingested_at")
-    hits = join_on(joins, touched, ["room_id"], "inner", null_safe=True).where(
-        F.col("ingested_at") <= F.col("clock")
+    return (
+        latest_catch(narrow, runs)
+        .where(F.col("_caught_by").isNotNull())
+        .groupBy("room_id")
+        .agg(F.max("_caught_by").alias("_touch"))
     )
-    return hits.groupBy("date_utc").agg(F.max("clock").alias("_cut"))
+
+
+def _day_cuts_games(ev: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per day: the clock of the last run in ``runs`` that rebuilt it.
+
+    A run rebuilds day d if it touched a room with a join on d that had
+    arrived by its clock.  For one room the latest touching run is the one to
+    test (its clock is the largest), so the cut-off of d is the largest
+    ``_touch`` of a room whose earliest-arrived join on d is not later than it.
+    """
+    arrivals = ev.where(is_join()).groupBy("room_id", "date_utc").agg(
+        F.min("ingested_at").alias("_arrived"))
+    hits = join_on(arrivals, _room_catch_clocks(ev, runs), ["room_id"], "inner",
+                   null_safe=True).where(F.col("_arrived") <= F.col("_touch"))
+    return hits.groupBy("date_utc").agg(F.max("_touch").alias("_cut"))
 
 
 def replay_games(spark: SparkSession, ev: DataFrame, runs, location: str,
@@ -188,14 +243,13 @@ def replay_rooms(spark: SparkSession, ev: DataFrame, runs, location: str,
                     ROOMS_ORDER)
 
     def chunk(runs_df):
-        narrow = ev.select("room_id", "date_utc", "timestamp_utc", "ingested_at")
-        touched = caught_rows(narrow, runs_df).select("run_id", "clock", "room_id").distinct()
         first_join = ev.where(is_join()).groupBy("room_id").agg(
             F.min("ingested_at").alias("_first_join"))
-        # a touched room is rebuilt only if it has a join by the run's clock
-        ok = join_on(touched, first_join, ["room_id"], "inner", null_safe=True).where(
-            F.col("_first_join") <= F.col("clock"))
-        cuts = ok.groupBy("room_id").agg(F.max("clock").alias("_cut"))
+        # a touched room is rebuilt only if it has a join by the run's clock;
+        # the latest touching run is the one that decides
+        cuts = join_on(_room_catch_clocks(ev, runs_df), first_join, ["room_id"], "inner",
+                       null_safe=True).where(F.col("_first_join") <= F.col("_touch")).select(
+            "room_id", F.col("_touch").alias("_cut"))
         scoped = join_on(tour, cuts, ["room_id"], "inner", null_safe=True).where(_arrived())
         merge_upsert(spark, room_ops.rooms_fact(scoped), location, ["room_id"], ROOMS_SCHEMA,
                      null_safe=True)
@@ -231,15 +285,17 @@ def replay_daily_player(spark: SparkSession, ev: DataFrame, runs, location: str,
 # --- legacy games and rooms -----------------------------------------------
 
 def _last_run_rows(ev: DataFrame, runs: DataFrame, key: str) -> DataFrame:
-    """Window rows of the last run (in ``runs``) whose window yields ``key``'s
-    value through a join, restricted to that value."""
-    caught = caught_rows(ev, runs)
-    last = (
-        caught.where(is_join() & F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.max_by("run_id", order_key("clock", "run_id")).alias("run_id"))
-    )
-    return join_on(caught, last, [key, "run_id"], "left_semi")
+    """For each non-null ``key`` value, the window rows (of that value) of the
+    last run in ``runs`` whose window holds a join with it.
+
+    The last such run has the largest clock; its window is recovered from the
+    clock alone, so rows are matched to one run each, never exploded per run.
+    """
+    joins = latest_catch(ev.where(is_join() & F.col(key).isNotNull())
+                         .select(key, "date_utc", "timestamp_utc", "ingested_at"), runs)
+    chosen = joins.groupBy(key).agg(F.max("_caught_by").alias("_clock"))
+    rows = join_on(ev.where(F.col(key).isNotNull()), chosen, [key], "inner")
+    return rows.where(run_catches(F.col("_clock"))).drop("_clock")
 
 
 def replay_games_as_written(spark: SparkSession, ev: DataFrame, runs, location: str,
@@ -253,7 +309,7 @@ def replay_games_as_written(spark: SparkSession, ev: DataFrame, runs, location:
     def chunk(runs_df):
         # every row of the chosen window lies in its run's time range, so the
         # legacy occupancy counts all of that day's joins in it
-        rows = _last_run_rows(ev, runs_df, "date_utc").drop("run_id", "clock")
+        rows = _last_run_rows(ev, runs_df, "date_utc")
         fact = games_ops.games_fact_as_written(rows, occupancy_filter=F.lit(True))
         overwrite_partitions(fact, location, partition_by, cluster_by)
 
@@ -269,7 +325,7 @@ def replay_rooms_as_written(spark: SparkSession, ev: DataFrame, runs, location:
                     location, ROOMS_ORDER)
 
     def chunk(runs_df):
-        real = _last_run_rows(tour, runs_df, "room_id").drop("run_id", "clock")
+        real = _last_run_rows(tour, runs_df, "room_id")
         named = room_ops.rooms_fact_as_written(real).where(F.col("room_id").isNotNull())
         # a NULL room never matches: each run's window adds its own NULL row
         nulls = caught_rows(tour.where(F.col("room_id").isNull()), runs_df)
@@ -286,26 +342,13 @@ def late_events_report(ev: DataFrame, runs: DataFrame) -> DataFrame:
     """Per day: rows, rows no hourly run caught, and joins among them.
 
     A run caught a row if it had arrived by the run's clock and lay in the
-    run's hourly window.  For each top-of-hour slot only its latest run
-    matters, so the (small, broadcast) slot table maps a slot to that clock
-    and every row checks its two or three slots with three lookups.
+    run's hourly window; ``latest_catch`` finds the latest such clock per row
+    from the slot table, so a row no run caught has none.
     """
-    slots = (
-        runs.where((F.col("selector") == "hourly") & (F.col("status") == "success"))
-        .groupBy(hour_floor(F.col("started_at")).alias("_slot"))
-        .agg(F.max("started_at").alias("_latest"))
-    )
-    small = slots.count() <= MAX_BROADCAST_RUNS
-    rows = ev.select("date_utc", "event_name", "timestamp_utc", "ingested_at",
-                     window_slots(F.col("timestamp_utc")).alias("_slots"))
-    caught = F.lit(False)
-    for i in range(3):
-        s = slots.select(F.col("_slot").alias(f"_s{i}"), F.col("_latest").alias(f"_t{i}"))
-        rows = rows.join(F.broadcast(s) if small else s, F.get(F.col("_slots"), i) == F.col(f"_s{i}"), "left")
-        hit = (F.col("ingested_at") <= F.col(f"_t{i}")) & F.col("date_utc").between(
-            F.date_sub(F.to_date(F.col(f"_s{i}")), 1), F.to_date(F.col(f"_s{i}")))
-        caught = caught | F.coalesce(hit, F.lit(False))
-    missed = ~caught
+    hourly = runs.where((F.col("selector") == "hourly") & (F.col("status") == "success")).select(
+        "run_id", F.col("started_at").alias("clock"))
+    rows = latest_catch(ev.select("date_utc", "event_name", "timestamp_utc", "ingested_at"), hourly)
+    missed = F.col("_caught_by").isNull()
     return rows.groupBy("date_utc").agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.count(F.when(missed, F.lit(1))).alias("missed_rows"),
