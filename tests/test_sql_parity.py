@@ -35,7 +35,8 @@ CASES = {name: (name, HOURLY) for name in [
     "tournament_funnel", "stale_open_rooms", "event_name_profile", "tournament_room_summary",
     "ingest_event_csv", "late_events_report", "events_partition_overwrite",
     "games_hourly_refresh", "games_hourly_refresh_as_written", "rooms_hourly_refresh",
-    "rooms_hourly_refresh_as_written",
+    "rooms_hourly_refresh_as_written", "rooms_schedule_replay", "games_schedule_replay",
+    "daily_player_schedule_replay",
 ]}
 CASES.update({
     "events_table_write": ("read_events_validated", HOURLY),
