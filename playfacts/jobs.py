@@ -496,3 +496,14 @@ def stream_ingest_uploads(spark, source_dir):
     query = uploads_stream.run_upload_stream(spark, lines, events_at, quarantine_at, checkpoint)
     query.awaitTermination()
     return uploads_stream.read_parsed(spark, events_at)
+
+
+def run_window_coverage(spark, source_dir):
+    """Per logged hourly run, the share of its window it saw and what came late."""
+    return replay.run_window_coverage(load_events(spark, source_dir),
+                                      spark.read.parquet(runs_path(source_dir)))
+
+
+def player_lifetime(spark, source_dir):
+    """Per player: active span, entries, purchases, revenue and net coins."""
+    return reports.player_lifetime(load_events(spark, source_dir))

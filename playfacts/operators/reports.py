@@ -194,3 +194,30 @@ def approx_score_quantiles(ev: DataFrame, accuracy: int = 10_000) -> DataFrame:
             F.col("_q")[2].alias("score_p99"),
         )
     )
+
+
+def player_lifetime(ev: DataFrame) -> DataFrame:
+    """Per player: first and last active day, active days, games entered,
+    purchases, revenue, and net coins from tournaments and purchases.
+
+    One grouped aggregate; the distinct-day count is bounded by the calendar,
+    and a very active account is combined map-side before its final task.
+    """
+    j, cl, pu = is_join(), is_claim(), is_purchase()
+    return (
+        ev.where(F.col("player_id").isNotNull())
+        .groupBy("player_id")
+        .agg(
+            F.min("date_utc").alias("first_day"),
+            F.max("date_utc").alias("last_day"),
+            F.count_distinct("date_utc").alias("active_days"),
+            F.count(F.when(j, F.lit(1))).alias("entries"),
+            F.count(F.when(pu, F.lit(1))).alias("purchases"),
+            F.coalesce(F.sum(F.when(pu, F.col("price_usd"))), F.lit(0)).cast("decimal(22,2)")
+            .alias("revenue"),
+            (
+                F.coalesce(F.sum(F.when(cl | pu, F.col("coins_claimed"))), F.lit(0))
+                - F.coalesce(F.sum(F.when(j, F.col("coins_spent"))), F.lit(0))
+            ).cast("bigint").alias("net_coins"),
+        )
+    )

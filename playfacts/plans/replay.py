@@ -354,3 +354,36 @@ def late_events_report(ev: DataFrame, runs: DataFrame) -> DataFrame:
         F.count(F.when(missed, F.lit(1))).alias("missed_rows"),
         F.count(F.when(missed & is_join(), F.lit(1))).alias("missed_joins"),
     )
+
+
+def run_window_coverage(ev: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per successful hourly run: the rows its window range holds by now, how
+    many it saw by its clock, and how many arrived after it (its late loss).
+
+    Rows meet their two or three slots; each slot holds few runs (a retry at
+    most), so the match multiplies rows by a small constant, never by the
+    number of runs.
+    """
+    hourly = runs.where((F.col("selector") == "hourly") & (F.col("status") == "success")).select(
+        "run_id", F.col("started_at").alias("clock"), hour_floor(F.col("started_at")).alias("_slot"))
+    slotted = ev.select("date_utc", "timestamp_utc", "ingested_at", "event_name").withColumn(
+        "_slot", F.explode(window_slots(F.col("timestamp_utc"))))
+    sched = broadcast_bounded(hourly, MAX_BROADCAST_RUNS)
+    run_date = F.to_date(F.col("clock"))
+    in_range = slotted.join(sched, "_slot").where(
+        F.col("date_utc").between(F.date_sub(run_date, 1), run_date))
+    seen = F.col("ingested_at") <= F.col("clock")
+    counts = in_range.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("window_rows"),
+        F.count(F.when(seen, F.lit(1))).alias("seen_rows"),
+        F.count(F.when(~seen & is_join(), F.lit(1))).alias("late_joins"),
+    )
+    return join_on(hourly.drop("_slot"), counts, ["run_id"], "left").select(
+        "run_id",
+        F.col("clock").alias("started_at"),
+        F.coalesce(F.col("window_rows"), F.lit(0)).alias("window_rows"),
+        F.coalesce(F.col("seen_rows"), F.lit(0)).alias("seen_rows"),
+        (F.coalesce(F.col("window_rows"), F.lit(0)) - F.coalesce(F.col("seen_rows"), F.lit(0)))
+        .alias("late_rows"),
+        F.coalesce(F.col("late_joins"), F.lit(0)).alias("late_joins"),
+    )

@@ -36,7 +36,7 @@ CASES = {name: (name, HOURLY) for name in [
     "ingest_event_csv", "late_events_report", "events_partition_overwrite",
     "games_hourly_refresh", "games_hourly_refresh_as_written", "rooms_hourly_refresh",
     "rooms_hourly_refresh_as_written", "rooms_schedule_replay", "games_schedule_replay",
-    "daily_player_schedule_replay",
+    "daily_player_schedule_replay", "run_window_coverage", "player_lifetime",
 ]}
 CASES.update({
     "events_table_write": ("read_events_validated", HOURLY),
