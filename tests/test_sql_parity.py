@@ -37,6 +37,7 @@ CASES = {name: (name, HOURLY) for name in [
     "games_hourly_refresh", "games_hourly_refresh_as_written", "rooms_hourly_refresh",
     "rooms_hourly_refresh_as_written", "rooms_schedule_replay", "games_schedule_replay",
     "daily_player_schedule_replay", "run_window_coverage", "player_lifetime",
+    "games_schedule_replay_as_written", "rooms_schedule_replay_as_written",
 ]}
 CASES.update({
     "events_table_write": ("read_events_validated", HOURLY),
