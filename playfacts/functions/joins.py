@@ -13,21 +13,18 @@ from pyspark.sql import functions as F
 
 
 def join_on(left: DataFrame, right: DataFrame, keys, how: str = "left",
-            null_safe: bool = False, broadcast_max_rows: int | None = None) -> DataFrame:
+            null_safe: bool = False) -> DataFrame:
     """Join on equal ``keys`` (NULL matching NULL when ``null_safe``).
 
     The result has the left side's columns followed by the right side's
-    non-key columns.  With ``broadcast_max_rows`` the right side is broadcast
-    if a count shows it has at most that many rows (a bounded control table);
-    otherwise Spark picks the join strategy.
+    non-key columns.  No hint is given: Spark (with adaptive execution, from
+    measured sizes) picks the join strategy.
     """
     keys = list(keys)
     renamed = right.select(
         *[F.col(k).alias(f"_rk_{k}") for k in keys],
         *[c for c in right.columns if c not in keys],
     )
-    if broadcast_max_rows is not None:
-        renamed = broadcast_bounded(renamed, broadcast_max_rows)
     cond = None
     for k in keys:
         l, r = F.col(k), F.col(f"_rk_{k}")

@@ -78,11 +78,9 @@ def day_end_balance(ev: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_rooms(flag_rows: DataFrame, flags: dict) -> list:
-    return [
-        F.count(F.when(F.col("room_id").isNotNull() & (F.col(src) == 1), F.lit(1))).cast("bigint").alias(name)
-        for name, src in flags.items()
-    ]
+def _rooms_flagged(flag: str) -> F.Column:
+    """Distinct non-null rooms of a day: per-room rows whose ``flag`` is set."""
+    return F.count(F.when(F.col("room_id").isNotNull() & (F.col(flag) == 1), F.lit(1))).cast("bigint")
 
 
 def daily_matches(ev: DataFrame) -> DataFrame:
@@ -100,9 +98,9 @@ def daily_matches(ev: DataFrame) -> DataFrame:
         F.count("position").alias("_pos_n"),
     )
     return per_room.groupBy(*DAY_KEYS).agg(
-        *_distinct_rooms(per_room, {"matches_played": "_played"}),
+        _rooms_flagged("_played").alias("matches_played"),
         F.sum("_dur").alias("total_matches_duration"),
-        *_distinct_rooms(per_room, {"matches_won_reward": "_won"}),
+        _rooms_flagged("_won").alias("matches_won_reward"),
         F.max("_score_max").alias("max_score"),
         (F.sum("_score_sum").cast("double") / F.sum("_score_n")).alias("avg_score"),
         F.min("_pos_min").alias("max_position"),
@@ -167,15 +165,14 @@ def player_day_aggregates(ev: DataFrame, keys=DAY_KEYS) -> DataFrame:
         F.sum(w(purchase, "price_usd")).alias("_revenue"),
         F.sum(w(purchase, "coins_claimed")).alias("_coins_buy"),
     )
-    real_room = F.col("room_id").isNotNull()
     return per_room.groupBy(*keys).agg(
         F.sum("_n").alias("_n"),
         F.min_by("_b_first", F.col("_k_first")).alias("balance_day_start"),
         F.max_by("_b_last", F.col("_k_last")).alias("balance_day_end"),
-        F.count(F.when(real_room & (F.col("_played") == 1), F.lit(1))).alias("matches_played"),
+        _rooms_flagged("_played").alias("matches_played"),
         F.sum("_dur").alias("total_matches_duration"),
-        F.count(F.when(real_room & (F.col("_won") == 1), F.lit(1))).alias("matches_won_reward"),
-        F.count(F.when(real_room & (F.col("_claimed") == 1), F.lit(1))).alias("matches_claimed"),
+        _rooms_flagged("_won").alias("matches_won_reward"),
+        _rooms_flagged("_claimed").alias("matches_claimed"),
         F.sum("_sink").alias("coins_sink_tournaments"),
         F.sum("_coins_tour").alias("coins_source_tournaments"),
         F.max("_score_max").alias("max_score"),

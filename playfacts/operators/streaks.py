@@ -40,14 +40,7 @@ _ORDER = ["timestamp_utc", "event_id"]
 
 def match_results(ev: DataFrame) -> DataFrame:
     """Every room close labelled ``is_win`` 1 (position 0) or 0 (anything else)."""
-    return ev.where(is_close()).select(
-        "player_id",
-        "date_utc",
-        "room_id",
-        "timestamp_utc",
-        "event_id",
-        F.when(F.col("position") == 0, F.lit(1)).otherwise(F.lit(0)).alias("is_win"),
-    )
+    return match_results_with(ev, DAY_KEYS)
 
 
 def _chunk(ts: F.Column) -> F.Column:
