@@ -57,3 +57,16 @@ def test_extracts_read_only_their_columns(ev, capsys):
     schema = [line for line in text.splitlines() if "ReadSchema" in line][0]
     assert "price_usd" not in schema and "coins_spent" not in schema
     assert "EqualTo(event_name,tournamentFinished)" in text
+
+
+def test_nightly_refresh_prunes_day_partitions(spark, sf001, capsys):
+    from playfacts.plans import sinks
+    from playfacts.plans.storage import fresh_location
+    from playfacts.operators.players import daily_player_fact
+
+    by_day = fresh_location(spark, "events-by-day")
+    sinks.write_clustered(read_events(spark, events_path(sf001)), by_day, ["date_utc"], ["player_id"])
+    rebuilt = daily_player_fact(clock.daily_window(read_events(spark, by_day), "2026-04-10 00:15:00"))
+    text = plan_text(rebuilt, capsys)
+    filters = [line for line in text.splitlines() if "PartitionFilters" in line]
+    assert filters and all("2026-04-09" in f and "2026-04-10" in f for f in filters)
