@@ -111,7 +111,15 @@ def merge_upsert(spark: SparkSession, updates: DataFrame, location: str, key,
         staged = spark.read.parquet(staging)
         if check_unique:
             assert_unique(staged.where(F.col("_update")), key)
+    except Exception:
+        # the target was not touched; the partial staging copy is ours to drop
+        remove_own(spark, staging)
+        raise
+    try:
         # the staged files are already range-ordered; copy them as they are
         staged.select(*cols).write.mode("overwrite").parquet(location)
-    finally:
-        remove_own(spark, staging)
+    except Exception as err:
+        # the overwrite may have cleared the target: keep the complete staged
+        # copy so the table can be restored from it
+        raise RuntimeError(f"upsert of {location} failed; merged table kept at {staging}") from err
+    remove_own(spark, staging)
