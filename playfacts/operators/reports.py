@@ -53,15 +53,28 @@ def tournament_daily_summary(ev: DataFrame) -> DataFrame:
 
 def coin_economy_daily(ev: DataFrame) -> DataFrame:
     """Per day: active and paying players, coins sunk, paid out and bought,
-    net coins and dollar revenue."""
+    net coins and dollar revenue.
+
+    Two aggregation levels -- per (day, player), then per day -- count active
+    and paying players without a row-doubling ``Expand``; both levels combine
+    map-side, so a very active account costs one row per task.
+    """
     j, cl, pu = is_join(), is_claim(), is_purchase()
-    agg = ev.groupBy("date_utc").agg(
-        F.count_distinct("player_id").alias("active_players"),
-        F.count_distinct(F.when(pu, F.col("player_id"))).alias("paying_players"),
-        F.sum(F.when(j, F.col("coins_spent"))).alias("coins_sink_tournaments"),
-        F.sum(F.when(cl, F.col("coins_claimed"))).alias("coins_source_tournaments"),
-        F.sum(F.when(pu, F.col("coins_claimed"))).alias("coins_source_purchases"),
-        F.sum(F.when(pu, F.col("price_usd"))).alias("revenue"),
+    per_player = ev.groupBy("date_utc", "player_id").agg(
+        F.max(F.when(pu, F.lit(1))).alias("_paid"),
+        F.sum(F.when(j, F.col("coins_spent"))).alias("_sink"),
+        F.sum(F.when(cl, F.col("coins_claimed"))).alias("_src_t"),
+        F.sum(F.when(pu, F.col("coins_claimed"))).alias("_src_p"),
+        F.sum(F.when(pu, F.col("price_usd"))).alias("_revenue"),
+    )
+    known = F.col("player_id").isNotNull()
+    agg = per_player.groupBy("date_utc").agg(
+        F.count(F.when(known, F.lit(1))).alias("active_players"),
+        F.count(F.when(known & (F.col("_paid") == 1), F.lit(1))).alias("paying_players"),
+        F.sum("_sink").alias("coins_sink_tournaments"),
+        F.sum("_src_t").alias("coins_source_tournaments"),
+        F.sum("_src_p").alias("coins_source_purchases"),
+        F.sum("_revenue").alias("revenue"),
     )
     sink, src_t, src_p = (F.coalesce(F.col(c), F.lit(0)) for c in (
         "coins_sink_tournaments", "coins_source_tournaments", "coins_source_purchases"))

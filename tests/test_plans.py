@@ -31,6 +31,7 @@ BUILDERS = {
     "rooms_legacy": lambda e: rooms.rooms_fact(e, "as_written"),
     "streaks": streaks.daily_streaks,
     "funnel": reports.tournament_funnel,
+    "economy": reports.coin_economy_daily,
 }
 
 
@@ -44,6 +45,7 @@ def test_facts_run_on_the_jvm_without_products(ev, capsys, name):
 
 def test_player_days_have_no_expand_for_distinct_counts(ev, capsys):
     assert "Expand" not in plan_text(players.daily_player_fact(ev), capsys)
+    assert "Expand" not in plan_text(reports.coin_economy_daily(ev), capsys)
 
 
 def test_window_filters_reach_the_scan(ev, capsys):
