@@ -467,7 +467,7 @@ def _streamed(spark, source_dir, table, schema):
     store = fresh_location(spark, "stream-event-store")
     checkpoint = fresh_location(spark, "stream-checkpoint")
     events = refresh_stream.event_stream(spark, source_dir, file_glob="game_events*.parquet")
-    query = refresh_stream.run_refresh_stream(spark, events, table, target, store, checkpoint)
+    query = refresh_stream.run_refresh_stream(spark, events, {table: target}, store, checkpoint)
     query.awaitTermination()
     return sinks.read_table(spark, target, schema)
 

@@ -70,17 +70,13 @@ def seen_so_far(spark: SparkSession, store: str, batch_id: int) -> DataFrame:
     )
 
 
-def refresh_rooms_batch(spark, batch, batch_id, store, target) -> None:
-    store_batch(batch, batch_id, store)
-    seen = seen_so_far(spark, store, batch_id)
+def refresh_rooms_batch(spark, batch, seen, target) -> None:
     touched = batch.select("room_id").distinct()
     scope = join_on(seen, touched, ["room_id"], "left_semi", null_safe=True)
     merge_upsert(spark, rooms_fact(scope), target, ["room_id"], ROOMS_SCHEMA, null_safe=True)
 
 
-def refresh_games_batch(spark, batch, batch_id, store, target) -> None:
-    store_batch(batch, batch_id, store)
-    seen = seen_so_far(spark, store, batch_id)
+def refresh_games_batch(spark, batch, seen, target) -> None:
     # affected days form a short control list (calendar days)
     dates = [r.date_utc for r in affected_dates(seen, batch.select("room_id").distinct()).collect()]
     if dates:
@@ -89,9 +85,7 @@ def refresh_games_batch(spark, batch, batch_id, store, target) -> None:
                              cluster_by)
 
 
-def refresh_daily_player_batch(spark, batch, batch_id, store, target) -> None:
-    store_batch(batch, batch_id, store)
-    seen = seen_so_far(spark, store, batch_id)
+def refresh_daily_player_batch(spark, batch, seen, target) -> None:
     dates = [r.date_utc for r in batch.select("date_utc").distinct().collect()]
     if dates:
         partition_by, cluster_by = PLAYER_DAYS_LAYOUT
@@ -99,22 +93,29 @@ def refresh_daily_player_batch(spark, batch, batch_id, store, target) -> None:
                              partition_by, cluster_by)
 
 
-_HANDLERS = {
+HANDLERS = {
     "rooms": refresh_rooms_batch,
     "games": refresh_games_batch,
     "player_days": refresh_daily_player_batch,
 }
 
 
-def run_refresh_stream(spark: SparkSession, events: DataFrame, table: str, target: str,
-                       store: str, checkpoint: str, available_now: bool = True):
-    """Start the stream that maintains ``table`` ("rooms", "games" or
-    "player_days") at ``target``; with ``available_now`` it consumes what is
-    there in as many micro-batches as the source options give, then stops."""
-    handler = _HANDLERS[table]
+def run_refresh_stream(spark: SparkSession, events: DataFrame, targets: dict, store: str,
+                       checkpoint: str, available_now: bool = True):
+    """Start the stream that maintains each table in ``targets`` (a mapping of
+    "rooms", "games" or "player_days" to its location).
+
+    Each micro-batch is stored once in the event store and then refreshes
+    every target.  With ``available_now`` the stream consumes what is there in
+    as many micro-batches as the source options give, then stops.
+    """
+    handlers = {HANDLERS[table]: location for table, location in targets.items()}
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        handler(spark, batch, batch_id, store, target)
+        store_batch(batch, batch_id, store)
+        seen = seen_so_far(spark, store, batch_id)
+        for handler, location in handlers.items():
+            handler(spark, batch, seen, location)
 
     writer = events.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

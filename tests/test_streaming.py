@@ -1,7 +1,6 @@
 """Streams over event files arriving in several batches, with a stop and a
 restart, end equal to the full corrected builds."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from playfacts.jobs import events_path, uploads_path
@@ -31,33 +30,34 @@ def _arrive(chunk, folder, i):
     chunk.coalesce(1).write.parquet(f"{folder}/part={i:03d}")
 
 
-CASES = [
-    ("rooms", rooms.rooms_fact, ROOMS_SCHEMA),
-    ("games", games.games_fact, GAMES_SCHEMA),
-    ("player_days", players.daily_player_fact, PLAYER_DAYS_SCHEMA),
-]
+CASES = {
+    "rooms": (rooms.rooms_fact, ROOMS_SCHEMA),
+    "games": (games.games_fact, GAMES_SCHEMA),
+    "player_days": (players.daily_player_fact, PLAYER_DAYS_SCHEMA),
+}
 
 
-@pytest.mark.parametrize("table,build,schema", CASES, ids=[c[0] for c in CASES])
-def test_stream_with_restart_equals_full_build(spark, odd, table, build, schema):
+def test_one_stream_with_restart_keeps_all_facts_equal_to_full_builds(spark, odd):
     ev = read_events(spark, events_path(odd))
     chunks = _arrival_chunks(ev, 4)
     source = fresh_location(spark, "arrivals")
-    target, store, ckpt = (fresh_location(spark, n) for n in ("target", "store", "ckpt"))
+    store, ckpt = fresh_location(spark, "store"), fresh_location(spark, "ckpt")
+    targets = {table: fresh_location(spark, table) for table in CASES}
     # the two oldest files arrive; the first session takes one per micro-batch, then stops
     _arrive(chunks[0], source, 0)
     _arrive(chunks[1], source, 1)
     first = refresh_stream.event_stream(spark, source, file_glob="*.parquet",
                                         max_files_per_trigger=1)
-    refresh_stream.run_refresh_stream(spark, first, table, target, store, ckpt).awaitTermination()
+    refresh_stream.run_refresh_stream(spark, first, targets, store, ckpt).awaitTermination()
     # later files arrive; a restart from the same checkpoint consumes only them
     _arrive(chunks[2], source, 2)
     _arrive(chunks[3], source, 3)
     rest = refresh_stream.event_stream(spark, source, file_glob="*.parquet", max_files_per_trigger=2)
-    refresh_stream.run_refresh_stream(spark, rest, table, target, store, ckpt).awaitTermination()
-    got = _rows(sinks.read_table(spark, target, schema))
-    expected = _rows(build(ev).select(*schema.fieldNames()))
-    assert got == expected
+    refresh_stream.run_refresh_stream(spark, rest, targets, store, ckpt).awaitTermination()
+    for table, (build, schema) in CASES.items():
+        got = _rows(sinks.read_table(spark, targets[table], schema))
+        expected = _rows(build(ev).select(*schema.fieldNames()))
+        assert got == expected, table
 
 
 def test_upload_stream_equals_batch_parse(spark, odd):
