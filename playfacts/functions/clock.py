@@ -117,9 +117,10 @@ def window_slots(ts: Column) -> Column:
     exactly when ``h`` is one of these slots.
     """
     floor = hour_floor(ts)
-    first = F.when(floor == ts, floor).otherwise(add_hours(floor, 1))
-    third = F.when(floor == ts, add_hours(floor, 2))
-    return F.filter(F.array(first, add_hours(first, 1), third), lambda x: x.isNotNull())
+    on_the_hour = F.array(floor, add_hours(floor, 1), add_hours(floor, 2))
+    within = F.array(add_hours(floor, 1), add_hours(floor, 2))
+    # a plain CASE keeps the expression inside generated code (no lambda)
+    return F.when(floor == ts, on_the_hour).otherwise(within)
 
 
 def run_catches(clock: Column, slot: Column | None = None) -> Column:
