@@ -507,3 +507,8 @@ def run_window_coverage(spark, source_dir):
 def player_lifetime(spark, source_dir):
     """Per player: active span, entries, purchases, revenue and net coins."""
     return reports.player_lifetime(load_events(spark, source_dir))
+
+
+def room_fill_time(spark, source_dir):
+    """Per room: seconds from its first join to the join that filled it."""
+    return rooms.room_fill_time(load_events(spark, source_dir))

@@ -24,6 +24,7 @@ and sums are 0, its close time and open duration NULL and its flags 0.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from playfacts.functions.joins import join_on
@@ -206,3 +207,60 @@ def rooms_fact_as_written(ev: DataFrame, extra=()) -> DataFrame:
 def room_status(ev: DataFrame) -> DataFrame:
     """Minutes open, closed flag and full flag per room with a join."""
     return rooms_fact(ev).select("room_id", "room_open_duration", "is_closed", "is_full")
+
+
+def room_fill_time(ev: DataFrame, buckets: int = 64) -> DataFrame:
+    """Per non-null room with a join: seconds from its first join to the join
+    that filled its last seat.
+
+    A room fills when its distinct joiners reach its smallest stated capacity
+    (the rule behind ``is_full``); the filling join is the first join of the
+    ``capacity``-th distinct joiner in first-join order.  Rooms that never
+    fill keep their row with a NULL fill time.
+
+    Exact without a whole-room sort: joiners are first cut into ``buckets``
+    hash buckets per room, each bucket keeps only its earliest ``capacity``
+    joiners (the room's earliest ``capacity`` are among those), and the final
+    per-room ranking sees at most ``buckets * capacity`` rows.  A room holding
+    a large share of all joins is therefore spread over many window tasks.
+    """
+    # One aggregate per (room, player); the NULL player stays as its own group so
+    # its joins still open the room and state its capacity.
+    per_player = (
+        ev.where(is_join() & F.col("room_id").isNotNull())
+        .groupBy("room_id", "player_id")
+        .agg(F.min("timestamp_utc").alias("first_join"),
+             F.min("players_capacity").alias("_capacity"))
+    )
+    rooms = per_player.groupBy("room_id").agg(
+        F.min("_capacity").alias("players_capacity"),
+        F.count("player_id").alias("actual_players"),
+        F.min("first_join").alias("room_open_time"),
+    )
+    seat = F.greatest(F.col("players_capacity"), F.lit(1))
+    firsts = (
+        per_player.where(F.col("player_id").isNotNull())
+        .select("room_id", "player_id", "first_join")
+        .join(rooms.select("room_id", "players_capacity"), "room_id")
+        .where(F.col("players_capacity").isNotNull())
+        .withColumn("_bucket", F.pmod(F.xxhash64("player_id"), F.lit(buckets)))
+    )
+    order = ["first_join", "player_id"]
+    in_bucket = Window.partitionBy("room_id", "_bucket").orderBy(*order)
+    in_room = Window.partitionBy("room_id").orderBy(*order)
+    filled = (
+        firsts.withColumn("_n", F.row_number().over(in_bucket))
+        .where(F.col("_n") <= seat)
+        .withColumn("_n", F.row_number().over(in_room))
+        .where(F.col("_n") == seat)
+        .select("room_id", F.col("first_join").alias("room_filled_time"))
+    )
+    return rooms.join(filled, "room_id", "left").select(
+        "room_id",
+        "players_capacity",
+        "actual_players",
+        "room_open_time",
+        "room_filled_time",
+        (F.timestamp_diff("MICROSECOND", F.col("room_open_time"), F.col("room_filled_time"))
+         .cast("double") / F.lit(1e6)).alias("fill_seconds"),
+    )

@@ -112,3 +112,42 @@ def test_repeated_rows_count_each_time(spark):
     out = one(players.daily_player_fact(frame(spark, [row, row])))
     legacy = one(players.daily_player_fact(frame(spark, [row, row]), "as_written"))
     assert (out.coins_sink_tournaments, legacy.coins_sink_tournaments) == (20, 80)
+
+
+def test_fill_time_matches_a_brute_force_for_any_bucket_count(spark):
+    base = dt.datetime(2026, 4, 1, 9, 0, 0)
+    rows, n = [], 0
+
+    def join(player, room, seconds, capacity):
+        nonlocal n
+        n += 1
+        rows.append(event(n, base + dt.timedelta(seconds=seconds), J, player, 100, room, capacity=capacity))
+
+    # Room 3: forty joiners, ties, a repeat join and a NULL player; smallest capacity 5.
+    for p in range(40):
+        join(p, 3, 100 - 2 * p + (p % 3), 6 if p == 0 else 5)
+    join(39, 3, 1, 5)
+    join(None, 3, 0, 5)
+    join(7, 4, 0, None)  # no stated capacity: never fills
+    join(8, 5, 0, 3)
+    join(9, 5, 4, 3)  # two joiners of three seats
+    join(10, 6, 2, 0)  # zero seats: full at its first join
+    ev = frame(spark, rows)
+
+    firsts = {}
+    for r in ev.where(F.col("player_id").isNotNull()).collect():
+        key = (r.room_id, r.player_id)
+        firsts[key] = min(firsts.get(key, r.timestamp_utc), r.timestamp_utc)
+    expected = {}
+    for room in {3, 4, 5, 6}:
+        caps = [r[10] for r in rows if r[7] == room and r[10] is not None]
+        times = sorted(t for (rm, _), t in firsts.items() if rm == room)
+        seat = max(min(caps), 1) if caps else None
+        filled = times[seat - 1] if seat is not None and seat <= len(times) else None
+        opened = min(r[1] for r in rows if r[7] == room)  # any join opens, NULL player too
+        expected[room] = None if filled is None else (filled - opened).total_seconds()
+
+    for buckets in (1, 2, 7, 64):
+        got = {r.room_id: r.fill_seconds for r in rooms.room_fill_time(ev, buckets).collect()}
+        assert got == expected, buckets
+    assert expected[3] is not None and expected[4] is None and expected[5] is None and expected[6] == 0.0
