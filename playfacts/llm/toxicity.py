@@ -94,7 +94,7 @@ def label_model(votes: np.ndarray, labels: np.ndarray, rounds: int = 50) -> np.n
     classes is measured, and a voter's evidence is divided among those that repeat it.
     ``labels`` start as the truth and then count as a voter that errs in ``LABEL_ERRORS``.
     """
-    votes, truth = votes.astype(np.float32), np.where(labels > 0, 1 - LABEL_ERRORS, LABEL_ERRORS)
+    votes, truth = votes.astype(np.float32), np.where(labels > 0, 1 - LABEL_ERRORS, LABEL_ERRORS).astype(np.float32)
     given = np.log(truth / (1 - truth))
     for _ in range(rounds):
         weight = np.stack([truth, 1 - truth])
@@ -114,13 +114,14 @@ def label_model(votes: np.ndarray, labels: np.ndarray, rounds: int = 50) -> np.n
 
 def linear_classifier(features: np.ndarray, target: np.ndarray, penalty: float = 1e-4, steps: int = 400) -> np.ndarray:
     """Weights of a logistic regression on soft labels, the intercept last (accelerated gradient descent)."""
-    x = np.hstack([features, np.ones((len(features), 1))]).astype(np.float32)
-    weights = ahead = np.zeros(x.shape[1])
-    rate = 4 / max(np.linalg.norm(x[:2000], 2) ** 2 / min(len(x), 2000), 1e-9)
+    x = np.hstack([features, np.ones((len(features), 1), bool)]).astype(np.float32)
+    weights = ahead = np.zeros(x.shape[1], np.float32)
+    rate = np.float32(4 / max(np.linalg.norm(x[:2000], 2) ** 2 / min(len(x), 2000), 1e-9))
     for step in range(steps):
-        slope = x.T @ (1 / (1 + np.exp(-np.clip(x @ ahead, -30, 30))) - target) / len(x) + penalty * np.append(ahead[:-1], 0)
+        miss = (1 / (1 + np.exp(-np.clip(x @ ahead, -30, 30))) - target).astype(np.float32)
+        slope = miss @ x / np.float32(len(x)) + np.float32(penalty) * np.append(ahead[:-1], np.float32(0))
         now = ahead - rate * slope
-        weights, ahead = now, now + step / (step + 3) * (now - weights)
+        weights, ahead = now, now + np.float32(step / (step + 3)) * (now - weights)
     return weights
 
 
