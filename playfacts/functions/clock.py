@@ -170,3 +170,11 @@ def order_key(ts: str = "timestamp_utc", tiebreak: str = "event_id") -> Column:
     micros = epoch_micros(F.col(ts)).cast("decimal(38,0)")
     ident = F.col(tiebreak).cast("decimal(38,0)") + F.lit(str(_ID_SHIFT)).cast("decimal(38,0)")
     return (micros * F.lit(str(_ID_SPAN)).cast("decimal(38,0)") + ident).cast("decimal(38,0)")
+
+
+def whole_seconds(start, end) -> Column:
+    """Whole seconds from ``start`` to ``end``, truncated toward zero, as a double.
+
+    Free of the session time zone, so an hour skipped by daylight saving counts as none.
+    """
+    return F.try_divide(epoch_micros(end) - epoch_micros(start), F.lit(1_000_000)).cast("bigint").cast("double")

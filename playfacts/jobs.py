@@ -276,7 +276,7 @@ def rooms_merge_upsert(spark, source_dir, cutoff=HOURLY_AS_OF):
     location = fresh_location(spark, "rooms")
     ev = load_events(spark, source_dir)
     early = ev.where(F.col("ingested_at") < clock.ntz(cutoff))
-    sinks.write_table(rooms.rooms_fact(early), location, ROOMS_ORDER)
+    sinks.write_keyed(rooms.rooms_fact(early), location, ["room_id"])
     touched = ev.where(F.col("ingested_at") >= clock.ntz(cutoff)).select("room_id").distinct()
     scope = refresh.join_on(ev, touched, ["room_id"], "left_semi", null_safe=True)
     sinks.merge_upsert(spark, rooms.rooms_fact(scope), location, ["room_id"], ROOMS_SCHEMA)

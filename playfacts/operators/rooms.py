@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from playfacts.functions.clock import epoch_micros, whole_seconds
 from playfacts.functions.joins import join_on
 from playfacts.functions.kinds import (
     TOURNAMENT_NAMES,
@@ -103,7 +104,7 @@ def room_durations(ev: DataFrame) -> DataFrame:
 
 def minutes_between(start: str, end: str) -> F.Column:
     """Whole seconds (truncated toward zero) from ``start`` to ``end``, over 60."""
-    return F.timestamp_diff("SECOND", F.col(start), F.col(end)).cast("double") / F.lit(60.0)
+    return whole_seconds(F.col(start), F.col(end)) / F.lit(60.0)
 
 
 # --- fused aggregate ------------------------------------------------------
@@ -159,7 +160,7 @@ def _finish_rooms(agg: DataFrame, multiplier: F.Column | None = None,
         measure("_avg_duration", 0.0).cast("double").alias("avg_play_duration"),
         F.when(
             closing.isNotNull(),
-            F.timestamp_diff("SECOND", F.col("room_open_time"), closing).cast("double") / F.lit(60.0),
+            whole_seconds(F.col("room_open_time"), closing) / F.lit(60.0),
         ).alias("room_open_duration"),
         F.when(closing.isNotNull(), F.lit(1)).otherwise(F.lit(0)).alias("is_closed"),
         F.when(real & (players >= F.col("_min_capacity")), F.lit(1)).otherwise(F.lit(0)).alias("is_full"),
@@ -261,6 +262,6 @@ def room_fill_time(ev: DataFrame, buckets: int = 64) -> DataFrame:
         "actual_players",
         "room_open_time",
         "room_filled_time",
-        (F.timestamp_diff("MICROSECOND", F.col("room_open_time"), F.col("room_filled_time"))
+        ((epoch_micros(F.col("room_filled_time")) - epoch_micros(F.col("room_open_time")))
          .cast("double") / F.lit(1e6)).alias("fill_seconds"),
     )

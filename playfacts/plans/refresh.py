@@ -21,25 +21,15 @@ full; otherwise:
 Re-running a corrected refresh with the same ``as_of`` and source changes
 nothing.
 
-A corrected refresh reads every event of a touched room, however old.  With
-``lookback_days`` it reads only events dated from ``lookback_days`` before the
-window's first day; on an event table stored by day that is partition pruning
-instead of a scan of the whole history.  Undated rows are always read (they
-may be follow-ups of recent games), but the undated day of games and the NULL
-room, which span all time, are then left as stored, like days before the
-bound.  A day after the bound comes out as without it when every event of the
-rooms joined on it is dated on or after the bound.  By default there is no
-bound.
+A corrected refresh reads every event of a touched room, however old.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playfacts.functions.clock import date_lit, daily_window, hourly_window, run_window
+from playfacts.functions.clock import daily_window, hourly_window, run_window
 from playfacts.functions.joins import join_on
 from playfacts.functions.kinds import is_join
 from playfacts.operators.games import games_fact, games_fact_as_written, games_fact_scoped
@@ -49,13 +39,12 @@ from playfacts.plans.sinks import (
     merge_upsert,
     overwrite_partitions,
     write_clustered,
-    write_table,
+    write_keyed,
 )
 from playfacts.plans.storage import table_exists
 from playfacts.schemas import (
     GAMES_LAYOUT,
     PLAYER_DAYS_LAYOUT,
-    ROOMS_ORDER,
     ROOMS_SCHEMA,
 )
 
@@ -85,21 +74,8 @@ def date_filter(dates) -> F.Column:
     return cond
 
 
-def recent(events: DataFrame, as_of, lookback_days: int | None) -> DataFrame:
-    """Events dated within ``lookback_days`` before the run's daily range, and
-    undated ones; all events when ``lookback_days`` is None."""
-    if lookback_days is None:
-        return events
-    first = date_lit(lookback_start(as_of, lookback_days))
-    return events.where((F.col("date_utc") >= first) | F.col("date_utc").isNull())
-
-
-def lookback_start(as_of, lookback_days: int) -> dt.date:
-    return run_window(as_of).start_date - dt.timedelta(days=lookback_days)
-
-
 def refresh_games(spark: SparkSession, events: DataFrame, location: str, as_of,
-                  mode: str = "corrected", lookback_days: int | None = None) -> None:
+                  mode: str = "corrected") -> None:
     _check_mode(mode)
     partition_by, cluster_by = GAMES_LAYOUT
     if not table_exists(spark, location):
@@ -110,23 +86,20 @@ def refresh_games(spark: SparkSession, events: DataFrame, location: str, as_of,
     if mode == "as_written":
         overwrite_partitions(games_fact_as_written(win, window), location, partition_by, cluster_by)
         return
-    scope = recent(events, as_of, lookback_days)
     # the affected days are a short control list (calendar days), collected so
     # that the rebuild can prune day partitions of the event table
-    dates = [r.date_utc for r in affected_dates(scope, touched_rooms(win)).collect()]
-    if lookback_days is not None:
-        dates = [d for d in dates if d is not None]
+    dates = [r.date_utc for r in affected_dates(events, touched_rooms(win)).collect()]
     if not dates:
         return
-    rebuilt = games_fact_scoped(scope, date_filter(dates))
+    rebuilt = games_fact_scoped(events, date_filter(dates))
     overwrite_partitions(rebuilt, location, partition_by, cluster_by)
 
 
 def refresh_rooms(spark: SparkSession, events: DataFrame, location: str, as_of,
-                  mode: str = "corrected", lookback_days: int | None = None) -> None:
+                  mode: str = "corrected") -> None:
     _check_mode(mode)
     if not table_exists(spark, location):
-        write_table(rooms_fact(events, mode), location, order_by=ROOMS_ORDER)
+        write_keyed(rooms_fact(events, mode), location, ["room_id"])
         return
     win = hourly_window(events, as_of)
     if mode == "as_written":
@@ -134,10 +107,7 @@ def refresh_rooms(spark: SparkSession, events: DataFrame, location: str, as_of,
                      null_safe=False)
         return
     touched = touched_rooms(win)
-    if lookback_days is not None:
-        touched = touched.where(F.col("room_id").isNotNull())
-    scope = join_on(recent(events, as_of, lookback_days), touched, ["room_id"],
-                    "left_semi", null_safe=True)
+    scope = join_on(events, touched, ["room_id"], "left_semi", null_safe=True)
     merge_upsert(spark, rooms_fact(scope), location, ["room_id"], ROOMS_SCHEMA, null_safe=True)
 
 

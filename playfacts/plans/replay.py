@@ -48,10 +48,10 @@ from playfacts.plans.sinks import (
     merge_upsert,
     overwrite_partitions,
     write_clustered,
-    write_table,
+    write_keyed,
 )
 from playfacts.plans.storage import read_text, table_exists, write_text
-from playfacts.schemas import GAMES_LAYOUT, PLAYER_DAYS_LAYOUT, ROOMS_ORDER, ROOMS_SCHEMA
+from playfacts.schemas import GAMES_LAYOUT, PLAYER_DAYS_LAYOUT, ROOMS_SCHEMA
 
 # Upper bound on rows of a run schedule that may be broadcast (one run per
 # hour is under 9,000 rows a year).
@@ -239,8 +239,7 @@ def replay_rooms(spark: SparkSession, ev: DataFrame, runs, location: str,
     tour = ev.where(is_any(TOURNAMENT_NAMES))
 
     def first(t):
-        write_table(room_ops.rooms_fact(tour.where(F.col("ingested_at") <= ntz(t))), location,
-                    ROOMS_ORDER)
+        write_keyed(room_ops.rooms_fact(tour.where(F.col("ingested_at") <= ntz(t))), location, ["room_id"])
 
     def chunk(runs_df):
         first_join = ev.where(is_join()).groupBy("room_id").agg(
@@ -321,8 +320,8 @@ def replay_rooms_as_written(spark: SparkSession, ev: DataFrame, runs, location:
     tour = ev.where(is_any(TOURNAMENT_NAMES))
 
     def first(t):
-        write_table(room_ops.rooms_fact(tour.where(F.col("ingested_at") <= ntz(t)), "as_written"),
-                    location, ROOMS_ORDER)
+        write_keyed(room_ops.rooms_fact(tour.where(F.col("ingested_at") <= ntz(t)), "as_written"),
+                    location, ["room_id"])
 
     def chunk(runs_df):
         real = _last_run_rows(tour, runs_df, "room_id")

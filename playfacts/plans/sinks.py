@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from playfacts.functions.joins import join_on
 from playfacts.plans.storage import fresh_location, remove_own, table_exists
 
 
@@ -57,8 +58,7 @@ def write_clustered(df: DataFrame, location: str, partition_by, cluster_by=()) -
 def overwrite_partitions(df: DataFrame, location: str, partition_by, cluster_by=()) -> None:
     """Replace only the partitions present in ``df``; all others stay as stored.
 
-    ``df`` must not read from ``location`` itself: overwriting a path that the
-    same job is reading would delete its input.
+    Partitions are replaced once all new files are complete.
     """
     (
         _clustered(df, list(partition_by), list(cluster_by))
@@ -76,6 +76,20 @@ def assert_unique(df: DataFrame, key) -> None:
         raise DuplicateKeys(f"update set repeats key {dup[0].asDict()}")
 
 
+#: Keyed tables are stored in this many folders by a hash of the key.
+KEY_BUCKETS = 64
+BUCKET_COLUMN = "_bucket"
+
+
+def _bucketed(df: DataFrame, key) -> DataFrame:
+    return df.withColumn(BUCKET_COLUMN, F.pmod(F.xxhash64(*key), F.lit(KEY_BUCKETS)).cast("int"))
+
+
+def write_keyed(df: DataFrame, location: str, key) -> None:
+    """Build a whole table that :func:`merge_upsert` can maintain on ``key``."""
+    write_clustered(_bucketed(df, key), location, [BUCKET_COLUMN], key)
+
+
 def merge_upsert(spark: SparkSession, updates: DataFrame, location: str, key,
                  schema: T.StructType, null_safe: bool = True,
                  check_unique: bool = True) -> None:
@@ -84,42 +98,31 @@ def merge_upsert(spark: SparkSession, updates: DataFrame, location: str, key,
     Matched rows take every non-key column from the update, unmatched updates
     are inserted and other stored rows stay.  With ``null_safe`` a NULL key
     matches a stored NULL key; otherwise a NULL key never matches and is always
-    inserted.  The merged table is first written to a staging location, where
-    the update rows are checked for a repeated key (a cheap scan of the staged
-    key column, so the update set is computed once); the target is replaced
-    from the staged copy only after that, so a failed merge -- duplicate keys
-    included -- leaves the target unchanged.
+    inserted.
+
+    The update rows are computed once, into a staging table, and checked for a
+    repeated key.  Then only the buckets that hold one of their keys are
+    rewritten.  Spark moves the new files into place after all of them are
+    complete, so a failed merge leaves the target unchanged and can be repeated.
     """
-    key = list(key)
-    cols = schema.fieldNames()
-    flagged = updates.select(*cols, F.lit(True).alias("_update"))
-    if table_exists(spark, location):
-        stored = read_table(spark, location, schema)
-        upd_keys = updates.select(*[F.col(k).alias(f"_u_{k}") for k in key])
-        cond = None
-        for k in key:
-            l, r = F.col(k), F.col(f"_u_{k}")
-            part = l.eqNullSafe(r) if null_safe else l == r
-            cond = part if cond is None else cond & part
-        kept = stored.join(upd_keys, cond, "left_anti").select(*cols, F.lit(False).alias("_update"))
-        merged = kept.unionByName(flagged)
-    else:
-        merged = flagged
+    key, cols = list(key), schema.fieldNames()
     staging = fresh_location(spark, "staging")
     try:
-        write_table(merged, staging, order_by=key)
+        _bucketed(updates.select(*cols), key).write.parquet(staging)
         staged = spark.read.parquet(staging)
         if check_unique:
-            assert_unique(staged.where(F.col("_update")), key)
-    except Exception:
-        # the target was not touched; the partial staging copy is ours to drop
+            assert_unique(staged, key)
+        if not table_exists(spark, location):
+            write_keyed(staged.select(*cols), location, key)
+            return
+        stored = spark.read.parquet(location)
+        if BUCKET_COLUMN not in stored.columns:
+            raise ValueError(f"{location} was not written by write_keyed")
+        # at most KEY_BUCKETS numbers, collected so that the scan prunes the other folders
+        buckets = [r[0] for r in staged.select(BUCKET_COLUMN).distinct().collect()]
+        stored = spark.read.schema(schema).parquet(location).where(F.col(BUCKET_COLUMN).isin(buckets))
+        kept = join_on(stored, staged.select(*key), key, "left_anti", null_safe=null_safe)
+        merged = kept.select(*cols, BUCKET_COLUMN).unionByName(staged)
+        overwrite_partitions(merged, location, [BUCKET_COLUMN], key)
+    finally:
         remove_own(spark, staging)
-        raise
-    try:
-        # the staged files are already range-ordered; copy them as they are
-        staged.select(*cols).write.mode("overwrite").parquet(location)
-    except Exception as err:
-        # the overwrite may have cleared the target: keep the complete staged
-        # copy so the table can be restored from it
-        raise RuntimeError(f"upsert of {location} failed; merged table kept at {staging}") from err
-    remove_own(spark, staging)

@@ -38,8 +38,8 @@ HEADER = (
 N_FIELDS = 16
 
 # One CSV field with its leading separator: a fully quoted field, or anything
-# up to the next comma.
-_FIELD = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# up to the next comma.  Possessive, so that long fields need no deep recursion.
+_FIELD = r',("(?:[^"]++|"")*+"(?=,|$)|[^,]*)'
 
 _TS_PLAIN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
 _TS_ZULU = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
@@ -56,7 +56,7 @@ _TYPES = {f.name: f.dataType for f in EVENT_SCHEMA.fields}
 
 def _unquote(token: Column) -> Column:
     body = F.regexp_replace(token, "^,", "")  # drop the separator
-    quoted = body.rlike(r'^".*"$') & (F.length(body) >= 2)
+    quoted = body.rlike(r'(?s)^".*"$') & (F.length(body) >= 2)
     inner = F.regexp_replace(body, r'^"|"$', "")
     return F.trim(F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(body))
 

@@ -155,35 +155,3 @@ def test_game_refresh_rebuilds_or_truncates_a_day(spark, ev):
         refresh.refresh_games(spark, ev.where("event_id <= 9"), location, "2024-01-16 00:05:00", mode)
         after = sorted(map(tuple, sinks.read_table(spark, location, GAMES_SCHEMA).collect()), key=str)
         assert before == after
-
-
-def test_lookback_prunes_day_partitions_and_keeps_results(spark, odd, capsys):
-    from playfacts.jobs import events_path
-    from playfacts.plans.refresh import lookback_start, recent
-    from playfacts.sources.events import read_events
-
-    by_day = fresh_location(spark, "events-by-day")
-    sinks.write_clustered(read_events(spark, events_path(odd)), by_day, ["date_utc"], ["player_id"])
-    ev = read_events(spark, by_day)
-    prev, as_of = "2026-04-10 11:05:00", "2026-04-10 12:05:00"
-    recent(ev, as_of, 7).where("event_name = 'tournamentJoined'").explain(mode="formatted")
-    part = [line for line in capsys.readouterr().out.splitlines() if "PartitionFilters" in line]
-    assert part and "date_utc" in part[0] and "2026-04-02" in part[0]
-
-    start, plain, bounded = (fresh_location(spark, "games") for _ in range(3))
-    for loc in (start, plain, bounded):
-        refresh.refresh_games(spark, arrived_by(ev, prev), loc, prev)
-    refresh.refresh_games(spark, arrived_by(ev, as_of), plain, as_of)
-    refresh.refresh_games(spark, arrived_by(ev, as_of), bounded, as_of, lookback_days=30)
-    first = lookback_start(as_of, 30)
-    # days well inside the bound: their rooms' events (stored dates may be a
-    # day off, rooms cross midnight) all lie after it
-    inside = f"date_utc >= '{first + dt.timedelta(days=3)}'"
-    outside = f"date_utc < '{first}' OR date_utc IS NULL"
-
-    def rows(loc, cond):
-        return sorted(map(str, sinks.read_table(spark, loc, GAMES_SCHEMA).where(cond).collect()))
-
-    assert rows(bounded, inside) == rows(plain, inside)
-    assert rows(bounded, outside) == rows(start, outside)
-    assert len(rows(bounded, inside)) > 0

@@ -44,7 +44,7 @@ def _room(room_id, players):
 
 def test_upsert_updates_inserts_and_keeps_others(spark):
     at = fresh_location(spark, "rooms")
-    sinks.write_table(spark.createDataFrame([_room(1, 1), _room(2, 2), _room(None, 3)], ROOMS_SCHEMA), at)
+    sinks.write_keyed(spark.createDataFrame([_room(1, 1), _room(2, 2), _room(None, 3)], ROOMS_SCHEMA), at, ["room_id"])
     updates = spark.createDataFrame([_room(2, 20), _room(4, 40), _room(None, 30)], ROOMS_SCHEMA)
     sinks.merge_upsert(spark, updates, at, ["room_id"], ROOMS_SCHEMA, null_safe=True)
     got = sorted((str(r.room_id), r.actual_players) for r in sinks.read_table(spark, at, ROOMS_SCHEMA).collect())
@@ -59,13 +59,32 @@ def test_upsert_updates_inserts_and_keeps_others(spark):
 
 def test_upsert_rejects_repeated_keys_and_leaves_target(spark):
     at = fresh_location(spark, "rooms")
-    sinks.write_table(spark.createDataFrame([_room(1, 1)], ROOMS_SCHEMA), at)
+    sinks.write_keyed(spark.createDataFrame([_room(1, 1)], ROOMS_SCHEMA), at, ["room_id"])
     dup = spark.createDataFrame([_room(2, 1), _room(2, 2)], ROOMS_SCHEMA)
     with pytest.raises(sinks.DuplicateKeys):
         sinks.merge_upsert(spark, dup, at, ["room_id"], ROOMS_SCHEMA)
     assert [r.room_id for r in sinks.read_table(spark, at, ROOMS_SCHEMA).collect()] == [1]
 
 
+def test_failed_upsert_leaves_target_and_can_be_repeated(spark, monkeypatch):
+    at = fresh_location(spark, "rooms")
+    sinks.write_keyed(spark.createDataFrame([_room(i, 1) for i in range(20)], ROOMS_SCHEMA), at, ["room_id"])
+    updates = spark.createDataFrame([_room(i, 2) for i in range(10, 25)], ROOMS_SCHEMA)
+    whole = sinks.overwrite_partitions
+
+    def broken(df, *args):
+        whole(df.withColumn("room_id", F.raise_error(F.lit("lost")).cast("bigint")), *args)
+
+    stored = lambda: sorted((r.room_id, r.actual_players) for r in sinks.read_table(spark, at, ROOMS_SCHEMA).collect())
+    monkeypatch.setattr(sinks, "overwrite_partitions", broken)
+    with pytest.raises(Exception, match="lost"):
+        sinks.merge_upsert(spark, updates, at, ["room_id"], ROOMS_SCHEMA)
+    assert stored() == [(i, 1) for i in range(20)]
+    monkeypatch.setattr(sinks, "overwrite_partitions", whole)
+    sinks.merge_upsert(spark, updates, at, ["room_id"], ROOMS_SCHEMA)
+    assert stored() == [(i, 1 if i < 10 else 2) for i in range(25)]
+
+
 def test_whole_overwrite_does_not_double(spark):
     at = fresh_location(spark, "events")
     df = frame(spark, [event(1, "2026-04-01 10:00:00", "levelUp", 5, 10)] * 2)

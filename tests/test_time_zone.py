@@ -4,7 +4,9 @@ without zone and every clock is computed from calendar fields."""
 import pytest
 
 from playfacts import jobs, query_sql
+from playfacts.operators.rooms import rooms_fact
 from tests.compare import assert_same
+from tests.events import event, frame
 from tests.test_sql_parity import CASES
 
 ZONE_SENSITIVE = ["hourly_window", "games_fact_as_written", "room_opens", "streak_groups",
@@ -25,3 +27,9 @@ def new_york(spark):
 def test_same_rows_in_a_daylight_saving_zone(new_york, odd, name):
     sql_name, params = CASES[name]
     assert_same(getattr(jobs, name)(new_york, odd), odd, query_sql(sql_name, **params))
+
+
+def test_room_open_across_the_skipped_hour(new_york):
+    rows = [event(1, "2026-03-08 02:50:00", "tournamentJoined", 5, 10, 7),
+            event(2, "2026-03-08 03:10:00", "tournamentRoomClosed", 5, 10, 7)]
+    assert [r.room_open_duration for r in rooms_fact(frame(new_york, rows)).collect()] == [20.0]

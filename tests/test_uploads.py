@@ -10,6 +10,8 @@ from decimal import Decimal
 
 from pyspark.sql import types as T
 
+from pyspark.sql import functions as F
+
 from playfacts.sources.uploads import GAME_COLUMNS, HEADER, ingest_upload_lines, parse_upload_lines
 
 GOOD_JOIN = "2026-03-02 12:38:35.123,2026-03-02,tournamentJoined,900000000001,2000,4167,5005,0,0,4,,,,,,"
@@ -116,3 +118,13 @@ def test_quoted_fields_and_reasons(spark):
     assert reasons[10] == "bad_player_id"
     assert reasons[18] == "field_count" and reasons[19] == "field_count"
     assert reasons[15] == "bad_timestamp_utc"
+
+
+def test_long_quoted_fields_split(spark):
+    from playfacts.sources.uploads import split_fields
+
+    # made up for the test
+    fields = ["a," * 50_000, 'say "so" ' * 10_000 + ".", "x\u0085y", "plain"]
+    line = ",".join('"' + f.replace('"', '""') + '"' for f in fields[:3]) + ",plain"
+    row = spark.createDataFrame([(line,)], "line string").select(split_fields(F.col("line")).alias("f")).first()
+    assert row.f == fields
