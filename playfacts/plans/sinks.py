@@ -106,21 +106,22 @@ def merge_upsert(spark: SparkSession, updates: DataFrame, location: str, key,
     complete, so a failed merge leaves the target unchanged and can be repeated.
     """
     key, cols = list(key), schema.fieldNames()
+    with_bucket = T.StructType([*schema.fields, T.StructField(BUCKET_COLUMN, T.IntegerType())])
     staging = fresh_location(spark, "staging")
     try:
         _bucketed(updates.select(*cols), key).write.parquet(staging)
-        staged = spark.read.parquet(staging)
+        staged = spark.read.schema(with_bucket).parquet(staging)
         if check_unique:
             assert_unique(staged, key)
         if not table_exists(spark, location):
             write_keyed(staged.select(*cols), location, key)
             return
-        stored = spark.read.parquet(location)
-        if BUCKET_COLUMN not in stored.columns:
+        stored = spark.read.schema(with_bucket).parquet(location)
+        if stored.where(F.col(BUCKET_COLUMN).isNull()).limit(1).count():
             raise ValueError(f"{location} was not written by write_keyed")
         # at most KEY_BUCKETS numbers, collected so that the scan prunes the other folders
         buckets = [r[0] for r in staged.select(BUCKET_COLUMN).distinct().collect()]
-        stored = spark.read.schema(schema).parquet(location).where(F.col(BUCKET_COLUMN).isin(buckets))
+        stored = stored.where(F.col(BUCKET_COLUMN).isin(buckets))
         kept = join_on(stored, staged.select(*key), key, "left_anti", null_safe=null_safe)
         merged = kept.select(*cols, BUCKET_COLUMN).unionByName(staged)
         overwrite_partitions(merged, location, [BUCKET_COLUMN], key)
