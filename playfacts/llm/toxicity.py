@@ -154,14 +154,15 @@ def _found(batches: Iterator[pa.RecordBatch], model: Toxicity) -> Iterator[pa.Re
             yield pa.RecordBatch.from_arrays([batch.column("toxic").slice(part.lo, part.n_docs), rows], ["toxic", "features"])
 
 
-def fit(labelled: DataFrame) -> Toxicity:
-    """Learn from ``doc_id, text, toxic``; rows with a null or another label than 0 and 1 are ignored.
+def fit(docs: DataFrame, labels: DataFrame) -> Toxicity:
+    """Learn from ``doc_id, text`` of ``docs`` and ``doc_id, toxic`` of ``labels``.
 
-    Without any labelled row every text later scores the same, 0.5.
+    Labels that are null or neither 0 nor 1 are ignored; if a document has both, 1 counts.
+    Without any labelled document every text later scores the same, 0.5.
     """
-    some = labelled.where("toxic in (0, 1)").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
-    chosen = some.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED)
-    some = materialize(some.join(F.broadcast(chosen), "doc_id"))
+    labels = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+    chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED)
+    some = materialize(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
     n, m = some.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
     lexicons = {k: _hash(v) for k, v in LEXICONS.items()}
     model = Toxicity(words.Lookup(np.concatenate([*lexicons.values()])), np.zeros(0, np.int64), np.zeros(0))
@@ -205,7 +206,7 @@ def _drop_toxic(batches: Iterator[pa.RecordBatch], model: Toxicity) -> Iterator[
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that score below ``THRESHOLD``, with all their columns."""
-    model = fit(docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id"))
+    model = fit(docs, labels)
     return docs.mapInArrow(lambda b: _drop_toxic(b, model), docs.schema)
 
 
@@ -213,6 +214,6 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Toxicity score of each document, from labels of three quarters of the ids; the rest is held out."""
     docs, labels = (spark.read.parquet(f"{source_dir}/{t}.parquet") for t in ("documents", "labels"))
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
-    model = fit(docs.select("doc_id", "text").where(~held_out).join(labels.select("doc_id", "toxic"), "doc_id"))
+    model = fit(docs, labels.where(~held_out))
     scored = score_documents(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

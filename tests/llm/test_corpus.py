@@ -144,8 +144,8 @@ def test_toxicity_learns_marked_words(spark):
     bad = ["zorgle", "flimp", "grubnut"]
     texts = [" ".join(prose(i, 60) + [bad[i % 3]] * (i % 4 == 0)) for i in range(400)]
     docs = table(spark, texts + ODD)
-    labelled = docs.where("doc_id < 300").withColumn("toxic", (F.col("doc_id") % 4 == 0).cast("int"))
-    scores = {r.doc_id: r.score for r in toxicity.score_documents(docs, toxicity.fit(labelled)).collect()}
+    labels = docs.where("doc_id < 300").select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic"))
+    scores = {r.doc_id: r.score for r in toxicity.score_documents(docs, toxicity.fit(docs, labels)).collect()}
     assert len(scores) == 408 and all(0 <= s <= 1 for s in scores.values())
     assert all((scores[i] >= toxicity.THRESHOLD) == (i % 4 == 0) for i in range(300, 400))
 
