@@ -156,18 +156,20 @@ def epoch_micros(ts: Column) -> Column:
     )
 
 
+#: Where rows without a time stand: after all others.
+_NO_TIME = 10**17
 _ID_SHIFT = 2**63
 _ID_SPAN = 10**20
 
 
 def order_key(ts: str = "timestamp_utc", tiebreak: str = "event_id") -> Column:
-    """A ``decimal(38,0)`` that orders rows by ``ts`` and then ``tiebreak``.
+    """A ``decimal(38,0)`` that orders rows by ``ts`` (NULL last) and then ``tiebreak``.
 
     A single fixed-width number keeps ``min_by``/``max_by`` on Spark's hash
     aggregation path (a struct key would force a sort-based aggregate).  The
     id is shifted to be non-negative and occupies the 20 low decimal digits.
     """
-    micros = epoch_micros(F.col(ts)).cast("decimal(38,0)")
+    micros = F.coalesce(epoch_micros(F.col(ts)), F.lit(_NO_TIME)).cast("decimal(38,0)")
     ident = F.col(tiebreak).cast("decimal(38,0)") + F.lit(str(_ID_SHIFT)).cast("decimal(38,0)")
     return (micros * F.lit(str(_ID_SPAN)).cast("decimal(38,0)") + ident).cast("decimal(38,0)")
 

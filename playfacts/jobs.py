@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playfacts.functions import clock
-from playfacts.operators import extracts, games, players, quality, reports, rooms, streaks
-from playfacts.plans import refresh, replay, sinks
+from playfacts.operators import activity, extracts, games, players, quality, reports, rooms, streaks
+from playfacts.plans import refresh, repair, replay, setup, sinks
 from playfacts.plans.storage import fresh_location, materialize
 from playfacts.schemas import (
     GAMES_LAYOUT,
@@ -406,12 +406,17 @@ def ingest_event_csv(spark, source_dir):
 
 # --- schedule replays -----------------------------------------------------
 
-def _replayed(spark, source_dir, name, selector, replay_fn, reader):
+def _replay_to(spark, source_dir, name, selector, replay_fn):
+    """Where the table lies that the replay has built."""
     ev = load_events(spark, source_dir)
     runs = replay.successful_runs(spark.read.parquet(runs_path(source_dir)), selector)
     location = fresh_location(spark, name)
     replay_fn(spark, ev, runs, location)
-    return reader(spark, location)
+    return location
+
+
+def _replayed(spark, source_dir, name, selector, replay_fn, reader):
+    return reader(spark, _replay_to(spark, source_dir, name, selector, replay_fn))
 
 
 def _read_games(spark, location):
@@ -512,3 +517,72 @@ def player_lifetime(spark, source_dir):
 def room_fill_time(spark, source_dir):
     """Per room: seconds from its first join to the join that filled it."""
     return rooms.room_fill_time(load_events(spark, source_dir))
+
+
+# --- player activity --------------------------------------------------------
+
+def player_sessions(spark, source_dir):
+    """Play sessions of each player: length, rooms entered, coins moved and revenue."""
+    return activity.player_sessions(load_events(spark, source_dir))
+
+
+def player_cohorts(spark, source_dir):
+    """Retention and revenue of players by the day they first appeared."""
+    return activity.player_cohorts(load_events(spark, source_dir))
+
+
+def coin_ledger_audit(spark, source_dir):
+    """Per player, coins that appear or vanish between balance readings without a logged movement."""
+    return activity.coin_ledger_audit(load_events(spark, source_dir))
+
+
+def repeat_opponents(spark, source_dir):
+    """Pairs of players who met in more than one room, to review for collusion."""
+    return activity.repeat_opponents(load_events(spark, source_dir))
+
+
+# --- set-up, checks and repair of stored tables -----------------------------
+
+def build_facts_from_uploads(spark, source_dir, as_of=HOURLY_AS_OF):
+    """Load the log and the uploaded exports into one event table, build and check all facts.
+
+    Writes the event table, the quarantine of bad upload lines, the three facts and the report
+    of the six checks.  Returns the player-day table.
+    """
+    at = {name: fresh_location(spark, f"setup-{name}") for name in
+          ("events", "quarantine", "games", "rooms", "player-days", "checks")}
+    logged = load_events(spark, source_dir)
+    lines = setup.latest_uploads(spark.read.parquet(uploads_path(source_dir)))
+    good, bad = uploads.split_parsed(materialize(uploads.parse_upload_lines(lines)))
+    sinks.write_table(bad, at["quarantine"])
+    last_id = logged.agg(F.max("event_id")).first()[0] or 0
+    combined = logged.unionByName(setup.uploaded_events(good, last_id))
+    sinks.write_clustered(combined, at["events"], ["date_utc"], ["player_id", "room_id"])
+    ev = sinks.read_table(spark, at["events"], event_source.EVENT_SCHEMA)
+    sinks.write_clustered(games.games_fact(ev), at["games"], *GAMES_LAYOUT)
+    sinks.write_table(rooms.rooms_fact(ev), at["rooms"], ROOMS_ORDER)
+    sinks.write_clustered(players.daily_player_fact(ev), at["player-days"], *PLAYER_DAYS_LAYOUT)
+    built = _read_player_days(spark, at["player-days"])
+    report = quality.quality_report(spark, _read_games(spark, at["games"]), _read_rooms(spark, at["rooms"]), built, as_of)
+    sinks.write_table(report, at["checks"])
+    return built
+
+
+def stored_tables_check(spark, source_dir):
+    """The six declared checks on the tables as the legacy hourly and the nightly runs left them."""
+    runs = spark.read.parquet(runs_path(source_dir))
+    last = {selector: replay.successful_runs(runs, selector)[-1][1] for selector in ("hourly", "daily")}
+    return quality.quality_report(
+        spark, games_schedule_replay_as_written(spark, source_dir), rooms_schedule_replay_as_written(spark, source_dir),
+        daily_player_schedule_replay(spark, source_dir), last["hourly"], last["daily"])
+
+
+def stored_tables_repair(spark, source_dir):
+    """Dates on which the scheduled runs left wrong or missing rows; the stored tables are mended."""
+    ev = load_events(spark, source_dir)
+    locations = {
+        "games": _replay_to(spark, source_dir, "games-replay", "hourly", replay.replay_games),
+        "rooms": _replay_to(spark, source_dir, "rooms-replay", "hourly", replay.replay_rooms),
+        "player_days": _replay_to(spark, source_dir, "player-days-replay", "daily", replay.replay_daily_player),
+    }
+    return repair.repair_tables(spark, ev, locations)

@@ -68,19 +68,21 @@ def _count(df: DataFrame, name: str, table: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, games: DataFrame, rooms: DataFrame,
-                   player_days: DataFrame, as_of) -> DataFrame:
+                   player_days: DataFrame, as_of, nightly_as_of=None) -> DataFrame:
     """Violation counts of the six declared checks; 0 means pass.
 
     The key checks of the two day-partitioned tables cover yesterday and today
-    at ``as_of``; the room check covers the whole table.  Each count is a
+    at ``as_of`` (for player-days at ``nightly_as_of``, if given); the room check
+    covers the whole table.  The tables may come from anywhere.  Each count is a
     distributed aggregate; only the six one-row results are unioned.
     """
     window = run_window(as_of)
     lo, hi = window.start_date, window.end_date
+    nightly = run_window(nightly_as_of or as_of)
     parts = [
         _count(check_not_null(player_days, "date_utc"), *DECLARED_CHECKS[0]),
-        _count(check_unique_window(player_days, ["date_utc", "player_id"], "date_utc", lo, hi),
-               *DECLARED_CHECKS[1]),
+        _count(check_unique_window(player_days, ["date_utc", "player_id"], "date_utc",
+                                   nightly.start_date, nightly.end_date), *DECLARED_CHECKS[1]),
         _count(check_not_null(games, "date_utc"), *DECLARED_CHECKS[2]),
         _count(check_unique_window(games, ["date_utc", "player_id", "room_id", "tournament_id"],
                                    "date_utc", lo, hi), *DECLARED_CHECKS[3]),
