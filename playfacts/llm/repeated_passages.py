@@ -156,15 +156,18 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     occurrence) and ``others`` (ids of documents next to it in the sorted suffixes).
     Spans count words from 0 and exclude ``end``.  Null and short texts have no row, nor
     have rows without an id.  Rows that repeat an id count as one document, so a repeated
-    row alone is not a repeated passage.
+    row alone is not a repeated passage; an id whose texts differ has no row, since its spans
+    could belong to either.
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null")
+    content = F.xxhash64(F.coalesce("text", F.lit("")))
+    unclear = docs.groupBy("doc_id").agg(F.min(content).alias("a"), F.max(content).alias("b")).where("a <> b").select("doc_id")
     kept = docs.mapInArrow(_gather, _ROWS).repartition("key").sortWithinPartitions("key", "id", "at")
     span = F.struct(F.col("at").alias("start"), "end")
     found = (kept.mapInArrow(_compare, _ROWS).groupBy(F.col("id").alias("doc_id"))
              .agg(F.collect_set(span).alias("spans"), F.collect_set(F.when(F.col("copy"), span)).alias("copies"), F.collect_set("other").alias("others")))
     list_of = "array<struct<start: int, end: int>>"
-    return found.mapInArrow(_merge, f"doc_id long, spans {list_of}, copies {list_of}, others array<long>")
+    return found.join(unclear, "doc_id", "left_anti").mapInArrow(_merge, f"doc_id long, spans {list_of}, copies {list_of}, others array<long>")
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
