@@ -16,8 +16,8 @@ runs would leave when applied one after the other:
   small table, broadcast behind a size check) -- no row is repeated per run;
 * a room's or day's cut-off then follows from per-room maxima of those clocks
   and per-(room, day) earliest arrivals, so no group is paired with every run
-  that touched it; these derived tables are joined by adaptive execution,
-  which broadcasts them when their measured size is small;
+  that touched it; cut-offs per day are broadcast behind a size check, those per
+  room are joined by adaptive execution;
 * corrected games: a day's rows end as ``games_fact`` over the events arrived
   by the *last* run that rebuilt the day -- so one cut-off clock per day is
   computed and the fact is built once with per-day cut-offs;
@@ -50,7 +50,7 @@ from playfacts.plans.sinks import (
     write_clustered,
     write_keyed,
 )
-from playfacts.plans.storage import read_text, table_exists, write_text
+from playfacts.plans.storage import materialize, read_text, table_exists, write_text
 from playfacts.schemas import GAMES_LAYOUT, PLAYER_DAYS_LAYOUT, ROOMS_SCHEMA
 
 # Upper bound on rows of a run schedule that may be broadcast (one run per
@@ -128,6 +128,12 @@ def latest_catch(ev: DataFrame, runs: DataFrame, out: str = "_caught_by") -> Dat
     return rows.withColumn(out, best).drop(*drop)
 
 
+def day_table(days: DataFrame) -> DataFrame:
+    """``days`` (one row per calendar day), computed once and broadcast behind a
+    size check, so that a join with it leaves the log where it lies."""
+    return broadcast_bounded(materialize(days), MAX_BROADCAST_RUNS)
+
+
 def _arrived(cut: str = "_cut"):
     return F.col("ingested_at") <= F.col(cut)
 
@@ -170,8 +176,6 @@ def _replay(spark, runs, location, build_first, apply_chunk, chunk_runs):
 def games_at_cuts(ev: DataFrame, cuts: DataFrame) -> DataFrame:
     """Corrected games of each day in ``cuts`` (``date_utc``, ``_cut``), built
     from the events arrived by that day's cut-off clock."""
-    # ``cuts`` has one row per calendar day; adaptive execution broadcasts it
-    # from its measured size, without computing it twice
     joins = join_on(ev.where(is_join()), cuts, ["date_utc"], "inner", null_safe=True).where(_arrived())
     keyed = F.col("player_id").isNotNull() & F.col("room_id").isNotNull()
     pairs = joins.where(keyed).select("player_id", "room_id", "_cut").distinct()
@@ -226,7 +230,7 @@ def replay_games(spark: SparkSession, ev: DataFrame, runs, location: str,
                         partition_by, cluster_by)
 
     def chunk(runs_df):
-        cuts = _day_cuts_games(ev, runs_df)
+        cuts = day_table(_day_cuts_games(ev, runs_df))
         overwrite_partitions(games_at_cuts(ev, cuts), location, partition_by, cluster_by)
 
     _replay(spark, runs, location, first, chunk, chunk_runs)
@@ -274,7 +278,7 @@ def replay_daily_player(spark: SparkSession, ev: DataFrame, runs, location: str,
             .alias("date_utc"))
         covered = join_on(arrival, run_days, ["date_utc"], "inner").where(
             F.col("_first") <= F.col("clock"))
-        cuts = covered.groupBy("date_utc").agg(F.max("clock").alias("_cut"))
+        cuts = day_table(covered.groupBy("date_utc").agg(F.max("clock").alias("_cut")))
         rows = join_on(ev, cuts, ["date_utc"], "inner").where(_arrived()).drop("_cut")
         overwrite_partitions(player_ops.daily_player_fact(rows), location, partition_by, cluster_by)
 
@@ -293,6 +297,8 @@ def _last_run_rows(ev: DataFrame, runs: DataFrame, key: str) -> DataFrame:
     joins = latest_catch(ev.where(is_join() & F.col(key).isNotNull())
                          .select(key, "date_utc", "timestamp_utc", "ingested_at"), runs)
     chosen = joins.groupBy(key).agg(F.max("_caught_by").alias("_clock"))
+    if key == "date_utc":
+        chosen = day_table(chosen)
     rows = join_on(ev.where(F.col(key).isNotNull()), chosen, [key], "inner")
     return rows.where(run_catches(F.col("_clock"))).drop("_clock")
 

@@ -104,11 +104,11 @@ def read_events_validated(spark: SparkSession, path: str) -> DataFrame:
 def dedup_events(ev: DataFrame) -> DataFrame:
     """One row per ``event_id``: drop re-delivered copies.
 
-    Copies are identical rows, so ``dropDuplicates`` on the id keeps any one.  The
-    aggregate is partial on the map side, so a heavily re-delivered id costs one
-    row per task before the shuffle.
+    Copies are equal in every column, so whole rows are compared.  That needs no
+    aggregate over the other columns and stays a hash aggregate, partial on the
+    map side: a heavily re-delivered event costs one row per task before the shuffle.
     """
-    return ev.dropDuplicates(["event_id"]).select(*ev.columns)
+    return ev.distinct()
 
 
 def quarantine_reason() -> F.Column:

@@ -5,8 +5,8 @@ The event log is read as a file stream with its explicit schema.  Streaks need
 cannot give, so each micro-batch is handled with batch DataFrames in
 ``foreachBatch``:
 
-1. the batch's rows are stored in the event store under their batch id (a
-   dynamic overwrite of that one partition, so a re-executed batch replaces
+1. the batch's rows are stored in the event store under their batch id and day
+   (a dynamic overwrite of those partitions, so a re-executed batch replaces
    its own rows instead of adding them twice);
 2. the rooms or days the batch touches are rebuilt from every row stored so
    far and written with the same upsert / partition overwrite as the
@@ -50,15 +50,12 @@ def event_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
 
 
 def store_batch(batch: DataFrame, batch_id: int, store: str) -> None:
-    """Write the batch's rows under its id, replacing any earlier attempt."""
-    (
-        batch.select(*EVENT_COLUMNS)
-        .withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COLUMN)
-        .parquet(store)
-    )
+    """Write the batch's rows under its id, replacing any earlier attempt.
+
+    Within a batch rows lie by day, so a rebuild of some days reads only those.
+    """
+    rows = batch.select(*EVENT_COLUMNS).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+    overwrite_partitions(rows, store, [BATCH_COLUMN, "date_utc"], ["room_id"])
 
 
 def seen_so_far(spark: SparkSession, store: str, batch_id: int) -> DataFrame:

@@ -2,11 +2,14 @@
 or sort-based aggregates."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from playfacts.functions import clock
+from playfacts.functions.joins import join_on
 from playfacts.jobs import events_path
 from playfacts.operators import extracts, games, players, reports, rooms, streaks
-from playfacts.sources.events import read_events
+from playfacts.plans import replay
+from playfacts.sources.events import dedup_events, read_events
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                 "PythonUDF")
@@ -72,3 +75,19 @@ def test_nightly_refresh_prunes_day_partitions(spark, sf001, capsys):
     text = plan_text(rebuilt, capsys)
     filters = [line for line in text.splitlines() if "PartitionFilters" in line]
     assert filters and all("2026-04-09" in f and "2026-04-10" in f for f in filters)
+
+
+def test_day_cut_offs_leave_the_log_where_it_lies(spark, ev, capsys):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        cuts = replay.day_table(ev.groupBy("date_utc").agg(F.max("ingested_at").alias("_cut")))
+        text = plan_text(join_on(ev, cuts, ["date_utc"], "inner", null_safe=True), capsys)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in text and "hashpartitioning" not in text
+
+
+def test_removing_copies_needs_no_sort(ev, capsys):
+    text = plan_text(dedup_events(ev), capsys)
+    assert "HashAggregate" in text and "Sort" not in text
