@@ -115,12 +115,12 @@ class Block:
 
 
 def _ask(table: pa.Table, shards: int) -> pa.Table:
-    """What a block asks of each shard; one row even if nothing, since the answer has the shard's totals."""
+    """What a block asks of the shards that hold its n-grams."""
     block, rows = Block(table, shards), []
     training = np.asarray(table.column("training").combine_chunks().to_numpy(zero_copy_only=False), bool)[block.doc]
     for level, (keys, index, cuts) in enumerate(zip(block.keys, block.index, block.cuts, strict=True)):
         counts = np.bincount(index[training], minlength=len(keys)).astype(np.uint32)
-        for shard in range(shards):
+        for shard in np.flatnonzero(np.diff(cuts)).tolist():
             part = slice(cuts[shard], cuts[shard + 1])
             rows.append((shard, table.column("block")[0].as_py(), level, len(keys[part]), elias_fano(keys[part]), zlib.compress(counts[part].tobytes(), 1)))
     return pa.Table.from_arrays([pa.array(x) for x in zip(*rows, strict=True)], ["shard", "block", "level", "n", "keys", "counts"])
@@ -129,7 +129,7 @@ def _ask(table: pa.Table, shards: int) -> pa.Table:
 def _answer(table: pa.Table) -> pa.Table:
     """A shard's counts for all blocks, with its number of training tokens and distinct ones."""
     out = []
-    for level in (0, 1):
+    for level in np.unique(table.column("level")).tolist():
         rows = [r for r in table.to_pylist() if r["level"] == level]
         asked = [from_elias_fano(r["keys"], r["n"]) for r in rows]
         counts = [np.frombuffer(zlib.decompress(r["counts"]), np.uint32) for r in rows]
@@ -150,7 +150,7 @@ def _answer(table: pa.Table) -> pa.Table:
 def _score(docs: pa.Table, answers: pa.Table, shards: int) -> pa.Table:
     block, rows = Block(docs, shards), sorted(answers.to_pylist(), key=lambda r: (r["level"], r["shard"]))
     count, pair = (np.frombuffer(b"".join(r["counts"] for r in rows if r["level"] == level), kind) for level, kind in ((0, np.int64), (1, np.uint8)))
-    total, types = (sum(r[k] for r in rows if r["level"] == 0) for k in ("tokens", "types"))
+    total, types = rows[0]["tokens"], rows[0]["types"]
     count = count[block.index[0]]
     before = np.concatenate([[count[block.word == END][0]], count[:-1]])
     share = np.where(count > 0, count - DISCOUNT, max(DISCOUNT * types, 1)) / max(total, 1)
@@ -177,6 +177,10 @@ def score_texts(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text", "training", block.alias("block"))
     asked = docs.groupBy("block").applyInArrow(lambda table: _ask(table, shards), _REQUEST)
     answers = asked.groupBy("shard").applyInArrow(_answer, _ANSWER)
+    # Each shard repeats its totals in every answer.  The subquery reads the same shuffle as the answers.
+    each = answers.where("level = 0").groupBy("shard").agg(F.max("tokens").alias("tokens"), F.max("types").alias("types"))
+    totals = each.agg(F.struct(F.sum("tokens").alias("tokens"), F.sum("types").alias("types")).alias("totals")).scalar()
+    answers = answers.drop("tokens", "types").withColumn("totals", totals).select("*", "totals.*").drop("totals")
     scored = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return docs.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(lambda ours, given: _score(ours, given, shards), scored)
 
