@@ -1,8 +1,11 @@
 """Benchmark items quoted in training texts, word for word or edited.
 
-Runs of three words seed the search.  For each item the rarer half of its seeds, by
-their count in all training texts, leads to places in documents; there the item is
-aligned with the text by Smith-Waterman over words, and the best local alignment counts.
+Runs of two and three words seed the search.  All runs of three that a text holds lead to
+places in documents, and of each item's pairs the rarest, by their count in all training
+texts.  A replaced or dropped word breaks two pairs and costs three points, so a quote that
+scores enough can't have lost as many pairs as are searched for: one is always left, however
+the edits lie.  Where a place shares enough words with the item, they are aligned by
+Smith-Waterman over words, and the best local alignment counts.
 
 Case and punctuation are ignored.  The benchmark is searched for in blocks of bounded
 size, each against all documents.
@@ -21,12 +24,21 @@ from pyspark.sql import functions as F
 from playfacts.llm import words
 from playfacts.plans.storage import fresh_location
 
-SEED_WORDS = 3
+#: Items of fewer words match nothing.
+MIN_WORDS = 3
 #: Items held at once by the driver and each task, a few hundred bytes each.
 BLOCK_ITEMS = 20_000
 #: Least alignment score, as a share of the score of a verbatim quote of the whole item.
 SCORE = 0.5
 MATCH, MISMATCH, GAP = 2, -1, -1
+#: Places looked at together, and words in the windows of those that are aligned together.
+PLACES, WINDOW_WORDS = 1 << 18, 1 << 18
+
+
+def seeds_of(hashes: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all runs of two and three words, where they begin, and whether they are pairs."""
+    (two, at_two), (three, at_three) = (words.ngram_hashes(hashes, doc, n) for n in (2, 3))
+    return np.concatenate([two, three]), np.concatenate([at_two, at_three]), np.arange(len(two) + len(three)) < len(two)
 
 
 class Items:
@@ -38,22 +50,25 @@ class Items:
         item = np.concatenate([d for _, _, d in part])
         self.length = np.bincount(item, minlength=len(ids))
         self.first = np.concatenate([[0], np.cumsum(self.length)])
-        seeds, at = words.ngram_hashes(self.hashes, item, SEED_WORDS)
+        seeds, at, pair = seeds_of(self.hashes, item)
+        long = self.length[item[at]] >= MIN_WORDS
+        seeds, at, self.pair = seeds[long], at[long], pair[long]
         self.lookup = words.Lookup(seeds)
         self.seed, self.item, self.at = np.searchsorted(self.lookup.keys, seeds), item[at], at - self.first[item[at]]
 
-    def keep_rare(self, counts: np.ndarray) -> None:
-        """Search by the rarer half of each item's seeds only."""
-        order = np.lexsort((self.at, counts[self.seed], self.item))
-        begin = np.searchsorted(self.item[order], np.arange(len(self.ids)))
-        rank = np.arange(len(order)) - begin[self.item[order]]
-        size = np.bincount(self.item, minlength=len(self.ids))
-        rare = order[rank < (size[self.item[order]] + 1) // 2]
-        keys = self.lookup.keys[self.seed[rare]]
-        self.lookup, self.item, self.at = words.Lookup(keys), self.item[rare], self.at[rare]
-        self.seed = np.searchsorted(self.lookup.keys, keys)
-        order = np.argsort(self.seed, kind="stable")
-        self.seed, self.item, self.at = self.seed[order], self.item[order], self.at[order]
+    def choose_seeds(self, counts: np.ndarray, least: float) -> None:
+        """Search by each item's runs of three, and by one pair more than a quote scoring ``least`` can have lost."""
+        pairs = np.flatnonzero(self.pair)
+        order = pairs[np.lexsort((counts[self.seed[pairs]], self.item[pairs]))]
+        rank = np.arange(len(order)) - np.searchsorted(self.item[order], self.item[order])
+        use = ~self.pair
+        use[order] = rank * (MATCH - MISMATCH) <= 2 * MATCH * (1 - least) * self.length[self.item[order]]
+        use = np.flatnonzero(use & (counts[self.seed] > 0))
+        keys = self.lookup.keys[self.seed[use]]
+        self.lookup = words.Lookup(keys)
+        seed = np.searchsorted(self.lookup.keys, keys)
+        order = np.argsort(seed, kind="stable")
+        self.seed, self.item, self.at = seed[order], self.item[use[order]], self.at[use[order]]
 
 
 def align(item: np.ndarray, lengths: np.ndarray, window: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -76,54 +91,63 @@ def _count(batches: Iterator[pa.RecordBatch], lookup: words.Lookup) -> Iterator[
     for batch in batches:
         total = np.zeros(len(lookup.keys), np.int64)
         for part in words.slices(words.texts_of(batch.column("text")), words.PUNCTUATION):
-            total += np.bincount(lookup.find(words.ngram_hashes(part.hashes(words.LOWER), part.doc, SEED_WORDS)[0])[1], minlength=len(total))
+            total += np.bincount(lookup.find(seeds_of(part.hashes(words.LOWER), part.doc)[0])[1], minlength=len(total))
         seed = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seed.astype(np.int32)), pa.array(total[seed])], ["seed", "n"])
 
 
-def quotes_in(part: words.Words, items: Items, least: float) -> tuple[np.ndarray, ...]:
-    """``doc, item, score, end`` of the items that the texts of ``part`` quote."""
+def quotes_in(part: words.Words, items: Items, least: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """``doc, item, score, end`` of the items that the texts of ``part`` quote, some at a time."""
     hashes = part.hashes(words.LOWER)
-    grams, at = words.ngram_hashes(hashes, part.doc, SEED_WORDS)
+    grams, at, _ = seeds_of(hashes, part.doc)
     hit, seed = items.lookup.find(grams)
     low, high = np.searchsorted(items.seed, seed), np.searchsorted(items.seed, seed, "right")
-    use = np.repeat(low, high - low) + np.arange((high - low).sum()) - np.repeat(np.cumsum(high - low) - (high - low), high - low)
-    place, item = np.repeat(at[hit], high - low), items.item[use]
-    doc, begin = part.doc[place], place - items.at[use]
-    # Seeds of one quote lie on nearly one diagonal; each window reaches half an item further on both sides.
+    before = np.concatenate([[0], np.cumsum(high - low)])
+    lo = 0
+    while lo < len(hit):
+        hi = max(lo + 1, int(np.searchsorted(before, before[lo] + PLACES, "right")) - 1)
+        many = (high - low)[lo:hi]
+        use = np.repeat(low[lo:hi] - before[lo:hi], many) + np.arange(before[lo], before[hi])
+        place = np.repeat(at[hit[lo:hi]], many)
+        yield from _aligned(part, hashes, items, least, items.item[use], part.doc[place], place - items.at[use])
+        lo = hi
+
+
+def _aligned(part: words.Words, hashes: np.ndarray, items: Items, least: float, item: np.ndarray, doc: np.ndarray, begin: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Quotes of each ``item`` in ``doc``, where a seed puts the item's first word at ``begin``."""
+    # Seeds of one quote lie on nearly one diagonal.
     step = np.maximum(items.length[item] // 4, 1)
     _, one = np.unique(np.stack([item, doc, begin // step]), axis=1, return_index=True)
-    item, doc, begin = item[one], doc[one], begin[one]
-    order = np.argsort(items.length[item], kind="stable")
-    item, doc, begin = item[order], doc[order], begin[order]
-    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64))]
+    one = one[np.argsort(items.length[item[one]], kind="stable")]
+    item, doc, begin, size = item[one], doc[one], begin[one], items.length[item[one]]
+    # A window reaches as far on both sides as a quote can be drawn out by added words.
+    reach = np.ceil(MATCH * (1 - least) * size).astype(np.int64) + step[one]
     lo = 0
     while lo < len(item):
-        hi = min(len(item), lo + 500)
-        i, d, size = item[lo:hi], doc[lo:hi], items.length[item[lo:hi]]
-        while hi - lo > 1 and size[hi - lo - 1] > 2 * size[0] + 8:
-            hi = lo + max(1, int(np.searchsorted(size, 2 * size[0] + 8, "right")))
-            i, d, size = item[lo:hi], doc[lo:hi], items.length[item[lo:hi]]
-        wide = int(size.max())
-        spot = items.first[i][:, None] + np.arange(wide)
+        hi = lo + max(1, WINDOW_WORDS // int(size[lo] + 2 * reach[lo]))
+        hi = min(hi, int(np.searchsorted(size, 2 * size[lo] + 8, "right")))
+        i, d, n, far = item[lo:hi], doc[lo:hi], size[lo:hi], reach[lo:hi]
+        from_word, lo = begin[lo:hi] - far, hi
+        spot = items.first[i][:, None] + np.arange(n.max())
         text = items.hashes[np.minimum(spot, len(items.hashes) - 1)]
-        from_word = begin[lo:hi] - size // 2 - 2
-        span = from_word[:, None] + np.arange(2 * wide + 4)
+        span = from_word[:, None] + np.arange((n + 2 * far).max())
         inside = (span >= part.first[d][:, None]) & (span < part.first[d + 1][:, None])
         window = np.where(inside, hashes[np.clip(span, 0, len(hashes) - 1)], 0)
-        score, end = align(text, size, window)
-        good = score >= least * MATCH * size
-        found.append((d[good], i[good], score[good] / (MATCH * size[good]), (from_word + end - part.first[d])[good]))
-        lo = hi
-    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+        # Each point of a score needs a shared word, and those are counted faster than aligned.
+        shared = sum((k < n) & (text[:, k, None] == window).any(axis=1) for k in range(text.shape[1]))
+        may = np.flatnonzero(shared >= least * n)
+        score, end = align(text[may], n[may], window[may])
+        good = score >= least * MATCH * n[may]
+        at, score, end = may[good], score[good], end[good]
+        yield d[at], i[at], score / (MATCH * n[at]), from_word[at] + end - part.first[d[at]]
 
 
 def _search(batches: Iterator[pa.RecordBatch], items: Items, least: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
         for part in words.slices(words.texts_of(batch.column("text")), words.PUNCTUATION):
-            doc, item, score, end = quotes_in(part, items, least)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (ids[part.lo + doc], items.ids[item], score, end)], ["doc_id", "item_id", "score", "end_word"])
+            for doc, item, score, end in quotes_in(part, items, least):
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (ids[part.lo + doc], items.ids[item], score, end)], ["doc_id", "item_id", "score", "end_word"])
 
 
 def benchmark_quotes(docs: DataFrame, benchmark: DataFrame, least: float = SCORE) -> DataFrame:
@@ -144,7 +168,7 @@ def benchmark_quotes(docs: DataFrame, benchmark: DataFrame, least: float = SCORE
         lookup, counts = items.lookup, np.zeros(len(items.lookup.keys), np.int64)
         for seed, n in docs.mapInArrow(lambda b, k=lookup: _count(b, k), "seed int, n long").groupBy("seed").agg(F.sum("n")).collect():
             counts[seed] = n  # no more rows than the block has seeds
-        items.keep_rare(counts)
+        items.choose_seeds(counts, least)
         quotes = docs.mapInArrow(lambda b, i=items: _search(b, i, least), found)
         best = F.max_by(F.struct("score", "end_word"), F.struct("score", "end_word"))
         quotes.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*").write.mode("append").parquet(out)

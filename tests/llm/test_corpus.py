@@ -78,6 +78,20 @@ def test_quotes_of_benchmark_items_survive_edits(spark):
     assert got[0, 7].score == 1 and got[0, 7].end_word == 189 and 0.8 < got[1, 7].score < 1
 
 
+def test_quotes_are_found_wherever_their_edits_lie(spark):
+    rng, texts, items = random.Random(12), [], [prose(400 + i, 21 + i % 30) for i in range(60)]
+    for i, item in enumerate(items):
+        step, n = (3, len(item) // 3) if i % 3 == 0 else (1, len(item) * (15 + 5 * (i % 3)) // 100)
+        edits = range(2, len(item), step) if step == 3 else rng.sample(range(len(item)), n)
+        edited = [f"edit{i}x{k}" if k in edits else w for k, w in enumerate(item)]
+        texts.append(" ".join(prose(500 + i, 40) + edited + prose(600 + i, 40)))
+    verbatim = [" ".join(item) for item in items[::2]]
+    bench = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.score for r in decontamination.benchmark_quotes(table(spark, texts + verbatim), bench).collect()}
+    assert set(got) == {(i, i) for i in range(60)} | {(60 + i // 2, i) for i in range(0, 60, 2)}
+    assert all(got[60 + i // 2, i] == 1 for i in range(0, 60, 2))
+
+
 def test_mix_meets_targets_to_the_word(spark):
     docs = table(spark, ["w " * n for n in range(1, 60)]).withColumn("source", F.when(F.col("doc_id") % 7 < 5, "big").when(F.col("doc_id") % 7 == 5, "small"))
     rows = curriculum.mix(docs, curriculum.word_count("text")).select("row.*", "size", "source_size", "target", "taken").collect()
