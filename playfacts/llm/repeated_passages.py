@@ -3,13 +3,14 @@
 Only suffixes that begin at content-selected positions are kept: a word is selected
 when the hash of the words from it on is the least of some window of positions.  Equal
 passages select equal positions, so any common passage of ``MIN_WORDS`` words holds a
-selected suffix that shares at least ``PREFIX_WORDS`` words.  Sorted by that prefix, such
-suffixes are neighbours; each is compared with the one before it, the match is extended
-left and right, and the later copy is marked.  The first copy of a passage, by document
-id and position, is never marked.
-
-A kept suffix carries one byte for each word around its prefix, enough to find where a
-match ends.  Such a byte can agree by chance, so one end in 256 reaches a word too far.
+selected suffix that shares at least ``PREFIX_WORDS`` words.  Suffixes are brought together
+by that prefix.  Many documents can share it with different words around, so a suffix
+carries a short hash of each passage of ``MIN_WORDS`` words that holds its prefix, and those
+are matched among all suffixes of the prefix.  The later copies are marked; the first copy
+of a passage, by document id and position, never is.
+
+The short hashes have 24 bits.  Where a phrase just too short is common to n documents, about
+n in 16 million of its ends reach a word too far.
 """
 
 from __future__ import annotations
@@ -27,9 +28,10 @@ MIN_WORDS = 50
 WINDOW = 25
 PREFIX_WORDS = MIN_WORDS - WINDOW + 1
 _SEED_WORDS = 8
-_AROUND = WINDOW - 1
+_HASH_BYTES = 3
 
-SUFFIX = np.dtype([("key", np.int64), ("id", np.int64), ("at", np.int32), ("around", np.uint8, 2 * _AROUND)])
+#: ``around`` has the hash of the passage that begins 0, 1, ... words before the suffix, 0 if it leaves the text.
+SUFFIX = np.dtype([("key", np.int64), ("id", np.int64), ("at", np.int32), ("around", np.uint8, (WINDOW, _HASH_BYTES))])
 _ROWS = "key long, id long, at int, around binary, end int, other long, copy boolean"
 
 
@@ -59,30 +61,61 @@ def suffixes(part: words.Words, ids: np.ndarray) -> np.ndarray:
     out = np.zeros(len(start), SUFFIX)
     out["key"] = words.run_hashes(hashes, start, start + PREFIX_WORDS).view(np.int64)
     out["id"], out["at"] = ids[part.doc[start]], start - part.first[part.doc[start]]
-    near = np.concatenate([-1 - np.arange(_AROUND), PREFIX_WORDS + np.arange(_AROUND)])
-    around = start[:, None] + near
-    inside = (around >= part.first[part.doc[start]][:, None]) & (around < part.first[part.doc[start] + 1][:, None])
-    out["around"] = np.where(inside, (hashes % np.uint64(255)).astype(np.uint8)[np.clip(around, 0, n - 1)] + np.uint8(1), 0)
-    return out
-
-
-def matches(sorted_suffixes: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Spans that suffixes share with the one sorted before them: ``id, at, end, other, copy`` for both sides."""
-    a, b = sorted_suffixes[:-1], sorted_suffixes[1:]
-    same = (a["key"] == b["key"]) & ((a["id"] != b["id"]) | (a["at"] != b["at"]))
-    a, b = a[same], b[same]
-    equal = (a["around"] == b["around"]) & (a["around"] > 0)
-    left, right = (np.logical_and.accumulate(side, axis=1).sum(axis=1) for side in (equal[:, :_AROUND], equal[:, _AROUND:]))
-    long = left + right + PREFIX_WORDS >= MIN_WORDS
-    a, b, left, right = a[long], b[long], left[long], right[long]
-    side = lambda x, y, copy: (x["id"], x["at"] - left, x["at"] + PREFIX_WORDS + right, y["id"], np.full(len(x), copy))
-    return tuple(np.concatenate(both) for both in zip(side(a, b, False), side(b, a, True), strict=True))
+    passages = np.zeros(n + WINDOW, np.uint32)  # the zeros at the end stand for positions before the first word
+    begin = np.arange(n - MIN_WORDS + 1)
+    begin = begin[part.doc[begin] == part.doc[begin + MIN_WORDS - 1]]
+    passages[begin] = _short_hashes(hashes, begin)
+    before = start[:, None] - np.arange(WINDOW)
+    inside = before >= part.first[part.doc[start]][:, None]
+    around = np.where(inside, passages[before], 0).astype("<u4")
+    out["around"] = around.view(np.uint8).reshape(-1, WINDOW, 4)[:, :, :_HASH_BYTES]
+    return out[around.any(axis=1)]
+
+
+def _short_hashes(hashes: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """A hash from 1 on in ``_HASH_BYTES`` bytes for the ``MIN_WORDS`` words from each position."""
+    return words.run_hashes(hashes, begin, begin + MIN_WORDS) % np.uint64((1 << 8 * _HASH_BYTES) - 1) + np.uint64(1)
+
+
+def matches(kept: np.ndarray) -> tuple[tuple[np.ndarray, ...], np.ndarray]:
+    """Passages that suffixes, sorted by key, id and position, share with others.
+
+    Returns the spans as ``id, at, end, other, copy``, and which suffixes hold a passage that
+    none before them has: only those are needed to find further copies elsewhere.
+    """
+    change = np.ones(len(kept), bool)
+    change[1:] = kept["key"][1:] != kept["key"][:-1]
+    group, first = np.cumsum(change), np.ones(len(kept), bool)
+    some = np.flatnonzero(np.bincount(group)[group] > 1)
+    again = np.zeros(len(some), bool)  # the same row of a document once more
+    again[1:] = np.logical_and.reduce([kept[k][some[1:]] == kept[k][some[:-1]] for k in ("key", "id", "at")])
+    again[1:] &= (kept["around"][some[1:]] == kept["around"][some[:-1]]).all(axis=(1, 2))
+    first[some[again]], some = False, some[~again]
+    around = kept["around"][some].astype(np.int64) @ (1 << 8 * np.arange(_HASH_BYTES))
+    # For passages shared with a later suffix, and with an earlier one: how far they reach, and whose that is.
+    least, most, other = np.zeros((2, len(some)), np.int64), np.full((2, len(some)), -1), np.zeros((2, len(some)), np.int64)
+    new = np.zeros(len(some), bool)
+    for before in range(WINDOW):
+        at = np.flatnonzero(around[:, before])
+        passage = group[some[at]] << 8 * _HASH_BYTES | around[at, before]
+        order = np.argsort(passage, kind="stable")
+        same = passage[order[1:]] == passage[order[:-1]]
+        x, y = at[order[:-1][same]], at[order[1:][same]]
+        new[at[order[:1]]] = new[at[order[1:][~same]]] = True
+        for copy, (own, theirs) in enumerate(((x, y), (y, x))):
+            fresh = most[copy, own] < 0
+            least[copy, own[fresh]], other[copy, own[fresh]] = before, kept["id"][some[theirs[fresh]]]
+            most[copy, own] = before
+    first[some] = new
+    copy, at = np.nonzero(most >= 0)
+    begin = kept["at"][some[at]].astype(np.int64)
+    return (kept["id"][some[at]], begin - most[copy, at], begin - least[copy, at] + MIN_WORDS, other[copy, at], copy > 0), first
 
 
 def _batch(kept: np.ndarray, found: tuple[np.ndarray, ...]) -> pa.RecordBatch:
     """Suffixes and spans as rows of one table; a span's key is its document's."""
     n, m = len(kept), len(found[0])
-    offsets = np.concatenate([np.arange(n + 1), np.full(m, n)]).astype(np.int32) * (2 * _AROUND)
+    offsets = np.concatenate([np.arange(n + 1), np.full(m, n)]).astype(np.int32) * (WINDOW * _HASH_BYTES)
     around = pa.Array.from_buffers(pa.binary(), n + m, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(kept["around"]))])
     none, join = np.arange(n + m) < n, lambda x, y, kind: np.concatenate([x, y]).astype(kind)
     return pa.RecordBatch.from_arrays([
@@ -97,20 +130,17 @@ def _batch(kept: np.ndarray, found: tuple[np.ndarray, ...]) -> pa.RecordBatch:
 
 
 def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Suffixes of a batch of texts.  Copies within the batch are matched here, and only the first goes on."""
+    """Suffixes of a batch of texts.  Copies within the batch are matched here, and only the first of each passage goes on."""
     for batch in batches:
         texts, ids = words.texts_of(batch.column(1)), batch.column(0).to_numpy()
         kept = np.concatenate([np.zeros(0, SUFFIX), *(suffixes(p, ids[p.lo : p.hi]) for p in words.slices(texts))])
         kept = kept[np.lexsort((kept["at"], kept["id"], kept["key"]))]
-        found = matches(kept)
-        # The last goes on as well, since a suffix from elsewhere may come between.
-        edge = np.ones(len(kept) + 1, bool)
-        edge[1:-1] = kept["key"][1:] != kept["key"][:-1]
-        yield _batch(kept[edge[:-1] | edge[1:]], found)
+        found, first = matches(kept)
+        yield _batch(kept[first], found)
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    last = np.zeros(0, SUFFIX)
+    held = [np.zeros(0, SUFFIX)]  # suffixes of the last key, which can go on in the next batch
     for batch in batches:
         spans = np.asarray(batch.column("end").is_valid())
         rows = batch.filter(pa.array(~spans))
@@ -120,11 +150,15 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if len(kept):
             _, offsets, data = rows.column("around").buffers()
             begin = np.frombuffer(offsets, np.int32)[rows.column("around").offset]
-            kept["around"] = np.frombuffer(data, np.uint8)[begin : begin + len(kept) * 2 * _AROUND].reshape(-1, 2 * _AROUND)
+            kept["around"] = np.frombuffer(data, np.uint8)[begin : begin + len(kept) * WINDOW * _HASH_BYTES].reshape(-1, WINDOW, _HASH_BYTES)
         yield batch.filter(pa.array(spans))
-        kept = np.concatenate([last, kept])
-        last = kept[-1:]
-        yield _batch(kept[:0], matches(kept))
+        if len(kept):
+            cut = int(np.searchsorted(kept["key"], kept["key"][-1]))
+            if cut or (len(held[-1]) and held[-1]["key"][0] != kept["key"][0]):
+                yield _batch(kept[:0], matches(np.concatenate([*held, kept[:cut]]))[0])
+                held = []
+            held.append(kept[cut:])
+    yield _batch(held[0][:0], matches(np.concatenate(held))[0])
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,7 +187,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     ``docs`` has ``doc_id`` (long) and ``text``; other columns are ignored.  Returns
     ``doc_id``, ``spans`` (every repeated passage), ``copies`` (those with an earlier
-    occurrence) and ``others`` (ids of documents next to it in the sorted suffixes).
+    occurrence) and ``others`` (ids of documents next to it among those with the same passage).
     Spans count words from 0 and exclude ``end``.  Null and short texts have no row, nor
     have rows without an id.  Rows that repeat an id count as one document, so a repeated
     row alone is not a repeated passage; an id whose texts differ has no row, since its spans

@@ -67,6 +67,21 @@ def test_repeated_passages_are_found_and_cut_once(spark):
     assert len(cut[1].text.split()) in (159, 160) and cut[1].n_chars == len(cut[1].text)
 
 
+def test_passages_are_found_around_a_phrase_that_others_share(spark):
+    phrase, texts = prose(30, 40), []
+    for i in range(120):  # each notice of 56 words is in two documents, its middle in all
+        notice = prose(700 + i % 60, 8) + phrase + prose(800 + i % 60, 8)
+        texts.append(" ".join(prose(900 + i, 30) + notice + prose(1100 + i, 30)))
+    docs = table(spark, texts)
+    for parts in (1, 7):
+        found = {r.doc_id: r for r in repeated_passages.repeated_passages(docs.repartition(parts, "doc_id")).collect()}
+        assert sorted(found) == list(range(120))
+        for doc, row in found.items():
+            ((start, end),) = row.spans
+            assert start in (29, 30) and end in (86, 87) and row.others == [(doc + 60) % 120]
+            assert row.copies == (row.spans if doc >= 60 else [])
+
+
 def test_quotes_of_benchmark_items_survive_edits(spark):
     item, rest = prose(4, 40), prose(5, 300)
     edited = [w.upper() + "," if i % 3 == 0 else w for i, w in enumerate(item)]
