@@ -158,16 +158,20 @@ def fit(docs: DataFrame, labels: DataFrame) -> Toxicity:
     """Learn from ``doc_id, text`` of ``docs`` and ``doc_id, toxic`` of ``labels``.
 
     Labels that are null or neither 0 nor 1 are ignored; if a document has both, 1 counts.
-    Without any labelled document every text later scores the same, 0.5.
+    Toxic texts can't be told from others unless ``docs`` has labelled ones of both kinds;
+    otherwise every text later scores nearly 0, so that none is taken to be toxic.
     """
     labels = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+    # The labels may belong to a larger corpus, so only those of these documents count towards the limit.
+    labels = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED)
     some = materialize(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
     n, m = some.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
     lexicons = {k: _hash(v) for k, v in LEXICONS.items()}
     model = Toxicity(words.Lookup(np.concatenate([*lexicons.values()])), np.zeros(0, np.int64), np.zeros(0))
-    if n is None:
+    if not n or not m:
         model.weights = np.zeros(len(model.known.keys) + len(COUNTS) + len(SHARES) + len(_PATTERNS) + 1)
+        model.weights[-1] = -np.inf
         return model
     # How surely an element is commoner in toxic texts than in others, in standard errors of the log odds.
     ratio = F.expr(f"(a + 0.5) / {n + 1} / ((b + 0.5) / {m + 1})")

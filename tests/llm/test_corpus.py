@@ -179,6 +179,18 @@ def test_toxicity_learns_marked_words(spark):
     assert all((scores[i] >= toxicity.THRESHOLD) == (i % 4 == 0) for i in range(300, 400))
 
 
+def test_texts_stay_when_no_label_tells_them_apart(spark, monkeypatch):
+    docs = table(spark, [" ".join(prose(i, 40)) for i in range(20)])
+    labels = spark.createDataFrame([(i, 1) for i in range(1000, 1200)], "doc_id long, toxic int")
+    for given in (labels, labels.where("false"), docs.selectExpr("doc_id", "1 as toxic")):
+        assert toxicity.without_toxic(docs, given).count() == 20
+    # Labels of other documents don't use up the limit.
+    monkeypatch.setattr(toxicity, "MAX_LABELLED", 20)
+    own = docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as toxic")
+    fitted = [toxicity.fit(docs, given) for given in (own, own.union(labels))]
+    assert np.isfinite(fitted[0].weights).all() and np.allclose(fitted[0].weights, fitted[1].weights, atol=1e-3)
+
+
 def test_model_counts_and_scores(spark):
     texts = ["The cat sat", "the cat ran", "a dog", *ODD]
     docs = table(spark, texts).withColumn("training", F.col("doc_id") != 1)
