@@ -4,7 +4,8 @@ Each stage takes ``(spark, docs, source_dir)`` and returns a DataFrame, which is
 as Parquet before the next stage reads it.  All but the last keep the columns of ``docs``:
 
 1. documents that score as toxic go;
-2. one document of each group of near duplicates stays, the one with the least id;
+2. one document of each group of near duplicates stays, the one with the least id
+   (different texts under one id are documents of their own, and come after the others);
 3. passages that recur across documents stay where they occur first;
 4. documents that quote benchmark items go;
 5. the sources are mixed to target weights, in the order of training.
@@ -15,19 +16,33 @@ Rows without an id can't be told apart, so the stages that compare documents kee
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playfacts.llm import curriculum, decontamination, near_duplicates, repeated_passages, toxicity
-from playfacts.plans.storage import fresh_location
+from playfacts.plans.storage import fresh_location, materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     return toxicity.without_toxic(docs, spark.read.parquet(f"{source_dir}/labels.parquet"))
 
 
+def _with_document_key(named: DataFrame) -> DataFrame:
+    """``named`` with a ``document_key``: the id, or a number above usual ids for each text of an id that has several."""
+    content = F.xxhash64("text")
+    several = named.groupBy("doc_id").agg(F.min(content).alias("a"), F.max(content).alias("b")).where("a <> b")
+    if several.isEmpty():
+        return named.withColumn("document_key", F.col("doc_id"))
+    own = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2).bitwiseOR(F.lit(1 << 62))
+    unclear = several.select("doc_id", F.lit(True).alias("has_several_texts"))
+    key = F.when(F.col("has_several_texts"), own).otherwise(F.col("doc_id"))
+    return materialize(named.join(unclear, "doc_id", "left").select(*named.columns, key.alias("document_key")))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    copies = near_duplicates.near_duplicates(docs).where("doc_id <> class_id").select("doc_id")
-    named, unnamed = docs.where("doc_id is not null"), docs.where("doc_id is null")
-    return named.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(*docs.columns).union(unnamed)
+    named, unnamed = _with_document_key(docs.where("doc_id is not null")), docs.where("doc_id is null")
+    classes = near_duplicates.near_duplicates(named.select(F.col("document_key").alias("doc_id"), "text"))
+    copies = classes.where("doc_id <> class_id").select(F.col("doc_id").alias("document_key"))
+    return named.join(copies, "document_key", "left_anti").dropDuplicates(["document_key"]).select(*docs.columns).union(unnamed)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -224,6 +224,15 @@ def test_words_do_not_depend_on_their_neighbours():
     assert hashes[1] == hashes[2] and len(set(hashes.tolist())) == 4
 
 
+def test_texts_that_share_an_id_are_separate_documents(spark, sf001):
+    a, b, c = (" ".join(prose(i, 60)) for i in (40, 41, 42))
+    docs = spark.createDataFrame([(1, a), (1, b), (1, b), (2, b), (3, a), (4, c), (4, c)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, sf001).collect()
+    assert sorted(map(tuple, kept)) == sorted([(3, a), (2, b), (4, c)])
+    alone = corpus_pipeline.drop_near_duplicates(spark, docs.where("doc_id = 1"), sf001).collect()
+    assert sorted(map(tuple, alone)) == sorted([(1, a), (1, b)])
+
+
 def test_pipeline_stages_accept_empty_tables(spark, sf001):
     docs = table(spark, ["x"]).where("false")
     for _, stage in corpus_pipeline.STAGES:
