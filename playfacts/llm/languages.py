@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -149,9 +150,8 @@ def _spans(batches: Iterator[pa.RecordBatch], model: Languages) -> Iterator[pa.R
             path = best_path(model.words(part), part.first) if model.names else np.zeros(len(part.start), np.int16)
             held = np.bincount(part.doc * (len(model.names) + 1) + path, length, minlength=part.n_docs * (len(model.names) + 1)).reshape(part.n_docs, -1)
             pick, total = held.argmax(axis=1), held.sum(axis=1)
-            ascii_letters = np.bincount(part.doc, length, minlength=part.n_docs) > 0
-            for i in np.flatnonzero(ascii_letters & (total < 40)):  # bytes beyond ASCII may be no letters
-                total[i] *= any(c.isalpha() for c in texts[part.lo + int(i)].as_py())
+            # Bytes beyond ASCII may be no letters.
+            total *= pc.match_substring_regex(texts.slice(part.lo, part.n_docs), r"\p{L}").to_numpy(zero_copy_only=False)
             pick[total == 0] = len(model.names)
             new = np.ones(len(path), bool)
             new[1:] = (np.diff(path) != 0) | (np.diff(part.doc) != 0)

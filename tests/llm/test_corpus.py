@@ -159,6 +159,12 @@ def test_language_spans_follow_a_change_of_language(spark):
     assert [r.lang for r in rows[:6]] == ["en", "ru", "und", "und", "und", "und"]
 
 
+def test_symbols_have_no_language_at_any_length(spark):
+    model = languages.fit(spark.createDataFrame([("the cat sat", "en"), ("привет мир", "ru")], "text string, lang string"))
+    texts = ["🙂" * 12, "— … " * 30, "12 🙂 " * 500, "— … " * 30 + "мир"]
+    assert [r.lang == "und" for r in sorted(languages.label_spans(table(spark, texts), model).collect())] == [True, True, True, False]
+
+
 def test_best_path_equals_trying_all_paths():
     rng = np.random.default_rng(8)
     score, first = rng.normal(size=(12, 3)) * 3, np.array([0, 5, 5, 12])
