@@ -1,4 +1,4 @@
-"""A word model of two-word contexts, trained and applied without holding it in one place.
+"""A word model of word pairs, whose context is the one word before, trained and applied without holding it in one place.
 
 Documents are dealt into blocks and n-grams into shards.  Each block sends every shard the
 distinct n-grams that it holds, with their counts in training texts; the shard adds the
