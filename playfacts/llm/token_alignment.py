@@ -37,7 +37,7 @@ from playfacts.llm import words
 from playfacts.plans.storage import fresh_location
 
 #: Text whose links are counted together; a longer document is a block of its own.
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 8 << 20
 #: Distinct words tokenized as one string.
 _JOINED_BYTES = 1 << 16
 #: Distinct links of a block that one stored row holds.
