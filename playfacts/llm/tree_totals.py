@@ -13,19 +13,26 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playfacts.plans.storage import materialize
+from playfacts.plans.storage import fresh_location
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    """``rows`` as a written table.  A checkpoint would keep what the planner knows of the values, ever more in each round."""
+    location = fresh_location(rows.sparkSession, "tree")
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
 def _expand(links: DataFrame) -> DataFrame:
     """Lead each spliced node to the first one below it that was raked, twice as far in each step."""
     amounts = links.columns[2:]
-    links = materialize(links)
+    links = _stored(links)
     while True:
         ahead = links.toDF("child", "further", *(f"{v}_ahead" for v in amounts))
         if links.join(ahead, "child", "left_semi").isEmpty():
             return links
         more = [(F.col(v) + F.coalesce(f"{v}_ahead", F.lit(0))).alias(v) for v in amounts]
-        links = materialize(links.join(ahead, "child", "left").select("node", F.coalesce("further", "child").alias("child"), *more))
+        links = _stored(links.join(ahead, "child", "left").select("node", F.coalesce("further", "child").alias("child"), *more))
 
 
 def subtree_totals(tree: DataFrame, values: list[str]) -> DataFrame:
@@ -48,7 +55,7 @@ def subtree_totals(tree: DataFrame, values: list[str]) -> DataFrame:
         left = F.col("kids") - F.coalesce("leaves", F.lit(0))
         odd = lambda d: F.shiftright(d, bit).bitwiseAND(1) == 1
         goes = (left == 1) & F.col("parent").isNotNull() & odd("depth") & ~odd("child.depth")
-        state = materialize(alive.join(below, "node", "left").select(
+        state = _stored(alive.join(below, "node", "left").select(
             "node", "parent", "depth", *((F.col(v) + F.coalesce(f"{v}_below", F.lit(0))).alias(v) for v in values), *gifts, left.alias("kids"), "child",
             F.when(leaf, "raked").when(goes, "spliced").otherwise("stays").alias("fate")))
         raked.append(state.where("fate = 'raked'").select("node", *values))
