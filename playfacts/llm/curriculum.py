@@ -78,7 +78,7 @@ def mix(docs: DataFrame, size: Column) -> DataFrame:
     for turn in range(REPEATS):
         begin = F.col("begin") + turn * F.col("source_size")
         words = F.greatest(F.lit(0), F.least("size", wanted - begin))
-        due = F.least(F.lit(1.0), (begin + words / 2) / wanted)
+        due = F.least(F.lit(1.0), F.try_divide(begin + words / 2, wanted))  # null where the source has no words
         first, last = F.col("start"), F.col("stop")
         time = F.when(first == last, due).otherwise((F.sqrt(first * first + (last * last - first * first) * due) - first) / (last - first))
         times.append(F.struct(words.cast("long").alias("words"), time.alias("time")))

@@ -9,8 +9,8 @@ carries a short hash of each passage of ``MIN_WORDS`` words that holds its prefi
 are matched among all suffixes of the prefix.  The later copies are marked; the first copy
 of a passage, by document id and position, never is.
 
-The short hashes have 24 bits.  Where a phrase just too short is common to n documents, about
-n in 16 million of its ends reach a word too far.
+These hashes have 40 bits and are only compared among suffixes of one prefix.  Where a phrase just
+too short is common to n documents, about n in 40 billion of them are taken to share a longer one.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from playfacts.llm import words
 
@@ -28,7 +29,7 @@ MIN_WORDS = 50
 WINDOW = 25
 PREFIX_WORDS = MIN_WORDS - WINDOW + 1
 _SEED_WORDS = 8
-_HASH_BYTES = 3
+_HASH_BYTES = 5
 
 #: ``around`` has the hash of the passage that begins 0, 1, ... words before the suffix, 0 if it leaves the text.
 SUFFIX = np.dtype([("key", np.int64), ("id", np.int64), ("at", np.int32), ("around", np.uint8, (WINDOW, _HASH_BYTES))])
@@ -61,14 +62,14 @@ def suffixes(part: words.Words, ids: np.ndarray) -> np.ndarray:
     out = np.zeros(len(start), SUFFIX)
     out["key"] = words.run_hashes(hashes, start, start + PREFIX_WORDS).view(np.int64)
     out["id"], out["at"] = ids[part.doc[start]], start - part.first[part.doc[start]]
-    passages = np.zeros(n + WINDOW, np.uint32)  # the zeros at the end stand for positions before the first word
+    passages = np.zeros(n + WINDOW, np.uint64)  # the zeros at the end stand for positions before the first word
     begin = np.arange(n - MIN_WORDS + 1)
     begin = begin[part.doc[begin] == part.doc[begin + MIN_WORDS - 1]]
     passages[begin] = _short_hashes(hashes, begin)
     before = start[:, None] - np.arange(WINDOW)
     inside = before >= part.first[part.doc[start]][:, None]
-    around = np.where(inside, passages[before], 0).astype("<u4")
-    out["around"] = around.view(np.uint8).reshape(-1, WINDOW, 4)[:, :, :_HASH_BYTES]
+    around = np.where(inside, passages[before], 0).astype("<u8")
+    out["around"] = around.view(np.uint8).reshape(-1, WINDOW, 8)[:, :, :_HASH_BYTES]
     return out[around.any(axis=1)]
 
 
@@ -205,8 +206,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut the spans of the last column out of the texts, and say in its place whether there were any."""
     for batch in batches:
-        at, copies = batch.schema.get_field_index("text"), batch.column("copies")
+        at, copies = batch.schema.get_field_index("text"), batch.column(batch.num_columns - 1)
         texts, out = batch.column(at).to_pylist(), []
         marked = np.flatnonzero(np.asarray(copies.is_valid()))
         for i in marked:
@@ -216,7 +218,16 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 end = part.start[span["end"]] if span["end"] < len(part.start) else len(data)
                 keep[part.start[span["start"]] : end] = False
             texts[i] = data[keep].tobytes().decode()
-        yield batch.set_column(at, "text", pa.array(texts, batch.schema.field(at).type)).drop_columns(["copies"])
+        cut = batch.set_column(at, "text", pa.array(texts, batch.schema.field(at).type))
+        yield cut.set_column(cut.num_columns - 1, cut.schema.names[-1], copies.is_valid())
+
+
+def unused_name(table: DataFrame, name: str) -> str:
+    """``name``, longer if the table has such a column."""
+    taken = {c.lower() for c in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
 
 
 def cut_repeats(docs: DataFrame) -> DataFrame:
@@ -225,13 +236,14 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     Documents of which no word is left are dropped; empty and null texts stay as they
     were.  All columns of ``docs`` are kept, and ``n_chars``, if there is one, is counted anew.
     """
-    copies = repeated_passages(docs).where("size(copies) > 0").select("doc_id", "copies")
-    joined = docs.join(copies, "doc_id", "left").select(*docs.columns, "copies")
-    out = joined.withColumn("was_cut", F.col("copies").isNotNull())
-    out = out.mapInArrow(_cut, out.drop("copies").schema).where(r"not was_cut or text rlike '[^ \\t-\\r]'")
+    mark = unused_name(docs, "was_cut")
+    copies = repeated_passages(docs).where("size(copies) > 0").select("doc_id", F.col("copies").alias(mark))
+    joined = docs.join(copies, "doc_id", "left").select(*docs.columns, mark)
+    schema = StructType([*docs.schema.fields, StructField(mark, BooleanType())])
+    out = joined.mapInArrow(_cut, schema).where(~F.col(mark) | F.col("text").rlike(r"[^ \t-\r]"))
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.col("was_cut"), F.char_length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-    return out.drop("was_cut")
+        out = out.withColumn("n_chars", F.when(F.col(mark), F.char_length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
+    return out.drop(mark)
 
 
 def repeated_passage_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -243,3 +243,40 @@ def test_pipeline_stages_accept_empty_tables(spark, sf001):
     docs = table(spark, ["x"]).where("false")
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, sf001).count() == 0
+
+
+def plain_repeats(texts):
+    """Words that lie in a passage of 50 words found twice, by all passages."""
+    found = {}
+    for doc, text in enumerate(texts):
+        for at in range(len(text) - 49):
+            found.setdefault(tuple(text[at : at + 50]), []).append((doc, at))
+    marked = {}
+    for places in found.values():
+        for doc, at in places if len(places) > 1 else []:
+            marked.setdefault(doc, set()).update(range(at, at + 50))
+    return marked
+
+
+def test_repeated_passages_equal_a_search_of_all_passages(spark):
+    rng = random.Random(17)
+    shared = [prose(2000 + i, n) for i, n in enumerate([42, 49, 50, 51, 60, 75, 120])]
+    texts = []
+    for i in range(150):
+        text = prose(3000 + i, rng.randrange(60))
+        for _ in range(rng.randrange(4)):
+            part = rng.choice(shared)
+            cut = rng.randrange(len(part) // 2)
+            text = text + part[cut if rng.random() < 0.5 else 0 :] + prose(rng.randrange(10**6), rng.randrange(40))
+        texts.append(text)
+    want = plain_repeats(texts)
+    rows = repeated_passages.repeated_passages(table(spark, [" ".join(t) for t in texts]).repartition(4)).collect()
+    assert {r.doc_id: {w for s in r.spans for w in range(s.start, s.end)} for r in rows} == want
+
+
+def test_a_common_phrase_is_no_repeated_passage(spark):
+    phrase = " ".join(prose(40, 42))
+    word = lambda k: F.concat(F.lit("w"), F.hex(F.xxhash64("doc_id", F.lit(k))))
+    around = [F.concat_ws(" ", *(word(k) for k in range(lo, lo + 12))) for lo in (0, 50)]
+    docs = spark.range(60_000).withColumnRenamed("id", "doc_id").select("doc_id", F.concat_ws(" ", around[0], F.lit(phrase), around[1]).alias("text"))
+    assert repeated_passages.repeated_passages(docs).collect() == []

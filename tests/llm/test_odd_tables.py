@@ -78,3 +78,23 @@ def test_filtering_stages_keep_columns_and_unnamed_rows(spark, sf001, odd_docs,
     kept = stage(spark, odd_docs, sf001)
     assert kept.columns == odd_docs.columns
     assert kept.where("doc_id is null").count() == 2
+
+
+def test_stages_keep_input_columns_with_names_that_they_use(spark, sf001):
+    rows = [(i, LONG if i < 3 else f"other text {i}", "a", i, i * 2, i % 2 == 0) for i in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, document_key long, copies long, was_cut boolean")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        for row in stage(spark, docs, sf001).collect():
+            assert tuple(row)[2:] == rows[row.doc_id][2:]
+
+
+def test_a_source_without_words_is_mixed(spark):
+    docs = spark.createDataFrame([(1, "a b", "x"), (2, None, "y"), (3, " ", "y")], "doc_id long, text string, source string")
+    mixed = {r.row.doc_id: r.taken for r in curriculum.mix(docs, curriculum.word_count("text")).collect()}
+    assert mixed[2] == mixed[3] == 0 < mixed[1]
+    assert {r.doc_id for r in curriculum.training_order(docs).collect()} == {1}
+
+
+def test_pipeline_returns_the_order_of_training(spark, sf001):
+    times = [r.training_time for r in corpus_pipeline.run(spark, sf001).select("training_time").collect()]
+    assert len(times) > 100 and times == sorted(times)
