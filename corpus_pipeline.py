@@ -26,23 +26,24 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
     return toxicity.without_toxic(docs, spark.read.parquet(f"{source_dir}/labels.parquet"))
 
 
-def _with_document_key(named: DataFrame) -> DataFrame:
-    """``named`` with a ``document_key``: the id, or a number above usual ids for each text of an id that has several."""
+def _with_document_key(named: DataFrame, name: str) -> DataFrame:
+    """``named`` with a key called ``name``: the id, or a number above usual ids for each text of an id that has several."""
     content = F.xxhash64("text")
     several = named.groupBy("doc_id").agg(F.min(content).alias("a"), F.max(content).alias("b")).where("a <> b")
     if several.isEmpty():
-        return named.withColumn("document_key", F.col("doc_id"))
+        return named.withColumn(name, F.col("doc_id"))
     own = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2).bitwiseOR(F.lit(1 << 62))
-    unclear = several.select("doc_id", F.lit(True).alias("has_several_texts"))
-    key = F.when(F.col("has_several_texts"), own).otherwise(F.col("doc_id"))
-    return materialize(named.join(unclear, "doc_id", "left").select(*named.columns, key.alias("document_key")))
+    unclear = several.select("doc_id", F.lit(True).alias(name))
+    key = F.when(F.col(name), own).otherwise(F.col("doc_id"))
+    return materialize(named.join(unclear, "doc_id", "left").select(*named.columns, key.alias(name)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    named, unnamed = _with_document_key(docs.where("doc_id is not null")), docs.where("doc_id is null")
-    classes = near_duplicates.near_duplicates(named.select(F.col("document_key").alias("doc_id"), "text"))
-    copies = classes.where("doc_id <> class_id").select(F.col("doc_id").alias("document_key"))
-    return named.join(copies, "document_key", "left_anti").dropDuplicates(["document_key"]).select(*docs.columns).union(unnamed)
+    key = repeated_passages.unused_name(docs, "document_key")
+    named, unnamed = _with_document_key(docs.where("doc_id is not null"), key), docs.where("doc_id is null")
+    classes = near_duplicates.near_duplicates(named.select(F.col(key).alias("doc_id"), "text"))
+    copies = classes.where("doc_id <> class_id").select(F.col("doc_id").alias(key))
+    return named.join(copies, key, "left_anti").dropDuplicates([key]).select(*docs.columns).union(unnamed)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -74,4 +75,4 @@ def run(spark: SparkSession, source_dir: str) -> DataFrame:
         out = fresh_location(spark, name.replace(" ", "-"))
         stage(spark, docs, source_dir).write.parquet(out)
         docs = spark.read.parquet(out)
-    return docs
+    return docs.orderBy("training_time", "doc_id")  # files are read back in any order
