@@ -156,14 +156,14 @@ def epoch_micros(ts: Column) -> Column:
     )
 
 
-#: Where rows without a time stand: after all others.
-_NO_TIME = 10**17
+#: Where rows without a time stand: before all others.
+_NO_TIME = -(10**17)
 _ID_SHIFT = 2**63
 _ID_SPAN = 10**20
 
 
 def order_key(ts: str = "timestamp_utc", tiebreak: str = "event_id") -> Column:
-    """A ``decimal(38,0)`` that orders rows by ``ts`` (NULL last) and then ``tiebreak``.
+    """A ``decimal(38,0)`` that orders rows by ``ts`` (NULL first) and then ``tiebreak``.
 
     A single fixed-width number keeps ``min_by``/``max_by`` on Spark's hash
     aggregation path (a struct key would force a sort-based aggregate).  The

@@ -1,69 +1,35 @@
--- Player-day fact, corrected. Runs are found as islands: the difference of
--- the row number within the day and within the day's wins (or losses), over
--- distinct (timestamp, event id) rows weighted by their copies.
-WITH b AS (
-  SELECT player_id, date_utc,
-         first(balance_before ORDER BY timestamp_utc, event_id) AS bstart,
-         last(balance_before ORDER BY timestamp_utc, event_id) AS bend,
-         count(*) AS n
-  FROM game_events GROUP BY player_id, date_utc),
-m AS (
-  SELECT player_id, date_utc, count(DISTINCT room_id) AS mp, sum(play_duration) AS dur,
-         count(DISTINCT CASE WHEN position = 0 THEN room_id END) AS won,
-         max(score) AS max_score, avg(score) AS avg_score,
-         min(position) AS min_pos, avg(position) AS avg_pos
-  FROM game_events WHERE event_name IN ('tournamentFinished', 'tournamentRoomClosed')
-  GROUP BY player_id, date_utc),
-cl AS (
-  SELECT player_id, date_utc, count(DISTINCT room_id) AS mc, sum(coins_claimed) AS cst
-  FROM game_events WHERE event_name = 'tournamentRewardClaimed' GROUP BY player_id, date_utc),
-jn AS (
-  SELECT player_id, date_utc, sum(coins_spent) AS sink
-  FROM game_events WHERE event_name = 'tournamentJoined' GROUP BY player_id, date_utc),
-pu AS (
-  SELECT player_id, date_utc, sum(coins_claimed) AS csp, sum(price_usd) AS rev
-  FROM game_events WHERE event_name = 'purchase' GROUP BY player_id, date_utc),
-dist AS (
-  SELECT player_id, date_utc, timestamp_utc, event_id,
-         CASE WHEN position = 0 THEN 1 ELSE 0 END AS w, count(*) AS mult
-  FROM game_events WHERE event_name = 'tournamentRoomClosed' GROUP BY ALL),
-res AS (
-  SELECT player_id, date_utc, w, mult,
-         row_number() OVER (PARTITION BY player_id, date_utc ORDER BY timestamp_utc, event_id)
-       - row_number() OVER (PARTITION BY player_id, date_utc, w ORDER BY timestamp_utc, event_id) AS island
-  FROM dist),
-runs AS (SELECT player_id, date_utc, w, island, sum(mult) AS len FROM res GROUP BY ALL),
-st AS (
-  SELECT player_id, date_utc,
-         max(CASE WHEN w = 1 THEN len ELSE 0 END) AS ws,
-         max(CASE WHEN w = 0 THEN len ELSE 0 END) AS ls
-  FROM runs GROUP BY player_id, date_utc),
-f AS (
-  SELECT b.player_id, b.date_utc, b.bstart, b.bend, b.n,
-         (b.player_id IS NOT NULL AND b.date_utc IS NOT NULL) AS real_key,
-         m.mp, m.dur, m.won, m.max_score, m.avg_score, m.min_pos, m.avg_pos,
-         cl.mc, cl.cst, jn.sink, pu.csp, pu.rev, st.ws, st.ls
-  FROM b
-  LEFT JOIN m ON b.player_id = m.player_id AND b.date_utc = m.date_utc
-  LEFT JOIN cl ON b.player_id = cl.player_id AND b.date_utc = cl.date_utc
-  LEFT JOIN jn ON b.player_id = jn.player_id AND b.date_utc = jn.date_utc
-  LEFT JOIN pu ON b.player_id = pu.player_id AND b.date_utc = pu.date_utc
-  LEFT JOIN st ON b.player_id = st.player_id AND b.date_utc = st.date_utc)
+-- Player-day fact, corrected: one grouped pass over the events, and the longest runs of wins and
+-- losses. A run of wins is numbered by the losses before it, and the other way round.
+WITH named AS (  -- kind: NULL for rows without a player or a date, which only give an opening balance
+  SELECT *, CASE WHEN player_id + date_part('year', date_utc) IS NOT NULL THEN event_name END AS kind FROM game_events),
+closes AS (
+  SELECT player_id, date_utc, timestamp_utc, event_id, position IS NOT DISTINCT FROM 0 AS won, count(*) AS copies
+  FROM named WHERE kind = 'tournamentRoomClosed' GROUP BY ALL),
+numbered AS (
+  SELECT *, count(*) FILTER (won) OVER so_far AS wins, count(*) FILTER (NOT won) OVER so_far AS losses
+  FROM closes WINDOW so_far AS (PARTITION BY player_id, date_utc ORDER BY timestamp_utc NULLS FIRST, event_id)),
+runs AS (
+  SELECT player_id, date_utc, won, sum(copies) AS length
+  FROM numbered GROUP BY player_id, date_utc, won, CASE WHEN won THEN losses ELSE wins END),
+longest AS (
+  SELECT player_id, date_utc, max(length) FILTER (won) AS win_run, max(length) FILTER (NOT won) AS loss_run
+  FROM runs GROUP BY player_id, date_utc)
 SELECT player_id, date_utc,
-       bstart AS balance_day_start,
-       CASE WHEN real_key THEN bend END AS balance_day_end,
-       CAST(coalesce(mp, 0) AS BIGINT) AS matches_played,
-       CAST(coalesce(dur, 0) AS BIGINT) AS total_matches_duration,
-       CAST(coalesce(won, 0) AS BIGINT) AS matches_won_reward,
-       CAST(coalesce(mc, 0) AS BIGINT) AS matches_claimed,
-       CAST(coalesce(sink, 0) AS BIGINT) AS coins_sink_tournaments,
-       CAST(coalesce(cst, 0) AS BIGINT) AS coins_source_tournaments,
-       CAST(coalesce(max_score, 0) AS BIGINT) AS max_score,
-       CAST(coalesce(avg_score, 0) AS DOUBLE) AS avg_score,
-       CAST(coalesce(min_pos, 0) AS BIGINT) AS max_position,
-       CAST(coalesce(avg_pos, 0) AS DOUBLE) AS avg_position,
-       CAST(coalesce(ws, 0) AS BIGINT) AS max_reward_won_streak,
-       CAST(coalesce(ls, 0) AS BIGINT) AS max_losing_streak,
-       CAST(coalesce(rev, 0) AS DECIMAL(22, 2)) AS revenue,
-       CAST(coalesce(csp, 0) AS BIGINT) AS coins_source_purchases
-FROM f
+  first(balance_before ORDER BY timestamp_utc NULLS FIRST, event_id) AS balance_day_start,
+  last(balance_before ORDER BY timestamp_utc NULLS FIRST, event_id) FILTER (kind IS NOT NULL) AS balance_day_end,
+  count(DISTINCT room_id) FILTER (kind IN ('tournamentFinished', 'tournamentRoomClosed')) AS matches_played,
+  CAST(coalesce(sum(play_duration) FILTER (kind IN ('tournamentFinished', 'tournamentRoomClosed')), 0) AS BIGINT) AS total_matches_duration,
+  count(DISTINCT room_id) FILTER (kind IN ('tournamentFinished', 'tournamentRoomClosed') AND position = 0) AS matches_won_reward,
+  count(DISTINCT room_id) FILTER (kind = 'tournamentRewardClaimed') AS matches_claimed,
+  CAST(coalesce(sum(coins_spent) FILTER (kind = 'tournamentJoined'), 0) AS BIGINT) AS coins_sink_tournaments,
+  CAST(coalesce(sum(coins_claimed) FILTER (kind = 'tournamentRewardClaimed'), 0) AS BIGINT) AS coins_source_tournaments,
+  coalesce(max(score) FILTER (kind IN ('tournamentFinished', 'tournamentRoomClosed')), 0) AS max_score,
+  coalesce(avg(score) FILTER (kind IN ('tournamentFinished', 'tournamentRoomClosed')), 0) AS avg_score,
+  coalesce(min(position) FILTER (kind IN ('tournamentFinished', 'tournamentRoomClosed')), 0) AS max_position,
+  coalesce(avg(position) FILTER (kind IN ('tournamentFinished', 'tournamentRoomClosed')), 0) AS avg_position,
+  CAST(coalesce(any_value(win_run), 0) AS BIGINT) AS max_reward_won_streak,
+  CAST(coalesce(any_value(loss_run), 0) AS BIGINT) AS max_losing_streak,
+  CAST(coalesce(sum(price_usd) FILTER (kind = 'purchase'), 0) AS DECIMAL(22, 2)) AS revenue,
+  CAST(coalesce(sum(coins_claimed) FILTER (kind = 'purchase'), 0) AS BIGINT) AS coins_source_purchases
+FROM named LEFT JOIN longest USING (player_id, date_utc)
+GROUP BY player_id, date_utc

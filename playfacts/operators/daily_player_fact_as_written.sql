@@ -1,68 +1,14 @@
--- Player-day fact, legacy arithmetic: the eight daily sums times n*n, n being
--- the day's row count. Runs are found as islands of row-number differences.
-WITH b AS (
-  SELECT player_id, date_utc,
-         first(balance_before ORDER BY timestamp_utc, event_id) AS bstart,
-         last(balance_before ORDER BY timestamp_utc, event_id) AS bend,
-         count(*) AS n
-  FROM game_events GROUP BY player_id, date_utc),
-m AS (
-  SELECT player_id, date_utc, count(DISTINCT room_id) AS mp, sum(play_duration) AS dur,
-         count(DISTINCT CASE WHEN position = 0 THEN room_id END) AS won,
-         max(score) AS max_score, avg(score) AS avg_score,
-         min(position) AS min_pos, avg(position) AS avg_pos
-  FROM game_events WHERE event_name IN ('tournamentFinished', 'tournamentRoomClosed')
-  GROUP BY player_id, date_utc),
-cl AS (
-  SELECT player_id, date_utc, count(DISTINCT room_id) AS mc, sum(coins_claimed) AS cst
-  FROM game_events WHERE event_name = 'tournamentRewardClaimed' GROUP BY player_id, date_utc),
-jn AS (
-  SELECT player_id, date_utc, sum(coins_spent) AS sink
-  FROM game_events WHERE event_name = 'tournamentJoined' GROUP BY player_id, date_utc),
-pu AS (
-  SELECT player_id, date_utc, sum(coins_claimed) AS csp, sum(price_usd) AS rev
-  FROM game_events WHERE event_name = 'purchase' GROUP BY player_id, date_utc),
-dist AS (
-  SELECT player_id, date_utc, timestamp_utc, event_id,
-         CASE WHEN position = 0 THEN 1 ELSE 0 END AS w, count(*) AS mult
-  FROM game_events WHERE event_name = 'tournamentRoomClosed' GROUP BY ALL),
-res AS (
-  SELECT player_id, date_utc, w, mult,
-         row_number() OVER (PARTITION BY player_id, date_utc ORDER BY timestamp_utc, event_id)
-       - row_number() OVER (PARTITION BY player_id, date_utc, w ORDER BY timestamp_utc, event_id) AS island
-  FROM dist),
-runs AS (SELECT player_id, date_utc, w, island, sum(mult) AS len FROM res GROUP BY ALL),
-st AS (
-  SELECT player_id, date_utc,
-         max(CASE WHEN w = 1 THEN len ELSE 0 END) AS ws,
-         max(CASE WHEN w = 0 THEN len ELSE 0 END) AS ls
-  FROM runs GROUP BY player_id, date_utc),
-f AS (
-  SELECT b.player_id, b.date_utc, b.bstart, b.bend, b.n,
-         (b.player_id IS NOT NULL AND b.date_utc IS NOT NULL) AS real_key,
-         m.mp, m.dur, m.won, m.max_score, m.avg_score, m.min_pos, m.avg_pos,
-         cl.mc, cl.cst, jn.sink, pu.csp, pu.rev, st.ws, st.ls
-  FROM b
-  LEFT JOIN m ON b.player_id = m.player_id AND b.date_utc = m.date_utc
-  LEFT JOIN cl ON b.player_id = cl.player_id AND b.date_utc = cl.date_utc
-  LEFT JOIN jn ON b.player_id = jn.player_id AND b.date_utc = jn.date_utc
-  LEFT JOIN pu ON b.player_id = pu.player_id AND b.date_utc = pu.date_utc
-  LEFT JOIN st ON b.player_id = st.player_id AND b.date_utc = st.date_utc)
-SELECT player_id, date_utc,
-       bstart AS balance_day_start,
-       CASE WHEN real_key THEN bend END AS balance_day_end,
-       CAST(CASE WHEN real_key THEN coalesce(mp, 0) * n * n ELSE 0 END AS BIGINT) AS matches_played,
-       CAST(CASE WHEN real_key THEN coalesce(dur, 0) * n * n ELSE 0 END AS BIGINT) AS total_matches_duration,
-       CAST(CASE WHEN real_key THEN coalesce(won, 0) * n * n ELSE 0 END AS BIGINT) AS matches_won_reward,
-       CAST(CASE WHEN real_key THEN coalesce(mc, 0) * n * n ELSE 0 END AS BIGINT) AS matches_claimed,
-       CAST(CASE WHEN real_key THEN coalesce(sink, 0) * n * n ELSE 0 END AS BIGINT) AS coins_sink_tournaments,
-       CAST(CASE WHEN real_key THEN coalesce(cst, 0) * n * n ELSE 0 END AS BIGINT) AS coins_source_tournaments,
-       CAST(coalesce(max_score, 0) AS BIGINT) AS max_score,
-       CAST(coalesce(avg_score, 0) AS DOUBLE) AS avg_score,
-       CAST(coalesce(min_pos, 0) AS BIGINT) AS max_position,
-       CAST(coalesce(avg_pos, 0) AS DOUBLE) AS avg_position,
-       CAST(coalesce(ws, 0) AS BIGINT) AS max_reward_won_streak,
-       CAST(coalesce(ls, 0) AS BIGINT) AS max_losing_streak,
-       CAST(CASE WHEN real_key THEN coalesce(rev, 0) * n * n ELSE 0 END AS DECIMAL(22, 2)) AS revenue,
-       CAST(CASE WHEN real_key THEN coalesce(csp, 0) * n * n ELSE 0 END AS BIGINT) AS coins_source_purchases
-FROM f
+-- Player-day fact with its eight sums multiplied by the square of the day's number of events.
+WITH squares AS (
+  SELECT player_id, date_utc, CAST(count(*) * count(*) AS HUGEINT) AS n2 FROM game_events GROUP BY player_id, date_utc)
+SELECT fact.* REPLACE (
+  CAST(matches_played * n2 AS DECIMAL(38, 0)) AS matches_played,
+  CAST(total_matches_duration * n2 AS DECIMAL(38, 0)) AS total_matches_duration,
+  CAST(matches_won_reward * n2 AS DECIMAL(38, 0)) AS matches_won_reward,
+  CAST(matches_claimed * n2 AS DECIMAL(38, 0)) AS matches_claimed,
+  CAST(coins_sink_tournaments * n2 AS DECIMAL(38, 0)) AS coins_sink_tournaments,
+  CAST(coins_source_tournaments * n2 AS DECIMAL(38, 0)) AS coins_source_tournaments,
+  CAST(revenue * CAST(n2 AS DECIMAL(16, 0)) AS DECIMAL(22, 2)) AS revenue,
+  CAST(coins_source_purchases * n2 AS DECIMAL(38, 0)) AS coins_source_purchases)
+FROM @daily_player_fact(game_events) fact
+JOIN squares ON fact.player_id IS NOT DISTINCT FROM squares.player_id AND fact.date_utc IS NOT DISTINCT FROM squares.date_utc

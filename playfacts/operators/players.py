@@ -196,12 +196,15 @@ def daily_player_fact(ev: DataFrame, mode: str = "corrected", keys=DAY_KEYS) ->
     # both sides on their aggregate's hash partitioning (no extra shuffle)
     joined = join_on(agg, streaks, keys, "left")
     real = F.col("player_id").isNotNull() & F.col("date_utc").isNotNull()
-    n2 = F.col("_n") * F.col("_n") if mode == "as_written" else None
+    squared = F.col("_n") * F.col("_n")
 
     def measure(name, default, cast):
         value = F.coalesce(F.col(name), F.lit(default))
-        if n2 is not None and name in MULTIPLIED:
-            value = value * n2
+        if mode == "as_written" and name in MULTIPLIED:
+            if cast == "bigint":  # the products outgrow 64 bits
+                value, cast = value.cast("decimal(19,0)") * squared.cast("decimal(19,0)"), "decimal(38,0)"
+            else:
+                value = value * squared
         return F.when(real, value).otherwise(F.lit(default)).cast(cast).alias(name)
 
     return joined.select(
