@@ -136,6 +136,50 @@ def room_aggregates(ev: DataFrame, keys=("room_id",)) -> DataFrame:
     )
 
 
+#: How each column of a room's state combines over parts of its events.
+_STATE = {
+    "joins": "sum", "tournament_id": "max", "players_capacity": "max", "entry_fee": "max", "room_open_time": "min",
+    "min_capacity": "min", "sink": "sum", "closing_time": "max", "rewards": "sum", "play_time": "sum", "finishes": "sum",
+}
+
+
+def room_state(ev: DataFrame) -> DataFrame:
+    """What later events of a room need to know of its earlier ones: sums, counts, extremes and who joined.
+
+    The NULL room reports no players, so it keeps none.
+    """
+    j, f, c, cl = is_join(), is_finish(), is_close(), is_claim()
+    return ev.where(is_any(TOURNAMENT_NAMES)).groupBy("room_id").agg(
+        F.count_if(j).alias("joins"),
+        F.max(_when(j, "tournament_id")).alias("tournament_id"),
+        F.max(_when(j, "players_capacity")).alias("players_capacity"),
+        F.max(_when(j, "entry_fee")).alias("entry_fee"),
+        F.min(_when(j, "timestamp_utc")).alias("room_open_time"),
+        F.min(_when(j, "players_capacity")).alias("min_capacity"),
+        F.sum(_when(j, "coins_spent")).alias("sink"),
+        F.max(_when(c, "timestamp_utc")).alias("closing_time"),
+        F.sum(_when(cl, "coins_claimed")).alias("rewards"),
+        F.sum(_when(f, "play_duration")).alias("play_time"),
+        F.count(_when(f, "play_duration")).alias("finishes"),
+        F.collect_set(_when(j & F.col("room_id").isNotNull(), "player_id")).alias("players"),
+    )
+
+
+def merge_room_states(states: DataFrame) -> DataFrame:
+    """One state for each room from the states of parts of its events."""
+    combined = [getattr(F, how)(name).alias(name) for name, how in _STATE.items()]
+    players = F.array_distinct(F.flatten(F.collect_list("players"))).alias("players")
+    return states.groupBy("room_id").agg(*combined, players)
+
+
+def rooms_from_state(states: DataFrame) -> DataFrame:
+    """The rows of :func:`rooms_fact` from whole states."""
+    return _finish_rooms(states.where("joins > 0").select(
+        "room_id", "tournament_id", "players_capacity", "entry_fee", "room_open_time", F.col("min_capacity").alias("_min_capacity"),
+        F.size("players").cast("bigint").alias("_players"), F.col("sink").alias("_sink"), F.col("closing_time").alias("_closing_time"),
+        F.col("rewards").alias("_rewards"), F.try_divide(F.col("play_time").cast("double"), "finishes").alias("_avg_duration")))
+
+
 def _finish_rooms(agg: DataFrame, multiplier: F.Column | None = None,
                   open_time: F.Column | None = None) -> DataFrame:
     """Apply defaults, NULL-room masking and the optional multiplier."""

@@ -11,8 +11,9 @@ full; otherwise:
 * games, ``as_written``: the fact is recomputed from the two-hour window alone
   and replaces every date it yields (so a finished day keeps only the games of
   its last window, as the legacy job does);
-* rooms, ``corrected``: every room touched by the window is recomputed from
-  all its events and upserted (NULL room matching NULL);
+* rooms, ``corrected``: events that arrived since the last run are merged into
+  a stored state of each room; every room touched by the window gets its row
+  from its state (NULL room matching NULL);
 * rooms, ``as_written``: values computed from the window alone replace the
   stored ones; a NULL room never matches and is inserted again;
 * player-days: yesterday's and today's partitions are rebuilt from the daily
@@ -21,7 +22,8 @@ full; otherwise:
 Re-running a corrected refresh with the same ``as_of`` and source changes
 nothing.
 
-A corrected refresh reads every event of a touched room, however old.
+A corrected refresh of rooms reads the events of the window and those that arrived since
+the last run.  One of games reads every event of a touched room, however old.
 """
 
 from __future__ import annotations
@@ -29,22 +31,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playfacts.functions.clock import daily_window, hourly_window, run_window
+from playfacts.functions.clock import arrived_by, as_datetime, daily_window, hourly_window, ntz, run_window
 from playfacts.functions.joins import join_on
 from playfacts.functions.kinds import is_join
 from playfacts.operators.games import games_fact, games_fact_as_written, games_fact_scoped
 from playfacts.operators.players import daily_player_fact
-from playfacts.operators.rooms import rooms_fact
+from playfacts.operators.rooms import merge_room_states, room_state, rooms_fact, rooms_from_state
+from playfacts.plans import versions
 from playfacts.plans.sinks import (
     merge_upsert,
     overwrite_partitions,
+    read_table,
     write_clustered,
     write_keyed,
 )
-from playfacts.plans.storage import table_exists
+from playfacts.plans.storage import materialize, table_exists
 from playfacts.schemas import (
     GAMES_LAYOUT,
     PLAYER_DAYS_LAYOUT,
+    ROOM_STATE_SCHEMA,
     ROOMS_SCHEMA,
 )
 
@@ -95,20 +100,51 @@ def refresh_games(spark: SparkSession, events: DataFrame, location: str, as_of,
     overwrite_partitions(rebuilt, location, partition_by, cluster_by)
 
 
+def merge_new_events(spark: SparkSession, new: DataFrame, state_at: str, holds: str | int) -> None:
+    """Merge the events ``new`` into the stored room states, which then hold all input up to ``holds``."""
+    if not table_exists(spark, state_at):
+        write_keyed(room_state(new), state_at, ["room_id"], holds)
+        return
+    fresh = materialize(room_state(new))
+    stored = join_on(read_table(spark, state_at, ROOM_STATE_SCHEMA), fresh.select("room_id"), ["room_id"], "left_semi", null_safe=True)
+    merge_upsert(spark, merge_room_states(stored.unionByName(fresh)), state_at, ["room_id"], ROOM_STATE_SCHEMA, check_unique=False, holds=holds)
+
+
+def upsert_rooms_from_state(spark: SparkSession, touched: DataFrame, state_at: str, location: str) -> None:
+    """Give every room in ``touched`` the row that follows from its state."""
+    states = join_on(read_table(spark, state_at, ROOM_STATE_SCHEMA), touched, ["room_id"], "left_semi", null_safe=True)
+    merge_upsert(spark, rooms_from_state(states), location, ["room_id"], ROOMS_SCHEMA, check_unique=False)
+
+
+def room_states(location: str) -> str:
+    """Where the states of a room table lie: beside it."""
+    return f"{location}-states"
+
+
 def refresh_rooms(spark: SparkSession, events: DataFrame, location: str, as_of,
                   mode: str = "corrected") -> None:
     _check_mode(mode)
-    if not table_exists(spark, location):
-        write_keyed(rooms_fact(events, mode), location, ["room_id"])
-        return
-    win = hourly_window(events, as_of)
     if mode == "as_written":
-        merge_upsert(spark, rooms_fact(win, "as_written"), location, ["room_id"], ROOMS_SCHEMA,
-                     null_safe=False)
+        if not table_exists(spark, location):
+            write_keyed(rooms_fact(events, mode), location, ["room_id"])
+            return
+        legacy = rooms_fact(hourly_window(events, as_of), "as_written")
+        merge_upsert(spark, legacy, location, ["room_id"], ROOMS_SCHEMA, null_safe=False)
+        return
+    state_at, until = room_states(location), as_datetime(as_of).isoformat(" ", "microseconds")
+    held = versions.current(spark, state_at).holds
+    touched = touched_rooms(hourly_window(events, as_of))
+    if held and held > until:  # a run of the past once more: its states are gone
+        scope = join_on(events, touched, ["room_id"], "left_semi", null_safe=True)
+        merge_upsert(spark, rooms_fact(scope), location, ["room_id"], ROOMS_SCHEMA)
         return
-    touched = touched_rooms(win)
-    scope = join_on(events, touched, ["room_id"], "left_semi", null_safe=True)
-    merge_upsert(spark, rooms_fact(scope), location, ["room_id"], ROOMS_SCHEMA, null_safe=True)
+    if held != until:
+        arrived = arrived_by(events, as_of)
+        merge_new_events(spark, arrived.where(F.col("ingested_at") > ntz(held)) if held else arrived, state_at, until)
+    if table_exists(spark, location):
+        upsert_rooms_from_state(spark, touched, state_at, location)
+    else:
+        write_keyed(rooms_from_state(read_table(spark, state_at, ROOM_STATE_SCHEMA)), location, ["room_id"])
 
 
 def refresh_daily_player(spark: SparkSession, events: DataFrame, location: str, as_of,

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playfacts.functions.joins import join_on
-from playfacts.plans.storage import fresh_location, remove_own, table_exists
+from playfacts.plans import versions
+from playfacts.plans.storage import fresh_location, partition_values, remove_own, table_exists
 
 
 class DuplicateKeys(ValueError):
@@ -22,7 +23,8 @@ class DuplicateKeys(ValueError):
 
 def read_table(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
     """Read a stored table with its explicit schema, columns in schema order."""
-    return spark.read.schema(schema).parquet(location).select(*schema.fieldNames())
+    folders = versions.current(spark, location).paths() or [location]
+    return spark.read.schema(schema).parquet(*folders).select(*schema.fieldNames())
 
 
 def write_table(df: DataFrame, location: str, order_by=()) -> None:
@@ -76,7 +78,7 @@ def assert_unique(df: DataFrame, key) -> None:
         raise DuplicateKeys(f"update set repeats key {dup[0].asDict()}")
 
 
-#: Keyed tables are stored in this many folders by a hash of the key.
+#: Keyed tables are stored in this many buckets by a hash of the key.
 KEY_BUCKETS = 64
 BUCKET_COLUMN = "_bucket"
 
@@ -85,14 +87,34 @@ def _bucketed(df: DataFrame, key) -> DataFrame:
     return df.withColumn(BUCKET_COLUMN, F.pmod(F.xxhash64(*key), F.lit(KEY_BUCKETS)).cast("int"))
 
 
-def write_keyed(df: DataFrame, location: str, key) -> None:
-    """Build a whole table that :func:`merge_upsert` can maintain on ``key``."""
-    write_clustered(_bucketed(df, key), location, [BUCKET_COLUMN], key)
+def _write_buckets(df: DataFrame, location: str, key) -> dict[int, str]:
+    """Write the buckets of ``df`` to a new folder; the folder of each."""
+    out = versions.new_folder(location)
+    write_clustered(df, out, [BUCKET_COLUMN], key)
+    return {bucket: f"{out}/{BUCKET_COLUMN}={bucket}" for bucket in partition_values(df.sparkSession, out, BUCKET_COLUMN)}
+
+
+def write_keyed(df: DataFrame, location: str, key, holds: str | int | None = None) -> None:
+    """Build a whole table that :func:`merge_upsert` can maintain on ``key``, replacing any earlier version.
+
+    ``holds`` is stored with the version: how much of its input the table has taken in.
+    """
+    spark = df.sparkSession
+    after = versions.current(spark, location).number
+    folders = _write_buckets(_bucketed(df, key), location, key)
+    versions.publish(spark, location, after, folders or _empty_bucket(df, location), holds)
+
+
+def _empty_bucket(df: DataFrame, location: str) -> dict[int, str]:
+    """A folder without rows, so that an empty table can be read."""
+    folder = f"{versions.new_folder(location)}/{BUCKET_COLUMN}=0"
+    df.limit(0).write.parquet(folder)
+    return {0: folder}
 
 
 def merge_upsert(spark: SparkSession, updates: DataFrame, location: str, key,
                  schema: T.StructType, null_safe: bool = True,
-                 check_unique: bool = True) -> None:
+                 check_unique: bool = True, holds: str | int | None = None) -> None:
     """Upsert ``updates`` into the table at ``location`` on ``key``.
 
     Matched rows take every non-key column from the update, unmatched updates
@@ -101,29 +123,34 @@ def merge_upsert(spark: SparkSession, updates: DataFrame, location: str, key,
     inserted.
 
     The update rows are computed once, into a staging table, and checked for a
-    repeated key.  Then only the buckets that hold one of their keys are
-    rewritten.  Spark moves the new files into place after all of them are
-    complete, so a failed merge leaves the target unchanged and can be repeated.
+    repeated key.  Then the buckets that hold one of their keys are written anew
+    beside the stored ones, and one rename makes them the table's.  A merge that
+    stops at any step leaves the table as it was and can be repeated; two merges at
+    once can't both succeed.  ``holds`` is stored with the new version, as in :func:`write_keyed`.
     """
     key, cols = list(key), schema.fieldNames()
     with_bucket = T.StructType([*schema.fields, T.StructField(BUCKET_COLUMN, T.IntegerType())])
+    version = versions.current(spark, location)
+    after, folders = version.number, version.folders
+    if not after and table_exists(spark, location):
+        raise ValueError(f"{location} was not written by write_keyed")
     staging = fresh_location(spark, "staging")
     try:
         _bucketed(updates.select(*cols), key).write.parquet(staging)
         staged = spark.read.schema(with_bucket).parquet(staging)
         if check_unique:
             assert_unique(staged, key)
-        if not table_exists(spark, location):
-            write_keyed(staged.select(*cols), location, key)
-            return
-        stored = spark.read.schema(with_bucket).parquet(location)
-        if stored.where(F.col(BUCKET_COLUMN).isNull()).limit(1).count():
-            raise ValueError(f"{location} was not written by write_keyed")
-        # at most KEY_BUCKETS numbers, collected so that the scan prunes the other folders
-        buckets = [r[0] for r in staged.select(BUCKET_COLUMN).distinct().collect()]
-        stored = stored.where(F.col(BUCKET_COLUMN).isin(buckets))
-        kept = join_on(stored, staged.select(*key), key, "left_anti", null_safe=null_safe)
-        merged = kept.select(*cols, BUCKET_COLUMN).unionByName(staged)
-        overwrite_partitions(merged, location, [BUCKET_COLUMN], key)
+        # at most KEY_BUCKETS numbers
+        touched = [folders[r[0]] for r in staged.select(BUCKET_COLUMN).distinct().collect() if r[0] in folders]
+        merged = staged
+        if touched:
+            stored = spark.read.schema(schema).parquet(*touched)
+            kept = join_on(stored, staged.select(*key), key, "left_anti", null_safe=null_safe)
+            merged = _bucketed(kept.select(*cols), key).unionByName(staged)
+        written = _write_buckets(merged, location, key)
+        if not after:
+            written = written or _empty_bucket(staged.select(*cols), location)
+        if written or holds is not None:
+            versions.publish(spark, location, after, folders | written, holds)
     finally:
         remove_own(spark, staging)

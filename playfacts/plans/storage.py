@@ -37,11 +37,17 @@ def _hadoop_path(spark: SparkSession, location: str):
 
 
 def table_exists(spark: SparkSession, location: str) -> bool:
-    """Whether a table has been committed at ``location``."""
+    """Whether a table has been committed at ``location``, whole or in versions."""
+    fs, _ = _hadoop_path(spark, location)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return bool(fs.exists(path(location, "_SUCCESS"))) or bool(fs.exists(path(location, "_versions/1.json")))
+
+
+def partition_values(spark: SparkSession, location: str, column: str) -> list[int]:
+    """Values of a whole-number partition column, from the names of the folders."""
     fs, path = _hadoop_path(spark, location)
-    return bool(fs.exists(path)) and bool(
-        fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location, "_SUCCESS"))
-    )
+    names = [status.getPath().getName() for status in fs.listStatus(path)]
+    return [int(name.split("=")[1]) for name in names if name.startswith(f"{column}=")]
 
 
 def remove_own(spark: SparkSession, location: str) -> None:

@@ -26,6 +26,13 @@ ROOMS_SCHEMA = _schema([
     ("room_open_duration", _DBL), ("is_closed", _I), ("is_full", _I),
 ])
 
+#: Mergeable state of a room, from which its row follows.
+ROOM_STATE_SCHEMA = _schema([
+    ("room_id", _L), ("joins", _L), ("tournament_id", _L), ("players_capacity", _L), ("entry_fee", _L),
+    ("room_open_time", _TS), ("min_capacity", _L), ("sink", _L), ("closing_time", _TS), ("rewards", _L),
+    ("play_time", _L), ("finishes", _L), ("players", T.ArrayType(_L)),
+])
+
 PLAYER_DAYS_SCHEMA = _schema([
     ("player_id", _L), ("date_utc", _D), ("balance_day_start", _L), ("balance_day_end", _L),
     ("matches_played", _L), ("total_matches_duration", _L), ("matches_won_reward", _L),

@@ -8,9 +8,9 @@ cannot give, so each micro-batch is handled with batch DataFrames in
 1. the batch's rows are stored in the event store under their batch id and day
    (a dynamic overwrite of those partitions, so a re-executed batch replaces
    its own rows instead of adding them twice);
-2. the rooms or days the batch touches are rebuilt from every row stored so
-   far and written with the same upsert / partition overwrite as the
-   scheduled refreshes.
+2. the batch is merged into the stored state of each room, which gives the new
+   rows of the rooms it touches; the days it touches are rebuilt from every row
+   stored so far.  Both are written as by the scheduled refreshes.
 
 Every step is idempotent and the stream's checkpoint records committed
 batches, so a stop and restart neither loses nor repeats a batch, and late
@@ -25,13 +25,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playfacts.functions.joins import join_on
 from playfacts.operators.games import games_fact_scoped
 from playfacts.operators.players import daily_player_fact
-from playfacts.operators.rooms import rooms_fact
-from playfacts.plans.refresh import affected_dates, date_filter
-from playfacts.plans.sinks import merge_upsert, overwrite_partitions
-from playfacts.schemas import GAMES_LAYOUT, PLAYER_DAYS_LAYOUT, ROOMS_SCHEMA
+from playfacts.plans import versions
+from playfacts.plans.refresh import (
+    affected_dates,
+    date_filter,
+    merge_new_events,
+    room_states,
+    touched_rooms,
+    upsert_rooms_from_state,
+)
+from playfacts.plans.sinks import overwrite_partitions
+from playfacts.schemas import GAMES_LAYOUT, PLAYER_DAYS_LAYOUT
 from playfacts.sources.events import EVENT_COLUMNS, EVENT_SCHEMA
 
 BATCH_COLUMN = "_batch"
@@ -67,13 +73,15 @@ def seen_so_far(spark: SparkSession, store: str, batch_id: int) -> DataFrame:
     )
 
 
-def refresh_rooms_batch(spark, batch, seen, target) -> None:
-    touched = batch.select("room_id").distinct()
-    scope = join_on(seen, touched, ["room_id"], "left_semi", null_safe=True)
-    merge_upsert(spark, rooms_fact(scope), target, ["room_id"], ROOMS_SCHEMA, null_safe=True)
+def refresh_rooms_batch(spark, batch, batch_id, seen, target) -> None:
+    state_at = room_states(target)
+    held = versions.current(spark, state_at).holds
+    if held is None or held < batch_id:  # else an earlier attempt has merged this batch
+        merge_new_events(spark, batch, state_at, batch_id)
+    upsert_rooms_from_state(spark, touched_rooms(batch), state_at, target)
 
 
-def refresh_games_batch(spark, batch, seen, target) -> None:
+def refresh_games_batch(spark, batch, batch_id, seen, target) -> None:
     # affected days form a short control list (calendar days)
     dates = [r.date_utc for r in affected_dates(seen, batch.select("room_id").distinct()).collect()]
     if dates:
@@ -82,7 +90,7 @@ def refresh_games_batch(spark, batch, seen, target) -> None:
                              cluster_by)
 
 
-def refresh_daily_player_batch(spark, batch, seen, target) -> None:
+def refresh_daily_player_batch(spark, batch, batch_id, seen, target) -> None:
     dates = [r.date_utc for r in batch.select("date_utc").distinct().collect()]
     if dates:
         partition_by, cluster_by = PLAYER_DAYS_LAYOUT
@@ -112,7 +120,7 @@ def run_refresh_stream(spark: SparkSession, events: DataFrame, targets: dict, st
         store_batch(batch, batch_id, store)
         seen = seen_so_far(spark, store, batch_id)
         for handler, location in handlers.items():
-            handler(spark, batch, seen, location)
+            handler(spark, batch, batch_id, seen, location)
 
     writer = events.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from playfacts.plans import sinks
+from playfacts.plans import sinks, versions
 from playfacts.plans.storage import fresh_location
 from playfacts.schemas import ROOMS_SCHEMA
 from playfacts.sources.events import EVENT_SCHEMA, SchemaMismatch, read_events
@@ -66,25 +66,50 @@ def test_upsert_rejects_repeated_keys_and_leaves_target(spark):
     assert [r.room_id for r in sinks.read_table(spark, at, ROOMS_SCHEMA).collect()] == [1]
 
 
-def test_failed_upsert_leaves_target_and_can_be_repeated(spark, monkeypatch):
+@pytest.mark.parametrize("stop_at", ["_write_buckets", "publish"])
+def test_a_merge_stopped_at_any_step_leaves_the_table(spark, monkeypatch, stop_at):
     at = fresh_location(spark, "rooms")
     sinks.write_keyed(spark.createDataFrame([_room(i, 1) for i in range(20)], ROOMS_SCHEMA), at, ["room_id"])
     updates = spark.createDataFrame([_room(i, 2) for i in range(10, 25)], ROOMS_SCHEMA)
-    whole = sinks.overwrite_partitions
+    owner = versions if stop_at == "publish" else sinks
+    whole = getattr(owner, stop_at)
 
-    def broken(df, *args):
-        whole(df.withColumn("room_id", F.raise_error(F.lit("lost")).cast("bigint")), *args)
+    def broken(*args):
+        if stop_at == "_write_buckets":  # some new files are there, others not yet
+            whole(args[0].where("room_id < 15"), *args[1:])
+        raise RuntimeError("lost")
 
     stored = lambda: sorted((r.room_id, r.actual_players) for r in sinks.read_table(spark, at, ROOMS_SCHEMA).collect())
-    monkeypatch.setattr(sinks, "overwrite_partitions", broken)
-    with pytest.raises(Exception, match="lost"):
-        sinks.merge_upsert(spark, updates, at, ["room_id"], ROOMS_SCHEMA)
+    with monkeypatch.context() as patch:
+        patch.setattr(owner, stop_at, broken)
+        with pytest.raises(RuntimeError, match="lost"):
+            sinks.merge_upsert(spark, updates, at, ["room_id"], ROOMS_SCHEMA)
     assert stored() == [(i, 1) for i in range(20)]
-    monkeypatch.setattr(sinks, "overwrite_partitions", whole)
+    assert len(versions.unused_folders(spark, at)) == 1
     sinks.merge_upsert(spark, updates, at, ["room_id"], ROOMS_SCHEMA)
     assert stored() == [(i, 1 if i < 10 else 2) for i in range(25)]
 
 
+def test_of_two_merges_at_once_one_fails(spark):
+    at = fresh_location(spark, "rooms")
+    sinks.write_keyed(spark.createDataFrame([_room(1, 1)], ROOMS_SCHEMA), at, ["room_id"])
+    read = versions.current(spark, at)
+    sinks.merge_upsert(spark, spark.createDataFrame([_room(2, 2)], ROOMS_SCHEMA), at, ["room_id"], ROOMS_SCHEMA)
+    with pytest.raises(versions.ConcurrentWrite):
+        versions.publish(spark, at, read.number, read.folders)
+    assert sinks.read_table(spark, at, ROOMS_SCHEMA).count() == 2
+
+
+def test_keyed_tables_can_begin_empty(spark):
+    none, one = (spark.createDataFrame(rows, ROOMS_SCHEMA) for rows in ([], [_room(1, 1)]))
+    for build in (lambda at: sinks.write_keyed(none, at, ["room_id"]), lambda at: sinks.merge_upsert(spark, none, at, ["room_id"], ROOMS_SCHEMA)):
+        at = fresh_location(spark, "rooms")
+        build(at)
+        assert sinks.read_table(spark, at, ROOMS_SCHEMA).count() == 0
+        sinks.merge_upsert(spark, one, at, ["room_id"], ROOMS_SCHEMA)
+        assert [r.room_id for r in sinks.read_table(spark, at, ROOMS_SCHEMA).collect()] == [1]
+
+
 def test_whole_overwrite_does_not_double(spark):
     at = fresh_location(spark, "events")
     df = frame(spark, [event(1, "2026-04-01 10:00:00", "levelUp", 5, 10)] * 2)
