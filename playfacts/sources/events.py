@@ -3,6 +3,8 @@ quarantine of rows that break the log's rules."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,6 +40,10 @@ EVENT_COLUMNS = [f.name for f in EVENT_SCHEMA.fields]
 GAME_COLUMNS = [c for c in EVENT_COLUMNS if c not in ("event_id", "ingested_at")]
 
 
+#: Files whose footers are read at the same time.
+FILES_AT_ONCE = 32
+
+
 class SchemaMismatch(ValueError):
     """The source lacks an expected column or stores it with another type."""
 
@@ -57,6 +63,23 @@ def check_schema(actual: T.StructType, expected: T.StructType = EVENT_SCHEMA) ->
         raise SchemaMismatch("; ".join(problems))
 
 
+def check_files(spark: SparkSession, files: list[str]) -> None:
+    """Check the schema of each file by itself; one small task a file reads its footer.
+
+    Columns that the folders name, as in ``date_utc=2026-04-01``, aren't looked for in the file.
+    """
+    def check(file: str) -> None:
+        named = {part.split("=")[0] for part in file.split("/") if "=" in part}
+        expected = T.StructType([f for f in EVENT_SCHEMA.fields if f.name not in named])
+        try:
+            check_schema(spark.read.parquet(file).schema, expected)
+        except SchemaMismatch as problem:
+            raise SchemaMismatch(f"{file}: {problem}") from None
+
+    with ThreadPoolExecutor(FILES_AT_ONCE) as pool:
+        list(pool.map(check, files))
+
+
 def conform(df: DataFrame, expected: T.StructType = EVENT_SCHEMA) -> DataFrame:
     """Check ``df`` against the schema and keep exactly its columns, in order."""
     check_schema(df.schema, expected)
@@ -66,7 +89,7 @@ def conform(df: DataFrame, expected: T.StructType = EVENT_SCHEMA) -> DataFrame:
 def read_events(spark: SparkSession, path: str, spread: bool = False) -> DataFrame:
     """Read the event log stored as Parquet at ``path`` with the explicit schema.
 
-    The file's own schema (footer metadata only) is compared with
+    The schema of every file (footer metadata only) is compared with
     ``EVENT_SCHEMA`` first: a missing column or a different type raises
     :class:`SchemaMismatch` before any row is read.  Extra columns are ignored.
     The scan then runs with the explicit schema, so no schema inference happens
@@ -79,6 +102,9 @@ def read_events(spark: SparkSession, path: str, spread: bool = False) -> DataFra
     """
     check_schema(spark.read.parquet(path).schema)
     ev = spark.read.schema(EVENT_SCHEMA).parquet(path)
+    files = ev.inputFiles()
+    if len(files) > 1:  # the schema of a single file has just been checked
+        check_files(spark, files)
     return spread_scan(ev) if spread else ev
 
 

@@ -27,6 +27,19 @@ def test_read_events_rejects_missing_and_retyped_columns(spark):
         read_events(spark, retyped_at)
 
 
+def test_every_file_of_an_event_table_is_checked(spark):
+    rows = frame(spark, [event(i, "2026-04-01 10:00:00", "levelUp", 5, 10, date="null" if i else None) for i in range(2)])
+    by_day = fresh_location(spark, "events")
+    sinks.write_clustered(rows, by_day, ["date_utc"], ["player_id"])
+    assert read_events(spark, by_day).count() == 2
+    for damaged in (rows.drop("price_usd"), rows.withColumn("price_usd", F.col("price_usd").cast("double"))):
+        at = fresh_location(spark, "events")
+        rows.coalesce(1).write.parquet(at)
+        damaged.coalesce(1).write.mode("append").parquet(at)
+        with pytest.raises(SchemaMismatch, match="price_usd"):
+            read_events(spark, at)
+
+
 def test_partition_overwrite_replaces_only_present_days(spark):
     at = fresh_location(spark, "events")
     first = [event(i, f"2026-04-0{d} 10:00:00", "levelUp", i, 1) for i, d in enumerate([1, 2, 3])]
