@@ -4,10 +4,10 @@
 ``ingested_at <= as_of`` when replaying history).  A missing table is built in
 full; otherwise:
 
-* games, ``corrected``: the rooms touched by the hourly window are found, then
-  every date on which any of them has a join is rebuilt from all events and
-  its day partition replaced -- no game of an affected day is dropped, and
-  follow-ups on later dates are attached;
+* games, ``corrected``: every date on which a room touched by the hourly window has
+  a join is brought up to date -- no game of such a day is dropped, and follow-ups on
+  later dates are attached.  An index of each room's days tells which rooms have
+  changed; only their games are computed anew, the others are kept as stored;
 * games, ``as_written``: the fact is recomputed from the two-hour window alone
   and replaces every date it yields (so a finished day keeps only the games of
   its last window, as the legacy job does);
@@ -22,8 +22,8 @@ full; otherwise:
 Re-running a corrected refresh with the same ``as_of`` and source changes
 nothing.
 
-A corrected refresh of rooms reads the events of the window and those that arrived since
-the last run.  One of games reads every event of a touched room, however old.
+A corrected refresh reads the events of the window and those that arrived since the last
+run; one of games also the days on which changed rooms were played, and the index.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ from playfacts.functions.kinds import is_join
 from playfacts.operators.games import games_fact, games_fact_as_written, games_fact_scoped
 from playfacts.operators.players import daily_player_fact
 from playfacts.operators.rooms import merge_room_states, room_state, rooms_fact, rooms_from_state
-from playfacts.plans import versions
+from playfacts.plans import room_days, versions
 from playfacts.plans.sinks import (
     merge_upsert,
     overwrite_partitions,
@@ -48,6 +48,7 @@ from playfacts.plans.sinks import (
 from playfacts.plans.storage import materialize, table_exists
 from playfacts.schemas import (
     GAMES_LAYOUT,
+    GAMES_SCHEMA,
     PLAYER_DAYS_LAYOUT,
     ROOM_STATE_SCHEMA,
     ROOMS_SCHEMA,
@@ -83,21 +84,45 @@ def refresh_games(spark: SparkSession, events: DataFrame, location: str, as_of,
                   mode: str = "corrected") -> None:
     _check_mode(mode)
     partition_by, cluster_by = GAMES_LAYOUT
-    if not table_exists(spark, location):
-        write_clustered(games_fact(events, mode, as_of=as_of), location, partition_by, cluster_by)
-        return
-    window = run_window(as_of)
-    win = hourly_window(events, as_of)
     if mode == "as_written":
-        overwrite_partitions(games_fact_as_written(win, window), location, partition_by, cluster_by)
+        if not table_exists(spark, location):
+            write_clustered(games_fact(events, mode, as_of=as_of), location, partition_by, cluster_by)
+            return
+        legacy = games_fact_as_written(hourly_window(events, as_of), run_window(as_of))
+        overwrite_partitions(legacy, location, partition_by, cluster_by)
+        return
+    index_at, run = room_days.index_location(location), room_days.run_number(as_of)
+    indexed = room_days.last_run(spark, index_at)
+    if indexed is None or indexed < run:
+        room_days.add_arrivals(events, index_at, as_of, indexed)
+    if not table_exists(spark, location):
+        write_clustered(games_fact(events), location, partition_by, cluster_by)
+        room_days.write_clocks(spark, index_at, room_days.DayClocks(run))
         return
-    # the affected days are a short control list (calendar days), collected so
-    # that the rebuild can prune day partitions of the event table
-    dates = [r.date_utc for r in affected_dates(events, touched_rooms(win)).collect()]
+    touched = touched_rooms(hourly_window(events, as_of))
+    if indexed is not None and indexed > run:  # a run of the past once more: stored games may know too much
+        dates = [r.date_utc for r in affected_dates(events, touched).collect()]
+        rebuilt = games_fact_scoped(events, date_filter(dates))
+    else:
+        outdated = room_days.outdated(spark, index_at, touched)
+        dates = outdated.write if outdated else []
+        rebuilt = _changed_games(spark, events, location, outdated) if outdated else None
     if not dates:
         return
-    rebuilt = games_fact_scoped(events, date_filter(dates))
+    # while days are replaced their clock is unknown, so that a run after a stop computes them in full
+    clocks = room_days.read_clocks(spark, index_at).at(dates, None)
+    room_days.write_clocks(spark, index_at, clocks)
     overwrite_partitions(rebuilt, location, partition_by, cluster_by)
+    room_days.write_clocks(spark, index_at, clocks.at(dates, run))
+
+
+def _changed_games(spark: SparkSession, events: DataFrame, location: str, outdated: room_days.Outdated) -> DataFrame:
+    """All games of the outdated days: those of outdated rooms computed anew, the others as stored."""
+    rooms = materialize(outdated.rooms)
+    scope = join_on(events.where(date_filter(outdated.read)), rooms, ["room_id"], "left_semi", null_safe=True)
+    anew = games_fact(scope).where(date_filter(outdated.write))
+    stored = read_table(spark, location, GAMES_SCHEMA).where(date_filter(outdated.write))
+    return join_on(stored, rooms, ["room_id"], "left_anti", null_safe=True).unionByName(anew)
 
 
 def merge_new_events(spark: SparkSession, new: DataFrame, state_at: str, holds: str | int) -> None:
