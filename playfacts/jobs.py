@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playfacts.functions import clock
-from playfacts.operators import activity, extracts, games, players, quality, reports, rooms, streaks
-from playfacts.plans import refresh, repair, replay, setup, sinks
+from playfacts.operators import activity, churn, extracts, games, load, players, purchases, quality, reports, rooms, streaks
+from playfacts.plans import history, refresh, repair, replay, restate, setup, sinks
 from playfacts.plans.storage import fresh_location, materialize
 from playfacts.schemas import (
     GAMES_LAYOUT,
@@ -31,7 +31,7 @@ from playfacts.schemas import (
 )
 from playfacts.sources import events as event_source
 from playfacts.sources import uploads
-from playfacts.streaming import refresh_stream, uploads_stream
+from playfacts.streaming import leaderboards, refresh_stream, uploads_stream
 
 # Clocks of the example runs (see module notes).
 HOURLY_AS_OF = "2026-04-10 12:05:00"
@@ -406,17 +406,21 @@ def ingest_event_csv(spark, source_dir):
 
 # --- schedule replays -----------------------------------------------------
 
-def _replay_to(spark, source_dir, name, selector, replay_fn):
-    """Where the table lies that the replay has built."""
+def _replay_to(spark, source_dir, name, selector, replay_fn, location=None, chunk_runs=None):
+    """Where the table lies that the replay has built.
+
+    With ``chunk_runs`` the table is written after every so many runs.  A replay that was stopped
+    goes on after the last of these if it is given its ``location`` again.
+    """
     ev = load_events(spark, source_dir)
     runs = replay.successful_runs(spark.read.parquet(runs_path(source_dir)), selector)
-    location = fresh_location(spark, name)
-    replay_fn(spark, ev, runs, location)
+    location = location or fresh_location(spark, name)
+    replay_fn(spark, ev, runs, location, chunk_runs)
     return location
 
 
-def _replayed(spark, source_dir, name, selector, replay_fn, reader):
-    return reader(spark, _replay_to(spark, source_dir, name, selector, replay_fn))
+def _replayed(spark, source_dir, name, selector, replay_fn, reader, location, chunk_runs):
+    return reader(spark, _replay_to(spark, source_dir, name, selector, replay_fn, location, chunk_runs))
 
 
 def _read_games(spark, location):
@@ -431,32 +435,34 @@ def _read_player_days(spark, location):
     return sinks.read_table(spark, location, PLAYER_DAYS_SCHEMA)
 
 
-def rooms_schedule_replay(spark, source_dir):
+def rooms_schedule_replay(spark, source_dir, location=None, chunk_runs=None):
     """The room table after every logged hourly run (corrected refresh)."""
-    return _replayed(spark, source_dir, "rooms-replay", "hourly", replay.replay_rooms, _read_rooms)
+    return _replayed(spark, source_dir, "rooms-replay", "hourly", replay.replay_rooms, _read_rooms,
+                     location, chunk_runs)
 
 
-def games_schedule_replay(spark, source_dir):
+def games_schedule_replay(spark, source_dir, location=None, chunk_runs=None):
     """The game table after every logged hourly run (corrected refresh)."""
-    return _replayed(spark, source_dir, "games-replay", "hourly", replay.replay_games, _read_games)
+    return _replayed(spark, source_dir, "games-replay", "hourly", replay.replay_games, _read_games,
+                     location, chunk_runs)
 
 
-def daily_player_schedule_replay(spark, source_dir):
+def daily_player_schedule_replay(spark, source_dir, location=None, chunk_runs=None):
     """The player-day table after every logged nightly run."""
     return _replayed(spark, source_dir, "player-days-replay", "daily", replay.replay_daily_player,
-                     _read_player_days)
+                     _read_player_days, location, chunk_runs)
 
 
-def games_schedule_replay_as_written(spark, source_dir):
+def games_schedule_replay_as_written(spark, source_dir, location=None, chunk_runs=None):
     """The game table after every logged hourly run of the legacy refresh."""
     return _replayed(spark, source_dir, "games-legacy-replay", "hourly",
-                     replay.replay_games_as_written, _read_games)
+                     replay.replay_games_as_written, _read_games, location, chunk_runs)
 
 
-def rooms_schedule_replay_as_written(spark, source_dir):
+def rooms_schedule_replay_as_written(spark, source_dir, location=None, chunk_runs=None):
     """The room table after every logged hourly run of the legacy upsert."""
     return _replayed(spark, source_dir, "rooms-legacy-replay", "hourly",
-                     replay.replay_rooms_as_written, _read_rooms)
+                     replay.replay_rooms_as_written, _read_rooms, location, chunk_runs)
 
 
 def late_events_report(spark, source_dir):
@@ -503,6 +509,14 @@ def stream_ingest_uploads(spark, source_dir):
     return uploads_stream.read_parsed(spark, events_at)
 
 
+def stream_leaderboards(spark, source_dir):
+    """Consume the event files as a stream that keeps each tournament's daily top ten."""
+    target, checkpoint = fresh_location(spark, "leaderboards"), fresh_location(spark, "stream-checkpoint")
+    events = refresh_stream.event_stream(spark, source_dir, file_glob="game_events*.parquet")
+    leaderboards.run_leaderboard_stream(spark, events, target, checkpoint).awaitTermination()
+    return sinks.read_table(spark, target, leaderboards.LEADERBOARD_SCHEMA)
+
+
 def run_window_coverage(spark, source_dir):
     """Per logged hourly run, the share of its window it saw and what came late."""
     return replay.run_window_coverage(load_events(spark, source_dir),
@@ -541,6 +555,21 @@ def repeat_opponents(spark, source_dir):
     return activity.repeat_opponents(load_events(spark, source_dir))
 
 
+def purchase_lead_up(spark, source_dir):
+    """What led up to each purchase: matches, losses, coins left and time since the last match."""
+    return purchases.purchase_lead_up(load_events(spark, source_dir))
+
+
+def churn_forecast(spark, source_dir, as_of="2026-04-10"):
+    """Players who will not come back within a week, by a model learned from earlier weeks."""
+    return churn.churn_forecast(load_events(spark, source_dir), as_of)
+
+
+def peak_games_hourly(spark, source_dir):
+    """Games in play at once in every hour, and when the load peaked, to plan server capacity."""
+    return load.peak_games_hourly(load_events(spark, source_dir))
+
+
 # --- set-up, checks and repair of stored tables -----------------------------
 
 def build_facts_from_uploads(spark, source_dir, as_of=HOURLY_AS_OF):
@@ -586,3 +615,23 @@ def stored_tables_repair(spark, source_dir):
         "player_days": _replay_to(spark, source_dir, "player-days-replay", "daily", replay.replay_daily_player),
     }
     return repair.repair_tables(spark, ev, locations)
+
+
+def restated_daily_totals(spark, source_dir):
+    """Store a cleaned event log and the facts built from it; return how far reported daily totals were off."""
+    at = {name: fresh_location(spark, f"restated-{name}") for name in ("events", "games", "rooms", "player-days")}
+    delivered = load_events(spark, source_dir)
+    sinks.write_clustered(restate.clean_events(delivered), at["events"], ["date_utc"], ["player_id", "room_id"])
+    cleaned = sinks.read_table(spark, at["events"], event_source.EVENT_SCHEMA)
+    sinks.write_clustered(games.games_fact(cleaned), at["games"], *GAMES_LAYOUT)
+    sinks.write_table(rooms.rooms_fact(cleaned), at["rooms"], ROOMS_ORDER)
+    sinks.write_clustered(players.daily_player_fact(cleaned), at["player-days"], *PLAYER_DAYS_LAYOUT)
+    return restate.restated_daily_totals(delivered, cleaned)
+
+
+def room_history(spark, source_dir):
+    """What each hourly run knew about every room: one row per version with its period of validity."""
+    clocks = [clock for _, clock in replay.successful_runs(spark.read.parquet(runs_path(source_dir)), "hourly")]
+    location = fresh_location(spark, "room-history")
+    sinks.write_table(history.room_history(load_events(spark, source_dir), clocks), location, ["room_id", "valid_from"])
+    return sinks.read_table(spark, location, history.HISTORY_SCHEMA)

@@ -132,6 +132,8 @@ def room_aggregates(ev: DataFrame, keys=("room_id",)) -> DataFrame:
             F.max(_when(c, "timestamp_utc")).alias("_closing_time"),
             F.sum(_when(cl, "coins_claimed")).alias("_rewards"),
             F.avg(_when(f, "play_duration")).alias("_avg_duration"),
+            F.sum(_when(f, "play_duration")).alias("_play_time"),
+            F.count(_when(f, "play_duration")).alias("_finishes"),
         )
     )
 
@@ -174,15 +176,15 @@ def merge_room_states(states: DataFrame) -> DataFrame:
 
 def rooms_from_state(states: DataFrame) -> DataFrame:
     """The rows of :func:`rooms_fact` from whole states."""
-    return _finish_rooms(states.where("joins > 0").select(
+    return finish_rooms(states.where("joins > 0").select(
         "room_id", "tournament_id", "players_capacity", "entry_fee", "room_open_time", F.col("min_capacity").alias("_min_capacity"),
         F.size("players").cast("bigint").alias("_players"), F.col("sink").alias("_sink"), F.col("closing_time").alias("_closing_time"),
         F.col("rewards").alias("_rewards"), F.try_divide(F.col("play_time").cast("double"), "finishes").alias("_avg_duration")))
 
 
-def _finish_rooms(agg: DataFrame, multiplier: F.Column | None = None,
-                  open_time: F.Column | None = None) -> DataFrame:
-    """Apply defaults, NULL-room masking and the optional multiplier."""
+def finish_rooms(agg: DataFrame, multiplier: F.Column | None = None,
+                  open_time: F.Column | None = None, extra=()) -> DataFrame:
+    """Apply defaults, NULL-room masking and the optional multiplier; ``extra`` columns come first."""
     real = F.col("room_id").isNotNull()
     k = F.lit(1) if multiplier is None else multiplier
     closing = F.when(real, F.col("_closing_time"))
@@ -192,6 +194,7 @@ def _finish_rooms(agg: DataFrame, multiplier: F.Column | None = None,
         return F.when(real, F.coalesce(F.col(col), F.lit(default)) * k).otherwise(F.lit(default))
 
     return agg.select(
+        *extra,
         "room_id",
         "tournament_id",
         "players_capacity",
@@ -218,7 +221,7 @@ def rooms_fact(ev: DataFrame, mode: str = "corrected") -> DataFrame:
     if mode != "corrected":
         raise ValueError(f"unknown mode {mode!r}")
     agg = room_aggregates(ev).where(F.col("_joins") > 0)
-    return _finish_rooms(agg)
+    return finish_rooms(agg)
 
 
 def open_groups(ev: DataFrame, extra=()) -> DataFrame:
@@ -243,7 +246,7 @@ def rooms_fact_as_written(ev: DataFrame, extra=()) -> DataFrame:
     agg = room_aggregates(ev, keys=(*extra, "room_id")).where(F.col("_joins") > 0)
     groups = open_groups(ev, extra)
     joined = join_on(agg, groups, [*extra, "room_id"], "left", null_safe=True)
-    return _finish_rooms(joined, multiplier=F.col("_k"), open_time=F.col("_latest_open")).select(
+    return finish_rooms(joined, multiplier=F.col("_k"), open_time=F.col("_latest_open")).select(
         # room_open_duration keeps the earliest open, computed before the swap
         *ROOM_COLUMNS
     )

@@ -27,10 +27,10 @@ runs would leave when applied one after the other:
   window of the last run that yielded it; NULL rooms never match, so every run
   adds its own NULL room row.
 
-Progress is recorded after every chunk in ``_replay_progress`` inside the
-table folder, so a stopped replay resumes after its last completed chunk.
-Applying a chunk again is harmless for every mode except the legacy room
-table's NULL rows, which the legacy upsert appends once per application.
+Progress is recorded with every chunk, so a stopped replay resumes after its last
+completed one.  Tables by day have a marker file ``_replay_progress``, and applying a chunk
+to them again is harmless.  Room tables store the progress with their version, in the same
+rename, so no chunk is applied twice: the legacy upsert would add its NULL rooms again.
 """
 
 from __future__ import annotations
@@ -44,6 +44,7 @@ from playfacts.functions.kinds import FOLLOW_UP_NAMES, TOURNAMENT_NAMES, is_any,
 from playfacts.operators import games as games_ops
 from playfacts.operators import players as player_ops
 from playfacts.operators import rooms as room_ops
+from playfacts.plans import versions
 from playfacts.plans.sinks import (
     merge_upsert,
     overwrite_partitions,
@@ -147,6 +148,9 @@ def _chunks(items, size):
 
 
 def _progress(spark, location):
+    held = versions.current(spark, location).holds
+    if held is not None:
+        return held
     text = read_text(spark, f"{location}/{PROGRESS_FILE}") if table_exists(spark, location) else None
     return int(text.split()[0]) if text else -1
 
@@ -155,20 +159,29 @@ def _mark(spark, location, index, run_id):
     write_text(spark, f"{location}/{PROGRESS_FILE}", f"{index} {run_id}\n")
 
 
-def _replay(spark, runs, location, build_first, apply_chunk, chunk_runs):
-    """Drive the ordered chunks with resume; ``apply_chunk(runs_df)`` writes."""
+def _replay(spark, runs, location, build_first, apply_chunk, chunk_runs, keyed=False):
+    """Drive the ordered chunks with resume; ``apply_chunk(runs_df)`` writes.
+
+    Replacing days can be repeated, so for tables by day a marker file written after each chunk
+    will do.  An upsert can add rows each time, so a keyed table takes the number of the last run in
+    (``apply_chunk(runs_df, number)``) with the version itself: a chunk is applied whole or not at all.
+    """
     if not runs:
         return
     done = _progress(spark, location)
     if done < 0:
         build_first(runs[0][1])
         done = 0
-        _mark(spark, location, 0, runs[0][0])
+        if not keyed:
+            _mark(spark, location, 0, runs[0][0])
     pending = list(enumerate(runs))[done + 1:]
     for chunk in _chunks(pending, chunk_runs):
-        apply_chunk(_runs_frame(spark, [r for _, r in chunk]))
-        last_index, (last_id, _) = chunk[-1]
-        _mark(spark, location, last_index, last_id)
+        runs_df, (last_index, (last_id, _)) = _runs_frame(spark, [r for _, r in chunk]), chunk[-1]
+        if keyed:
+            apply_chunk(runs_df, last_index)
+        else:
+            apply_chunk(runs_df)
+            _mark(spark, location, last_index, last_id)
 
 
 # --- corrected games ------------------------------------------------------
@@ -243,9 +256,9 @@ def replay_rooms(spark: SparkSession, ev: DataFrame, runs, location: str,
     tour = ev.where(is_any(TOURNAMENT_NAMES))
 
     def first(t):
-        write_keyed(room_ops.rooms_fact(tour.where(F.col("ingested_at") <= ntz(t))), location, ["room_id"])
+        write_keyed(room_ops.rooms_fact(tour.where(F.col("ingested_at") <= ntz(t))), location, ["room_id"], holds=0)
 
-    def chunk(runs_df):
+    def chunk(runs_df, last_run):
         first_join = ev.where(is_join()).groupBy("room_id").agg(
             F.min("ingested_at").alias("_first_join"))
         # a touched room is rebuilt only if it has a join by the run's clock;
@@ -255,9 +268,9 @@ def replay_rooms(spark: SparkSession, ev: DataFrame, runs, location: str,
             "room_id", F.col("_touch").alias("_cut"))
         scoped = join_on(tour, cuts, ["room_id"], "inner", null_safe=True).where(_arrived())
         merge_upsert(spark, room_ops.rooms_fact(scoped), location, ["room_id"], ROOMS_SCHEMA,
-                     null_safe=True)
+                     null_safe=True, holds=last_run)
 
-    _replay(spark, runs, location, first, chunk, chunk_runs)
+    _replay(spark, runs, location, first, chunk, chunk_runs, keyed=True)
 
 
 # --- player-days ----------------------------------------------------------
@@ -327,18 +340,18 @@ def replay_rooms_as_written(spark: SparkSession, ev: DataFrame, runs, location:
 
     def first(t):
         write_keyed(room_ops.rooms_fact(tour.where(F.col("ingested_at") <= ntz(t)), "as_written"),
-                    location, ["room_id"])
+                    location, ["room_id"], holds=0)
 
-    def chunk(runs_df):
+    def chunk(runs_df, last_run):
         real = _last_run_rows(tour, runs_df, "room_id")
         named = room_ops.rooms_fact_as_written(real).where(F.col("room_id").isNotNull())
         # a NULL room never matches: each run's window adds its own NULL row
         nulls = caught_rows(tour.where(F.col("room_id").isNull()), runs_df)
         null_rows = room_ops.rooms_fact_as_written(nulls, extra=["run_id"]).drop("run_id")
         merge_upsert(spark, named.unionByName(null_rows), location, ["room_id"], ROOMS_SCHEMA,
-                     null_safe=False, check_unique=False)
+                     null_safe=False, check_unique=False, holds=last_run)
 
-    _replay(spark, runs, location, first, chunk, chunk_runs)
+    _replay(spark, runs, location, first, chunk, chunk_runs, keyed=True)
 
 
 # --- late events ----------------------------------------------------------

@@ -13,6 +13,7 @@ from playfacts.plans.storage import fresh_location
 from playfacts.schemas import GAMES_SCHEMA, PLAYER_DAYS_SCHEMA, ROOMS_SCHEMA
 from playfacts.sources.events import read_events
 from tests.compare import rows_of
+from tests.events import event, frame
 
 
 def _rows(df):
@@ -64,6 +65,27 @@ def test_replay_equals_runs_applied_in_order(spark, odd, name, selector, replay_
     assert got == expected
 
 
+def test_a_replay_stopped_after_a_write_does_not_repeat_it(spark, odd, monkeypatch):
+    unnamed = [event(-h, f"2026-04-09 {h}:30:00", "tournamentJoined", 1, 100, None, tournament=1) for h in (20, 22)]
+    ev = read_events(spark, events_path(odd)).unionByName(frame(spark, unnamed))
+    runs = _runs(spark, odd, "hourly", dt.datetime(2026, 4, 9, 19), dt.datetime(2026, 4, 10, 13))
+    whole, stopped = fresh_location(spark, "rooms"), fresh_location(spark, "rooms")
+    replay.replay_rooms_as_written(spark, ev, runs, whole)
+
+    def upsert_and_stop(*args, **options):
+        sinks.merge_upsert(*args, **options)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(replay, "merge_upsert", upsert_and_stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        replay.replay_rooms_as_written(spark, ev, runs, stopped, chunk_runs=9)
+    monkeypatch.undo()
+    replay.replay_rooms_as_written(spark, ev, runs, stopped, chunk_runs=9)
+    table = sinks.read_table(spark, stopped, ROOMS_SCHEMA)
+    assert table.where("room_id is null").count() > 1
+    assert _rows(table) == _rows(sinks.read_table(spark, whole, ROOMS_SCHEMA))
+
+
 def test_late_rows_reach_a_room_only_through_a_later_window(spark, odd):
     ev = read_events(spark, events_path(odd))
     runs = _runs(spark, odd, "hourly", dt.datetime(2026, 4, 9, 19), dt.datetime(2026, 4, 10, 13))

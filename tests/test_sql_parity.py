@@ -39,7 +39,8 @@ CASES = {name: (name, HOURLY) for name in [
     "daily_player_schedule_replay", "run_window_coverage", "player_lifetime",
     "games_schedule_replay_as_written", "rooms_schedule_replay_as_written", "room_fill_time",
     "player_sessions", "player_cohorts", "coin_ledger_audit", "repeat_opponents",
-    "build_facts_from_uploads", "stored_tables_check",
+    "build_facts_from_uploads", "stored_tables_check", "purchase_lead_up", "peak_games_hourly",
+    "restated_daily_totals", "room_history", "stream_leaderboards",
 ]}
 CASES.update({
     "events_table_write": ("read_events_validated", HOURLY),
@@ -59,7 +60,9 @@ def test_matches_check_sql_on_odd_rows(spark, odd, name):
 @pytest.mark.parametrize("name", ["games_fact", "rooms_fact", "daily_player_fact",
                                   "games_hourly_refresh", "late_events_report",
                                   "ingest_event_csv", "room_fill_time", "player_sessions",
-                                  "player_cohorts", "coin_ledger_audit", "repeat_opponents"])
+                                  "player_cohorts", "coin_ledger_audit", "repeat_opponents",
+                                  "purchase_lead_up", "peak_games_hourly", "restated_daily_totals",
+                                  "room_history", "stream_leaderboards"])
 def test_matches_check_sql_at_sf001(spark, sf001, name):
     sql_name, params = CASES[name]
     df = getattr(jobs, name)(spark, sf001)
