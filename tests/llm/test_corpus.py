@@ -214,11 +214,11 @@ def test_elias_fano_round_trip(n):
 
 def test_audit_finds_planted_damage(spark):
     pages = spark.createDataFrame([(i, f"http://x/{i}", "y" * (i * 37 % 5000)) for i in range(3000)] + [(None, None, None)], "page_id long, url string, html string")
-    records = warc_fixity.archive_records(pages).cache()
+    records = warc_fixity.placed_hashes(warc_fixity.archive_records(pages)).cache()
     assert warc_fixity.audit(records, records).count() == 0
     lost, changed = records.orderBy("archive", "offset").select("archive", "offset").collect()[100:2200:2000]
     at = lambda r: (F.col("archive") == r.archive) & (F.col("offset") == r.offset)
-    replica = records.where(~at(lost)).withColumn("record", F.when(at(changed), F.lit(b"?")).otherwise(F.col("record")))
+    replica = records.where(~at(lost)).withColumn("hash", F.when(at(changed), warc_fixity.record_hash(F.lit(b"?"))).otherwise(F.col("hash")))
     assert sorted(map(tuple, warc_fixity.audit(records, replica).collect())) == sorted([(*lost, "missing"), (*changed, "changed")])
 
 

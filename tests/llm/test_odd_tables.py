@@ -44,7 +44,7 @@ def _pages(docs):
 
 
 def _audit(docs):
-    records = warc_fixity.archive_records(_pages(docs))
+    records = warc_fixity.placed_hashes(warc_fixity.archive_records(_pages(docs)))
     return warc_fixity.audit(records, records)
 
 
