@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from playfacts.functions import clock
 from playfacts.operators import activity, churn, extracts, games, load, players, purchases, quality, reports, rooms, streaks
 from playfacts.plans import history, refresh, repair, replay, restate, setup, sinks
-from playfacts.plans.storage import fresh_location, materialize
+from playfacts.plans.storage import fresh_location, is_folder, materialize
 from playfacts.schemas import (
     GAMES_LAYOUT,
     GAMES_SCHEMA,
@@ -473,6 +473,14 @@ def late_events_report(spark, source_dir):
 
 # --- streams --------------------------------------------------------------
 
+def _stream_of(spark, read, path):
+    """The table at ``path`` as a stream: the files in its folder, or single files named after it."""
+    if is_folder(spark, path):
+        return read(spark, path)
+    folder, name = path.rsplit("/", 1)
+    return read(spark, folder, file_glob=name.replace(".parquet", "*.parquet"))
+
+
 def _streamed(spark, source_dir, table, schema):
     target = fresh_location(spark, f"stream-{table}")
     store = fresh_location(spark, "stream-event-store")
@@ -503,7 +511,7 @@ def stream_ingest_uploads(spark, source_dir):
     events_at = fresh_location(spark, "stream-uploaded-events")
     quarantine_at = fresh_location(spark, "stream-upload-quarantine")
     checkpoint = fresh_location(spark, "stream-checkpoint")
-    lines = uploads_stream.upload_stream(spark, source_dir, file_glob="event_upload_lines*.parquet")
+    lines = _stream_of(spark, uploads_stream.upload_stream, uploads_path(source_dir))
     query = uploads_stream.run_upload_stream(spark, lines, events_at, quarantine_at, checkpoint)
     query.awaitTermination()
     return uploads_stream.read_parsed(spark, events_at)

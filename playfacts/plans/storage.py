@@ -43,6 +43,12 @@ def table_exists(spark: SparkSession, location: str) -> bool:
     return bool(fs.exists(path(location, "_SUCCESS"))) or bool(fs.exists(path(location, "_versions/1.json")))
 
 
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether ``location`` is a folder, as opposed to one file or nothing."""
+    fs, path = _hadoop_path(spark, location)
+    return bool(fs.exists(path)) and bool(fs.getFileStatus(path).isDirectory())
+
+
 def partition_values(spark: SparkSession, location: str, column: str) -> list[int]:
     """Values of a whole-number partition column, from the names of the folders."""
     fs, path = _hadoop_path(spark, location)

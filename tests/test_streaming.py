@@ -3,6 +3,7 @@ restart, end equal to the full corrected builds."""
 
 from pyspark.sql import functions as F
 
+from playfacts import jobs
 from playfacts.jobs import events_path, uploads_path
 from playfacts.operators import games, players, rooms
 from playfacts.plans import sinks
@@ -74,3 +75,16 @@ def test_upload_stream_equals_batch_parse(spark, odd):
     good, bad = ingest_upload_lines(lines)
     assert _rows(uploads_stream.read_parsed(spark, events_at)) == _rows(good)
     assert spark.read.parquet(quarantine_at).count() == bad.count()
+
+
+def _in_folders(spark, source):
+    """The tables of ``source`` stored as folders of three files each."""
+    folder = fresh_location(spark, "tables")
+    for path in (events_path, uploads_path):
+        spark.read.parquet(path(source)).repartition(3).write.parquet(path(folder))
+    return folder
+
+
+def test_upload_stream_reads_a_table_stored_as_a_folder(spark, odd):
+    got = jobs.stream_ingest_uploads(spark, _in_folders(spark, odd))
+    assert _rows(got) == _rows(ingest_upload_lines(spark.read.parquet(uploads_path(odd)))[0])
