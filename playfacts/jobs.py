@@ -520,7 +520,7 @@ def stream_ingest_uploads(spark, source_dir):
 def stream_leaderboards(spark, source_dir):
     """Consume the event files as a stream that keeps each tournament's daily top ten."""
     target, checkpoint = fresh_location(spark, "leaderboards"), fresh_location(spark, "stream-checkpoint")
-    events = refresh_stream.event_stream(spark, source_dir, file_glob="game_events*.parquet")
+    events = _stream_of(spark, refresh_stream.event_stream, events_path(source_dir))
     leaderboards.run_leaderboard_stream(spark, events, target, checkpoint).awaitTermination()
     return sinks.read_table(spark, target, leaderboards.LEADERBOARD_SCHEMA)
 

@@ -11,7 +11,7 @@ from playfacts.plans.storage import fresh_location
 from playfacts.schemas import GAMES_SCHEMA, PLAYER_DAYS_SCHEMA, ROOMS_SCHEMA
 from playfacts.sources.events import read_events
 from playfacts.sources.uploads import ingest_upload_lines
-from playfacts.streaming import refresh_stream, uploads_stream
+from playfacts.streaming import leaderboards, refresh_stream, uploads_stream
 from tests.test_replay import _rows
 
 
@@ -88,3 +88,9 @@ def _in_folders(spark, source):
 def test_upload_stream_reads_a_table_stored_as_a_folder(spark, odd):
     got = jobs.stream_ingest_uploads(spark, _in_folders(spark, odd))
     assert _rows(got) == _rows(ingest_upload_lines(spark.read.parquet(uploads_path(odd)))[0])
+
+
+def test_leaderboard_stream_reads_a_log_stored_as_a_folder(spark, odd):
+    got = jobs.stream_leaderboards(spark, _in_folders(spark, odd))
+    best = leaderboards.leaderboards(leaderboards.scores(read_events(spark, events_path(odd))))
+    assert _rows(got) == _rows(best) and got.count()
