@@ -94,3 +94,13 @@ def test_leaderboard_stream_reads_a_log_stored_as_a_folder(spark, odd):
     got = jobs.stream_leaderboards(spark, _in_folders(spark, odd))
     best = leaderboards.leaderboards(leaderboards.scores(read_events(spark, events_path(odd))))
     assert _rows(got) == _rows(best) and got.count()
+
+
+def _assert_streams_a_folder(spark, source, job, table):
+    build, schema = CASES[table]
+    expected = build(read_events(spark, events_path(source))).select(*schema.fieldNames())
+    assert _rows(job(spark, _in_folders(spark, source))) == _rows(expected)
+
+
+def test_player_day_stream_reads_a_log_stored_as_a_folder(spark, odd):
+    _assert_streams_a_folder(spark, odd, jobs.stream_refresh_daily_player, "player_days")
