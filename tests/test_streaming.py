@@ -104,3 +104,7 @@ def _assert_streams_a_folder(spark, source, job, table):
 
 def test_player_day_stream_reads_a_log_stored_as_a_folder(spark, odd):
     _assert_streams_a_folder(spark, odd, jobs.stream_refresh_daily_player, "player_days")
+
+
+def test_game_stream_reads_a_log_stored_as_a_folder(spark, odd):
+    _assert_streams_a_folder(spark, odd, jobs.stream_refresh_games, "games")
