@@ -108,3 +108,7 @@ def test_player_day_stream_reads_a_log_stored_as_a_folder(spark, odd):
 
 def test_game_stream_reads_a_log_stored_as_a_folder(spark, odd):
     _assert_streams_a_folder(spark, odd, jobs.stream_refresh_games, "games")
+
+
+def test_room_stream_reads_a_log_stored_as_a_folder(spark, odd):
+    _assert_streams_a_folder(spark, odd, jobs.stream_refresh_rooms, "rooms")
