@@ -7,10 +7,11 @@ documents share a register with the probability Jaccard similarity of their weig
 (Ertl, 2020).  A shingle stops as soon as it can't improve any register.
 
 Documents that agree on a whole band of registers are compared by the Jaccard
-similarity of their shingle sets, and the pairs that pass form groups.  Comparing all pairs
-that share a band would take quadratic time in a large group of copies.  So a first round
+similarity of their shingle sets, and the pairs that pass form groups.  A first round
 compares each document with two others of its bucket, and a second one compares those still
 apart with the best linked document there, such as the original of many edited copies.
+That joins nearly all groups at little cost.  In the buckets that still hold several groups,
+every document is then compared with all those of other groups, block by block.
 """
 
 from __future__ import annotations
@@ -31,6 +32,10 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: With these, a pair at a similarity of 0.8 shares some band with probability 0.9998.
 BANDS, BAND_REGISTERS = 16, 4
+#: A block of documents that one task compares with another: so many of them, and shingles in all.
+BLOCK_DOCS, BLOCK_SHINGLES = 512, 1 << 18
+#: Shingles that are looked up in all texts of two blocks at once.
+COLUMNS = 4096
 
 _LOW = np.uint64((1 << 48) - 1)
 
@@ -66,21 +71,37 @@ def signatures(doc: np.ndarray, element: np.ndarray, weight: np.ndarray, n_docs:
     return winner.reshape(n_docs, size)
 
 
+def _bands(doc: np.ndarray, element: np.ndarray, weight: np.ndarray, n_docs: int) -> np.ndarray:
+    own = signatures(doc, element, weight, n_docs, BANDS * BAND_REGISTERS)
+    bands = words.mix(own.reshape(n_docs, BANDS, BAND_REGISTERS) * np.array([1, 3, 5, 7], np.uint64) + np.uint64(1))
+    return words.mix(bands.sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+
+
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document with words: a hash of its text, its number of shingles and its bands.
+
+    A text whose shingles recur is signed twice, with their weights and without.  It so meets
+    texts that hold the same shingles in other numbers.
+    """
     for batch in batches:
         ids, texts = batch.column(0), words.texts_of(batch.column(1))
         for part in words.slices(texts):
             keys, counts = np.unique(shingles(part), return_counts=True)
             doc = (keys >> np.uint64(48)).astype(np.int64)
-            own = signatures(doc, keys & _LOW, 1 + np.log(counts), part.n_docs, BANDS * BAND_REGISTERS)
-            bands = words.mix(own.reshape(-1, BAND_REGISTERS) * np.array([1, 3, 5, 7], np.uint64) + np.uint64(1)).reshape(part.n_docs, BANDS, -1)
-            bands = words.mix(bands.sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+            weighted = _bands(doc, keys & _LOW, 1 + np.log(counts), part.n_docs)
             rows = np.flatnonzero(np.diff(part.first) > 0)
+            recurs = np.unique(doc[counts > 1])
+            of = np.isin(doc, recurs)
+            plain = _bands(np.searchsorted(recurs, doc[of]), keys[of] & _LOW, np.ones(of.sum()), len(recurs))
+            at = np.concatenate([rows, recurs])
+            order = np.argsort(at, kind="stable")
+            length = np.bincount(at, minlength=part.n_docs)[rows] * BANDS
             yield pa.RecordBatch.from_arrays([
                 ids.slice(part.lo, part.n_docs).take(pa.array(rows)),
                 pa.array([xxhash.xxh3_128_digest(texts[part.lo + i].as_buffer()) for i in rows], pa.binary()),
-                pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * BANDS, bands[rows].ravel()),
-            ], ["id", "content", "bands"])
+                pa.array(np.bincount(doc, minlength=part.n_docs)[rows]),
+                pa.ListArray.from_arrays(np.append(0, np.cumsum(length)).astype(np.int32), np.concatenate([weighted[rows], plain])[order].ravel()),
+            ], ["id", "content", "size", "bands"])
 
 
 def _similar(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
@@ -112,14 +133,68 @@ def _to_hubs(members: DataFrame, links: DataFrame, groups: DataFrame) -> DataFra
     The groups come along as ``class_a`` and ``class_b``.
     """
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
-    known = groups.join(degree, "node", "left").withColumnRenamed("node", "id")
-    placed = members.join(known, "id", "left").select("no", "band", "id", F.coalesce("component", "id").alias("class"), F.coalesce("count", F.lit(0)).alias("links"))
+    known = groups.join(degree, "node", "left").toDF("id", "class", "links")
+    placed = members.join(known, "id").select("no", "band", "id", "class", F.coalesce("links", F.lit(0)).alias("links"))
     best = F.struct("links", "id", "class")
     hubs = placed.groupBy("no", "band").agg(F.max(best).alias("hub")).where("hub.links > 0")
     apart = placed.join(hubs, ["no", "band"]).where("class <> hub.class")
     return apart.select(F.col("id").alias("a"), F.col("hub.id").alias("b"), F.col("class").alias("class_a"), F.col("hub.class").alias("class_b")).distinct()
 
 
+def _merged(groups: DataFrame, joined: DataFrame) -> DataFrame:
+    """``groups`` after those that ``joined`` links, as ``class_a`` and ``class_b``, have become one."""
+    names = components(joined, "class_a", "class_b").toDF("component", "name")
+    return materialize(groups.join(names, "component", "left").select("node", F.coalesce("name", "component").alias("component")))
+
+
+def _blocks(members: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
+    """The documents of each two blocks that may hold similar texts of different groups, as ``pair, id, class``.
+
+    Only buckets with several groups are cut into blocks.  Those of two documents have been
+    compared, and of buckets with the same documents one is enough.
+    """
+    placed = members.join(groups.toDF("id", "class"), "id")
+    mixed = placed.groupBy("no", "band").agg(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("ids"), F.min("class").alias("a"), F.max("class").alias("b"))
+    mixed = mixed.where("n > 2 and a <> b").groupBy("n", "ids").agg(F.min(F.struct("no", "band")).alias("bucket")).select("bucket.*")
+    before = Window.partitionBy("no", "band").orderBy("class", "size", "id").rowsBetween(Window.unboundedPreceding, -1)
+    filled = F.coalesce(F.sum(F.greatest("size", F.lit(BLOCK_SHINGLES // BLOCK_DOCS))).over(before), F.lit(0))
+    dealt = materialize(placed.join(mixed, ["no", "band"]).select("no", "band", "id", "class", "size", F.floor(filled / BLOCK_SHINGLES).alias("block")))
+    block = dealt.groupBy("no", "band", "block").agg(*(f("size").alias(f"{k}_size") for k, f in (("min", F.min), ("max", F.max))),
+                                                     F.min("class").alias("min_class"), F.max("class").alias("max_class"))
+    a, b = (block.select("no", "band", *(F.col(c).alias(f"{c}_{side}") for c in block.columns[2:])) for side in "ab")
+    pairs = a.join(b, ["no", "band"]).where("block_a <= block_b and least(min_class_a, min_class_b) < greatest(max_class_a, max_class_b)")
+    pairs = pairs.where((F.col("min_size_a") * similarity <= F.col("max_size_b")) & (F.col("min_size_b") * similarity <= F.col("max_size_a")))
+    sides = F.explode(F.array_distinct(F.array("block_a", "block_b"))).alias("block")
+    pairs = pairs.select("no", "band", F.struct("no", "band", "block_a", "block_b").alias("pair"), sides)
+    return dealt.join(pairs, ["no", "band", "block"]).select("pair", "id", "class")
+
+
+def _joined(docs: pa.Table, similarity: float) -> pa.Table:
+    """Which classes of ``docs`` have similar texts: each with the first one that it is connected to."""
+    texts, classes, n = words.texts_of(docs["text"]), docs["class"].to_numpy(), docs.num_rows
+    sets = np.concatenate([np.unique(shingles(p)) + (np.uint64(p.lo) << np.uint64(48)) for p in words.slices(texts)])
+    doc = (sets >> np.uint64(48)).astype(np.int64)
+    size = np.bincount(doc, minlength=n)
+    _, column, count = np.unique(sets & _LOW, return_inverse=True, return_counts=True)
+    number, shared = np.cumsum(count > 1) - 1, count[column] > 1
+    order = np.argsort(column[shared], kind="stable")
+    doc, column = doc[shared][order], number[column[shared][order]]
+    common = np.zeros((n, n))
+    for lo in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        i, j = np.searchsorted(column, [lo, lo + COLUMNS])
+        has = np.zeros((n, COLUMNS), np.float32)
+        has[doc[i:j], column[i:j] - lo] = 1
+        common += has @ has.T
+    linked = common >= similarity * np.maximum(size[:, None] + size - common, 1)
+    linked |= classes[:, None] == classes
+    first, before = np.arange(n), None
+    while before is None or (first != before).any():
+        first, before = np.where(linked, first, n).min(axis=1), first
+    found = np.unique(np.stack([classes, classes[first]], axis=1)[classes != classes[first]], axis=0)
+    return pa.table({"class_a": found[:, 0], "class_b": found[:, 1]})
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id, class_id`` for each id of ``docs``: the least id of its group of near duplicates.
 
@@ -130,27 +205,30 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     Equal texts meet first, on a hash of the text; one of them stands for all from there on.
     In each band every document is compared with the least id that shares the band and with
     its neighbour in the order of the bands, then with the document that these comparisons
-    linked most often.  Two texts that only just pass, in a bucket full of texts that only just
-    fail, can miss each other.
+    linked most often, and at last with all documents that are still in other groups.  So two
+    similar texts that share a band always end in one group.  The last step takes quadratic
+    time in a bucket full of texts that only just fail, but little memory, and many tasks share it.
     """
     docs = docs.select(F.col("doc_id").alias("id"), "text").where("id is not null")
-    signed = materialize(docs.mapInArrow(_signed, "id long, content binary, bands array<long>"))
+    signed = materialize(docs.mapInArrow(_signed, "id long, content binary, size long, bands array<long>"))
     first = signed.groupBy("content").agg(F.min("id").alias("rep"))
     copies = signed.select("id", "content").join(first, "content").select("id", "rep")
     bucket = Window.partitionBy("no", "band").orderBy("bands", "id")
-    members = signed.join(first.select("content", F.col("rep").alias("id")), ["content", "id"]).select("id", "bands", F.posexplode("bands").alias("no", "band"))
-    least = members.groupBy("no", "band").agg(F.min("id").alias("other"), F.count("*").alias("n")).where("n > 1").drop("n")
+    members = signed.join(first.select("content", F.col("rep").alias("id")), ["content", "id"]).select("id", "size", "bands", F.posexplode("bands").alias("no", "band"))
+    members = members.withColumn("no", F.col("no") % BANDS)
+    least = members.groupBy("no", "band").agg(F.min("id").alias("other"), F.max("id").alias("last")).where("other < last").drop("last")
     beside = members.select("id", F.lag("id").over(bucket).alias("other"))
     pairs = members.join(least, ["no", "band"]).select("id", "other").union(beside).where("id <> other")
     pairs = materialize(pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
     links = materialize(_linked(docs, pairs, similarity))
     groups = components(links.union(copies.where("id <> rep")), "a", "b")
-    apart = materialize(_to_hubs(members.join(least, ["no", "band"], "left_semi"), links, groups))
-    late = _linked(docs, apart.select("a", "b"), similarity).join(apart, ["a", "b"])
-    merged = components(late, "class_a", "class_b").toDF("old", "new")
-    found = docs.select(F.col("id").alias("doc_id")).distinct().join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    found = found.select("doc_id", F.coalesce("component", "doc_id").alias("old"))
-    return found.join(merged, "old", "left").select("doc_id", F.coalesce("new", "old").alias("class_id"))
+    groups = docs.select(F.col("id").alias("node")).distinct().join(groups, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+    groups, shared = materialize(groups), members.join(least, ["no", "band"], "left_semi").select("no", "band", "id", "size").distinct()
+    apart = materialize(_to_hubs(shared, links, groups))
+    groups = _merged(groups, _linked(docs, apart.select("a", "b"), similarity).join(apart, ["a", "b"]))
+    blocks = _blocks(shared, groups, similarity).join(docs.dropDuplicates(["id"]), "id")
+    late = blocks.groupBy("pair").applyInArrow(lambda part: _joined(part, similarity), "class_a long, class_b long")
+    return _merged(groups, late).toDF("doc_id", "class_id")
 
 
 def near_duplicate_classes(spark: SparkSession, source_dir: str) -> DataFrame:

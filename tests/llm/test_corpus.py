@@ -52,6 +52,30 @@ def test_near_duplicates_group_equal_and_edited_texts(spark):
     assert [got[i] - 5 for i in range(5, 13)] == [0, 1, 2, 3, 3, 5, 6, 7]
 
 
+def edited(text, seed, n):
+    rng, text = random.Random(seed), list(text)
+    for at in rng.sample(range(len(text)), n):
+        text[at] = f"w{rng.random()}"
+    return text
+
+
+def test_near_duplicates_meet_among_many_texts_that_only_just_differ(spark):
+    base, order = prose(50, 200), list(range(300))
+    random.Random(1).shuffle(order)
+    texts = {}
+    for i in range(150):  # two similar texts each, all edited from one
+        own = edited(base, i, 5)
+        texts[order[2 * i]], texts[order[2 * i + 1]] = " ".join(own), " ".join(edited(own, 1000 + i, 2))
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(table(spark, [texts[i] for i in range(300)])).collect()}
+    assert got == {i: min(pair) for pair in zip(order[::2], order[1::2], strict=True) for i in pair}
+
+
+def test_near_duplicates_meet_however_often_their_shingles_recur(spark):
+    pairs = [[" ".join(part * n + rest) for n in (1, 60)] for part, rest in ((prose(4000 + i, 6), prose(5000 + i, 60)) for i in range(200))]
+    got = near_duplicates.near_duplicates(table(spark, [t for pair in pairs for t in pair])).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: i - i % 2 for i in range(400)}
+
+
 def test_repeated_passages_are_found_and_cut_once(spark):
     passage = prose(3, 60)
     texts = [" ".join(prose(10 + i, 80) + passage + prose(20 + i, 80)) for i in range(3)] + [" ".join(passage[:45])]
