@@ -4,6 +4,7 @@ quarantine of rows that break the log's rules."""
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,9 @@ GAME_COLUMNS = [c for c in EVENT_COLUMNS if c not in ("event_id", "ingested_at")
 #: Files whose footers are read at the same time.
 FILES_AT_ONCE = 32
 
+#: Rows that one task compares with each other to find copies.
+DEDUP_ROWS = 250_000
+
 
 class SchemaMismatch(ValueError):
     """The source lacks an expected column or stores it with another type."""
@@ -130,11 +134,12 @@ def read_events_validated(spark: SparkSession, path: str) -> DataFrame:
 def dedup_events(ev: DataFrame) -> DataFrame:
     """One row per ``event_id``: drop re-delivered copies.
 
-    Copies are equal in every column, so whole rows are compared.  That needs no
-    aggregate over the other columns and stays a hash aggregate, partial on the
-    map side: a heavily re-delivered event costs one row per task before the shuffle.
+    Copies are equal in every column, so whole rows are compared.  They are dealt out by
+    ``event_id`` first, to more tasks the longer the log is: a task holds its rows in memory,
+    and few copies lie together in the log for it to drop them any earlier.
     """
-    return ev.distinct()
+    tasks = max(ev.sparkSession.sparkContext.defaultParallelism, ceil(ev.count() / DEDUP_ROWS))
+    return ev.repartition(tasks, "event_id").distinct()
 
 
 def quarantine_reason() -> F.Column:

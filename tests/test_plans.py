@@ -9,7 +9,9 @@ from playfacts.functions.joins import join_on
 from playfacts.jobs import events_path
 from playfacts.operators import extracts, games, players, reports, rooms, streaks
 from playfacts.plans import replay
+from playfacts.sources import events as event_source
 from playfacts.sources.events import dedup_events, read_events
+from tests.events import event, frame
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                 "PythonUDF")
@@ -91,3 +93,11 @@ def test_day_cut_offs_leave_the_log_where_it_lies(spark, ev, capsys):
 def test_removing_copies_needs_no_sort(ev, capsys):
     text = plan_text(dedup_events(ev), capsys)
     assert "HashAggregate" in text and "Sort" not in text
+
+
+def test_dedup_tasks_grow_with_the_log(spark, monkeypatch):
+    monkeypatch.setattr(event_source, "DEDUP_ROWS", 10)
+    rows = [event(i % 300, "2026-04-01 10:00", "purchase", i % 300) for i in range(600)]
+    found = event_source.dedup_events(frame(spark, rows))
+    assert found.rdd.getNumPartitions() == 60
+    assert sorted(r.event_id for r in found.collect()) == list(range(300))
