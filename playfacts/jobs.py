@@ -629,7 +629,8 @@ def restated_daily_totals(spark, source_dir):
     """Store a cleaned event log and the facts built from it; return how far reported daily totals were off."""
     at = {name: fresh_location(spark, f"restated-{name}") for name in ("events", "games", "rooms", "player-days")}
     delivered = load_events(spark, source_dir)
-    sinks.write_clustered(restate.clean_events(delivered), at["events"], ["date_utc"], ["player_id", "room_id"])
+    sinks.write_clustered(restate.mended_events(delivered), at["events"], ["date_utc"], ["player_id", "room_id", "event_id"],
+                          distinct_tasks=event_source.dedup_tasks(delivered))
     cleaned = sinks.read_table(spark, at["events"], event_source.EVENT_SCHEMA)
     sinks.write_clustered(games.games_fact(cleaned), at["games"], *GAMES_LAYOUT)
     sinks.write_table(rooms.rooms_fact(cleaned), at["rooms"], ROOMS_ORDER)

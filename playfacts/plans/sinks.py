@@ -39,18 +39,22 @@ def write_table(df: DataFrame, location: str, order_by=()) -> None:
     out.write.mode("overwrite").parquet(location)
 
 
-def _clustered(df: DataFrame, partition_by, cluster_by) -> DataFrame:
+def _clustered(df: DataFrame, partition_by, cluster_by, distinct_tasks: int | None = None) -> DataFrame:
     cols = [*partition_by, *cluster_by]
     # range partitioning on (day, cluster keys) spreads one large day over many
     # tasks, each writing a contiguous, sorted slice of it
+    if distinct_tasks:  # equal rows lie in one range, so dropping copies needs no shuffle of its own
+        return df.repartitionByRange(distinct_tasks, *cols).distinct().sortWithinPartitions(*cols)
     return df.repartitionByRange(*cols).sortWithinPartitions(*cols)
 
 
-def write_clustered(df: DataFrame, location: str, partition_by, cluster_by=()) -> None:
+def write_clustered(df: DataFrame, location: str, partition_by, cluster_by=(), distinct_tasks: int | None = None) -> None:
     """Build a whole table partitioned by ``partition_by``, rows sorted by
-    ``cluster_by`` within each partition (NULL values get their own partition)."""
+    ``cluster_by`` within each partition (NULL values get their own partition).
+
+    With ``distinct_tasks``, rows that are equal in every column are written once, by so many tasks."""
     (
-        _clustered(df, list(partition_by), list(cluster_by))
+        _clustered(df, list(partition_by), list(cluster_by), distinct_tasks)
         .write.mode("overwrite")
         .partitionBy(*partition_by)
         .parquet(location)

@@ -131,6 +131,11 @@ def read_events_validated(spark: SparkSession, path: str) -> DataFrame:
     return read_events(spark, path).select(*EVENT_COLUMNS)
 
 
+def dedup_tasks(ev: DataFrame) -> int:
+    """How many tasks should look for copies in ``ev``."""
+    return max(ev.sparkSession.sparkContext.defaultParallelism, ceil(ev.count() / DEDUP_ROWS))
+
+
 def dedup_events(ev: DataFrame) -> DataFrame:
     """One row per ``event_id``: drop re-delivered copies.
 
@@ -138,8 +143,7 @@ def dedup_events(ev: DataFrame) -> DataFrame:
     ``event_id`` first, to more tasks the longer the log is: a task holds its rows in memory,
     and few copies lie together in the log for it to drop them any earlier.
     """
-    tasks = max(ev.sparkSession.sparkContext.defaultParallelism, ceil(ev.count() / DEDUP_ROWS))
-    return ev.repartition(tasks, "event_id").distinct()
+    return ev.repartition(dedup_tasks(ev), "event_id").distinct()
 
 
 def quarantine_reason() -> F.Column:

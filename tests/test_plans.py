@@ -8,7 +8,7 @@ from playfacts.functions import clock
 from playfacts.functions.joins import join_on
 from playfacts.jobs import events_path
 from playfacts.operators import extracts, games, players, reports, rooms, streaks
-from playfacts.plans import replay
+from playfacts.plans import replay, sinks
 from playfacts.sources import events as event_source
 from playfacts.sources.events import dedup_events, read_events
 from tests.events import event, frame
@@ -101,3 +101,8 @@ def test_dedup_tasks_grow_with_the_log(spark, monkeypatch):
     found = event_source.dedup_events(frame(spark, rows))
     assert found.rdd.getNumPartitions() == 60
     assert sorted(r.event_id for r in found.collect()) == list(range(300))
+
+
+def test_copies_are_dropped_in_the_shuffle_that_clusters_a_table(ev, capsys):
+    text = plan_text(sinks._clustered(ev, ["date_utc"], ["player_id", "room_id"], distinct_tasks=8), capsys)
+    assert text.count(") Exchange\n") == 1 and "HashAggregate" in text
