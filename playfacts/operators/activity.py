@@ -7,15 +7,21 @@ that has at most one row for each stretch of the calendar.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playfacts.functions.clock import epoch_micros
 from playfacts.functions.kinds import CLAIM, CLOSE, PURCHASE, is_any, is_close, is_join, is_kind, is_purchase
+from playfacts.plans.storage import materialize
 
 SESSION_GAP_MICROS = 30 * 60 * 1_000_000
 LEDGER_MICROS = 60 * 1_000_000
 
+#: Seats, or pairs of players, that one task sums up.
+ROWS_A_TASK = 250_000
+
 
 def _total(value, kind):
     return F.coalesce(F.sum(F.when(kind, F.col(value))), F.lit(0))
@@ -137,24 +143,33 @@ def coin_ledger_audit(ev: DataFrame) -> DataFrame:
     )
 
 
+def _dealt(rows: DataFrame, count: int, *keys: str) -> DataFrame:
+    """``rows`` dealt out by ``keys``, to more tasks the more there are, since a task holds its sums in memory."""
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, ceil(count / ROWS_A_TASK))
+    return rows.repartition(tasks, *keys)
+
+
 def repeat_opponents(ev: DataFrame) -> DataFrame:
     """Pairs of players who entered at least two of the same rooms, and who placed better how often.
 
-    A room seats a few players, so it has few pairs.  Players with a single room can't meet
-    anyone twice and are left out before pairs are formed.
+    A room seats a few players, so it has few pairs.  Rows are never brought together by
+    player alone: one account can hold a large share of all seats.
     """
-    entered = (
-        ev.where((is_join() | is_close()) & F.col("player_id").isNotNull() & F.col("room_id").isNotNull())
+    rows = ev.where((is_join() | is_close()) & F.col("player_id").isNotNull() & F.col("room_id").isNotNull()).select(
+        "room_id", "player_id", is_join().alias("joined"), F.when(is_kind(CLOSE), F.col("position")).alias("place"))
+    seats = materialize(
+        _dealt(rows, ev.count(), "room_id", "player_id")
         .groupBy("room_id", "player_id")
-        .agg(F.max(is_join()).alias("joined"), F.min(F.when(is_kind(CLOSE), F.col("position"))).alias("place"))
+        .agg(F.max("joined").alias("joined"), F.min("place").alias("place"))
         .where("joined")
+        .drop("joined")
     )
-    regular = entered.groupBy("player_id").count().where("count > 1").select("player_id")
-    seats = entered.join(regular, "player_id", "left_semi")
-    a = seats.select("room_id", F.col("player_id").alias("player_a"), F.col("place").alias("place_a"))
-    b = seats.select("room_id", F.col("player_id").alias("player_b"), F.col("place").alias("place_b"))
+    count = seats.groupBy("room_id").count().agg(F.sum(F.expr("count * (count - 1) div 2"))).first()[0] or 0
+    by_room = _dealt(seats, count, "room_id")
+    a, b = (by_room.select("room_id", F.col("player_id").alias(f"player_{side}"), F.col("place").alias(f"place_{side}")) for side in "ab")
+    pairs = a.join(b, "room_id").where("player_a < player_b").drop("room_id")
     return (
-        a.join(b, "room_id").where("player_a < player_b")
+        _dealt(pairs, count, "player_a", "player_b")
         .groupBy("player_a", "player_b")
         .agg(
             F.count(F.lit(1)).alias("rooms_together"),

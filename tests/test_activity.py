@@ -57,6 +57,14 @@ def test_cohorts_count_returning_players(spark):
     ]
 
 
+def test_pairs_of_a_longer_log_are_summed_up_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(activity, "ROWS_A_TASK", 2, raising=False)
+    rows = [event(room * 10 + player, "2026-03-01 10:00:00", "tournamentJoined", player, room=room) for room in (1, 2) for player in range(8)]
+    got = activity.repeat_opponents(frame(spark, rows))
+    assert got.rdd.getNumPartitions() == 28  # two rooms of 28 pairs each
+    assert got.count() == 28 and {r.rooms_together for r in got.collect()} == {2}
+
+
 def test_opponents_meet_in_two_rooms(spark):
     rows = [event(10 * room + p, "2026-03-01 10:00:00", "tournamentJoined", p, room=room) for room in (1, 2) for p in (1, 2)]
     rows += [event(50, "2026-03-01 10:00:00", "tournamentJoined", 3, room=1)]
