@@ -213,8 +213,9 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     signed = materialize(docs.mapInArrow(_signed, "id long, content binary, size long, bands array<long>"))
     first = signed.groupBy("content").agg(F.min("id").alias("rep"))
     copies = signed.select("id", "content").join(first, "content").select("id", "rep")
-    bucket = Window.partitionBy("no", "band").orderBy("bands", "id")
-    members = signed.join(first.select("content", F.col("rep").alias("id")), ["content", "id"]).select("id", "size", "bands", F.posexplode("bands").alias("no", "band"))
+    bucket = Window.partitionBy("no", "band").orderBy("order", "id")
+    order = F.transform("bands", lambda band: F.shiftright(band, 48).cast("smallint"))  # enough to tell bands apart, and short
+    members = signed.join(first.select("content", F.col("rep").alias("id")), ["content", "id"]).select("id", "size", order.alias("order"), F.posexplode("bands").alias("no", "band"))
     members = members.withColumn("no", F.col("no") % BANDS)
     least = members.groupBy("no", "band").agg(F.min("id").alias("other"), F.max("id").alias("last")).where("other < last").drop("last")
     beside = members.select("id", F.lag("id").over(bucket).alias("other"))
@@ -223,7 +224,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     links = materialize(_linked(docs, pairs, similarity))
     groups = components(links.union(copies.where("id <> rep")), "a", "b")
     groups = docs.select(F.col("id").alias("node")).distinct().join(groups, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
-    groups, shared = materialize(groups), members.join(least, ["no", "band"], "left_semi").select("no", "band", "id", "size").distinct()
+    groups, shared = materialize(groups), materialize(members.join(least, ["no", "band"], "left_semi").select("no", "band", "id", "size").distinct())
     apart = materialize(_to_hubs(shared, links, groups))
     groups = _merged(groups, _linked(docs, apart.select("a", "b"), similarity).join(apart, ["a", "b"]))
     blocks = _blocks(shared, groups, similarity).join(docs.dropDuplicates(["id"]), "id")

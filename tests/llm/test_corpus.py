@@ -76,6 +76,13 @@ def test_near_duplicates_meet_however_often_their_shingles_recur(spark):
     assert {r.doc_id: r.class_id for r in got} == {i: i - i % 2 for i in range(400)}
 
 
+def test_near_duplicates_fill_their_buckets_once(spark, monkeypatch):
+    kept, store = [], near_duplicates.materialize
+    monkeypatch.setattr(near_duplicates, "materialize", lambda df: kept.append(df.columns) or store(df))
+    near_duplicates.near_duplicates(table(spark, [" ".join(prose(1, 50))] * 2))
+    assert ["no", "band", "id", "size"] in kept
+
+
 def test_repeated_passages_are_found_and_cut_once(spark):
     passage = prose(3, 60)
     texts = [" ".join(prose(10 + i, 80) + passage + prose(20 + i, 80)) for i in range(3)] + [" ".join(passage[:45])]
