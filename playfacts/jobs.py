@@ -594,7 +594,7 @@ def build_facts_from_uploads(spark, source_dir, as_of=HOURLY_AS_OF):
     sinks.write_table(bad, at["quarantine"])
     last_id = logged.agg(F.max("event_id")).first()[0] or 0
     combined = logged.unionByName(setup.uploaded_events(good, last_id))
-    sinks.write_clustered(combined, at["events"], ["date_utc"], ["player_id", "room_id"])
+    sinks.write_as_read(combined, at["events"], ["date_utc"], ["player_id", "room_id"])
     ev = sinks.read_table(spark, at["events"], event_source.EVENT_SCHEMA)
     sinks.write_clustered(games.games_fact(ev), at["games"], *GAMES_LAYOUT)
     sinks.write_table(rooms.rooms_fact(ev), at["rooms"], ROOMS_ORDER)

@@ -49,10 +49,15 @@ def _w(cond: Column, col: str) -> Column:
     return F.when(cond, F.col(col))
 
 
-def join_groups(ev: DataFrame, extra=()) -> DataFrame:
-    """Joins grouped by the game key (plus ``extra`` columns)."""
+def join_groups(ev: DataFrame, extra=(), dealt_by=("room_id",)) -> DataFrame:
+    """Joins grouped by the game key (plus ``extra`` columns).
+
+    ``dealt_by`` names the columns of the game key that the groups are joined on next.  Few joins share
+    a game, so the rows are dealt out by these at once instead of by the whole key first.
+    """
     return (
         ev.where(is_join())
+        .repartition(*dealt_by)
         .groupBy(*extra, *GAME_KEYS)
         .agg(
             F.min("timestamp_utc").alias("joined_time"),
@@ -124,12 +129,13 @@ def occupancy(ev: DataFrame, keys=("room_id",), joins_filter: Column | None = No
 def assemble_games(groups: DataFrame, follow: DataFrame, follow_keys,
                    occ: DataFrame | None, occ_keys, extra=()) -> DataFrame:
     """Left-join follow-ups and occupancy to the join groups; finish the columns."""
-    g = join_on(groups, follow, follow_keys, "left")
-    if occ is not None:
+    g = groups
+    if occ is not None:  # first, while the rows are narrow
         g = join_on(g, occ, occ_keys, "left")
         players = F.coalesce(F.col("actual_players_in_room"), F.lit(0)).cast("bigint")
     else:
         players = F.lit(0).cast("bigint")
+    g = join_on(g, follow, follow_keys, "left")
     claimed = F.col("_has_claim") == 1
     return g.select(
         *extra,
@@ -180,7 +186,7 @@ def games_fact_as_written(ev: DataFrame, window: RunWindow | None = None,
     if occupancy_filter is None:
         occupancy_filter = in_time_range(window)
     return assemble_games(
-        join_groups(ev),
+        join_groups(ev, dealt_by=["room_id", "date_utc"]),
         follow_up_aggregates(ev, keys),
         keys,
         occupancy(ev, ("room_id", "date_utc"), occupancy_filter),
@@ -193,7 +199,7 @@ def games_fact_as_written(ev: DataFrame, window: RunWindow | None = None,
 def game_lifecycle(ev: DataFrame, mode: str = "corrected") -> DataFrame:
     """Times of each game's join, finish, close and claim, and its claimed flag."""
     keys = ["player_id", "room_id"] if mode == "corrected" else ["player_id", "room_id", "date_utc"]
-    groups = join_groups(ev)
+    groups = join_groups(ev, dealt_by=keys)
     follow = follow_up_aggregates(ev, keys)
     g = join_on(groups, follow.select(*keys, "submit_time", "room_close_time", "claim_time", "_has_claim"), keys, "left")
     return g.select(
@@ -219,7 +225,7 @@ def room_occupancy_as_written(ev: DataFrame, as_of) -> DataFrame:
 
 def _games_without_occupancy(ev: DataFrame) -> DataFrame:
     keys = ["player_id", "room_id"]
-    return assemble_games(join_groups(ev), follow_up_aggregates(ev, keys), keys, None, [])
+    return assemble_games(join_groups(ev, dealt_by=keys), follow_up_aggregates(ev, keys), keys, None, [])
 
 
 def balance_after_claim(ev: DataFrame) -> DataFrame:

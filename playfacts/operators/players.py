@@ -1,18 +1,19 @@
 """The player-day fact and its stages.
 
 One row per ``(player_id, date_utc)`` over events of any name, NULL counting as
-a key value.  The fact is two aggregation levels and one join, with no
-row-multiplying ``Expand`` for its three distinct counts:
+a key value.  The events are dealt out by player-day once, and all else happens where they
+then lie, with no row-multiplying ``Expand`` for the three distinct counts:
 
-1. group by ``(player_id, date_utc, room_id)``: per-room flags (played, won,
+1. one ordered scan of each player-day gives the length of its win and loss runs
+   (``streaks.run_lengths``);
+2. group by ``(player_id, date_utc, room_id)``: per-room flags (played, won,
    claimed) plus partial sums, extrema and first/last balances;
-2. group by ``(player_id, date_utc)``: distinct rooms become sums of the
+3. group by ``(player_id, date_utc)``: distinct rooms become sums of the
    flags; the opening and closing balances are ``min_by``/``max_by`` over
-   ``(timestamp_utc, event_id)``, so no window has to sort a player-day;
-3. left join to the day's longest win and loss runs (``streaks``).
+   ``(timestamp_utc, event_id)``.
 
-Both levels aggregate partially on the map side, so a player holding a large
-share of all rows is combined in every task before its final shuffle.
+The number of tasks follows from the number of events, so that the memory of one doesn't
+grow with the log.  A single player-day is never divided.
 
 Modes: ``corrected`` reports each measure once; ``as_written`` multiplies the
 eight daily sums by ``n**2``, ``n`` being the day's row count, as the legacy
@@ -34,8 +35,7 @@ from playfacts.functions.kinds import (
     is_purchase,
 )
 from playfacts.functions.clock import order_key
-from playfacts.functions.joins import join_on
-from playfacts.operators.streaks import DAY_KEYS, daily_streaks
+from playfacts.operators.streaks import DAY_KEYS, run_lengths
 
 PLAYER_DAY_COLUMNS = [
     "player_id", "date_utc", "balance_day_start", "balance_day_end", "matches_played",
@@ -136,7 +136,7 @@ def daily_purchases(ev: DataFrame) -> DataFrame:
 # --- the fact -------------------------------------------------------------
 
 def player_day_aggregates(ev: DataFrame, keys=DAY_KEYS) -> DataFrame:
-    """Every non-streak measure of the fact, by ``keys``, in two levels."""
+    """Every measure of the fact, by ``keys``, in two levels."""
     keys = list(keys)
     match, claim, join, purchase = _is_match(), is_claim(), is_join(), is_purchase()
     order = _order_key()
@@ -144,7 +144,8 @@ def player_day_aggregates(ev: DataFrame, keys=DAY_KEYS) -> DataFrame:
     def w(cond, col):
         return F.when(cond, F.col(col))
 
-    per_room = ev.groupBy(*keys, "room_id").agg(
+    # this deals the rows out by ``keys``; both levels then group them where they lie
+    per_room = run_lengths(ev, keys).groupBy(*keys, "room_id").agg(
         F.count(F.lit(1)).alias("_n"),
         F.min_by("balance_before", order).alias("_b_first"),
         F.min(order).alias("_k_first"),
@@ -164,6 +165,8 @@ def player_day_aggregates(ev: DataFrame, keys=DAY_KEYS) -> DataFrame:
         F.sum(w(join, "coins_spent")).alias("_sink"),
         F.sum(w(purchase, "price_usd")).alias("_revenue"),
         F.sum(w(purchase, "coins_claimed")).alias("_coins_buy"),
+        F.max("win_run").alias("_win_run"),
+        F.max("loss_run").alias("_loss_run"),
     )
     return per_room.groupBy(*keys).agg(
         F.sum("_n").alias("_n"),
@@ -181,6 +184,8 @@ def player_day_aggregates(ev: DataFrame, keys=DAY_KEYS) -> DataFrame:
         (F.sum("_pos_sum").cast("double") / F.sum("_pos_n")).alias("avg_position"),
         F.sum("_revenue").alias("revenue"),
         F.sum("_coins_buy").alias("coins_source_purchases"),
+        F.max("_win_run").alias("max_reward_won_streak"),
+        F.max("_loss_run").alias("max_losing_streak"),
     )
 
 
@@ -191,10 +196,6 @@ def daily_player_fact(ev: DataFrame, mode: str = "corrected", keys=DAY_KEYS) ->
     keys = list(keys)
     extra = [k for k in keys if k not in DAY_KEYS]
     agg = player_day_aggregates(ev, keys)
-    streaks = daily_streaks(ev, keys)
-    # NULL-key groups are masked below, so a plain equi-join suffices; it keeps
-    # both sides on their aggregate's hash partitioning (no extra shuffle)
-    joined = join_on(agg, streaks, keys, "left")
     real = F.col("player_id").isNotNull() & F.col("date_utc").isNotNull()
     squared = F.col("_n") * F.col("_n")
 
@@ -207,7 +208,7 @@ def daily_player_fact(ev: DataFrame, mode: str = "corrected", keys=DAY_KEYS) ->
                 value = value * squared
         return F.when(real, value).otherwise(F.lit(default)).cast(cast).alias(name)
 
-    return joined.select(
+    return agg.select(
         *extra,
         "player_id",
         "date_utc",

@@ -1,4 +1,4 @@
-"""Win and loss runs of each player-day, computed without a hot-group bottleneck.
+"""Win and loss runs of each player-day.
 
 A close is a win when its position is 0 and a loss otherwise (NULL included).
 Within a player-day, closes are ordered by ``timestamp_utc`` then ``event_id``
@@ -8,7 +8,11 @@ A *streak start* is a win whose previous close is a loss or absent; the
 group is one run of wins followed by the losses after it; grouping by
 ``(streak_group, is_win)`` then gives the length of every run.
 
-A plain window over ``(player_id, date_utc)`` would sort a whole player-day in
+The longest runs of a day (``run_lengths``, ``daily_streaks``) come from one ordered scan of each
+player-day, which needs a single shuffle; the largest player-day lies in one task, sorted
+in bounded memory.
+
+``streak_groups`` marks every close.  A plain window over ``(player_id, date_utc)`` would sort a whole player-day in
 one task, and one account (a house bot, say) can own a large share of all
 closes.  The ordered scan is therefore split into chunks of one minute of
 ``timestamp_utc``:
@@ -21,7 +25,7 @@ closes.  The ordered scan is therefore split into chunks of one minute of
    chunk's run is not a start) and gives each chunk its offset;
 3. the offsets join back on the chunk key.
 
-Every task thus sorts at most one minute of one player's closes, and the
+There every task sorts at most one minute of one player's closes, and the
 output equals the single ordered scan exactly.
 """
 
@@ -32,6 +36,7 @@ from pyspark.sql import functions as F
 
 from playfacts.functions.clock import order_key
 from playfacts.functions.kinds import is_close
+from playfacts.functions.sizes import row_tasks
 
 DAY_KEYS = ["player_id", "date_utc"]
 RESULT_COLUMNS = ["player_id", "date_utc", "room_id", "timestamp_utc", "event_id", "is_win"]
@@ -134,18 +139,30 @@ def streak_lengths(ev: DataFrame, keys=DAY_KEYS) -> DataFrame:
     )
 
 
+def run_lengths(ev: DataFrame, keys=DAY_KEYS) -> DataFrame:
+    """``ev`` with ``win_run`` and ``loss_run``: at each close, how long its run is up to there (NULL elsewhere).
+
+    The largest of them is the longest run of a player-day.  Rows are dealt out by ``keys``, so
+    that groupings by them, or by more columns, need no further shuffle; to more tasks the longer the log is.
+    """
+    ev = ev.repartition(row_tasks(ev), *keys)
+    won = F.when(is_close(), F.coalesce(F.col("position") == 0, F.lit(False)))
+    in_day = Window.partitionBy(*keys).orderBy(is_close(), *_ORDER)
+    placed = ev.withColumn("_place", F.row_number().over(in_day)).withColumn("_turn", ~won.eqNullSafe(F.lag(won).over(in_day)))
+    start = F.last(F.when(F.col("_turn"), F.col("_place")), ignorenulls=True).over(
+        in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    length = (F.col("_place") - start + 1).cast("bigint")
+    return (
+        placed.withColumn("_length", length)
+        .withColumn("win_run", F.when(won, F.col("_length")))
+        .withColumn("loss_run", F.when(~won, F.col("_length")))
+        .drop("_place", "_turn", "_length")
+    )
+
+
 def daily_streaks(ev: DataFrame, keys=DAY_KEYS) -> DataFrame:
     """Longest winning and losing run per player-day (0 when there is none)."""
-    keys = list(keys)
-    return (
-        streak_lengths(ev, keys)
-        .groupBy(*keys)
-        .agg(
-            F.coalesce(F.max(F.when(F.col("is_win") == 1, F.col("streak_length"))), F.lit(0))
-            .cast("bigint")
-            .alias("max_reward_won_streak"),
-            F.coalesce(F.max(F.when(F.col("is_win") == 0, F.col("streak_length"))), F.lit(0))
-            .cast("bigint")
-            .alias("max_losing_streak"),
-        )
+    return run_lengths(ev.where(is_close()), keys).groupBy(*keys).agg(
+        F.coalesce(F.max("win_run"), F.lit(0)).cast("bigint").alias("max_reward_won_streak"),
+        F.coalesce(F.max("loss_run"), F.lit(0)).cast("bigint").alias("max_losing_streak"),
     )

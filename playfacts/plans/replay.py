@@ -199,7 +199,7 @@ def games_at_cuts(ev: DataFrame, cuts: DataFrame) -> DataFrame:
                        "inner").where(_arrived())
     fu_keys = ["player_id", "room_id", "_cut"]
     return games_ops.assemble_games(
-        games_ops.join_groups(joins, extra=["_cut"]),
+        games_ops.join_groups(joins, extra=["_cut"], dealt_by=["room_id", "_cut"]),
         games_ops.follow_up_aggregates(follow, fu_keys),
         fu_keys,
         games_ops.occupancy(occ_rows, ("room_id", "_cut")),

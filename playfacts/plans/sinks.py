@@ -61,6 +61,15 @@ def write_clustered(df: DataFrame, location: str, partition_by, cluster_by=(), d
     )
 
 
+def write_as_read(df: DataFrame, location: str, partition_by, cluster_by=()) -> None:
+    """As :func:`write_clustered`, but each task writes the rows that it has read.
+
+    For a whole log: it isn't shuffled, and a task adds one file to each day of which it has rows.
+    """
+    ordered = df.sortWithinPartitions(*partition_by, *cluster_by)
+    ordered.write.mode("overwrite").partitionBy(*partition_by).parquet(location)
+
+
 def overwrite_partitions(df: DataFrame, location: str, partition_by, cluster_by=()) -> None:
     """Replace only the partitions present in ``df``; all others stay as stored.
 

@@ -4,7 +4,7 @@ or sort-based aggregates."""
 import pytest
 from pyspark.sql import functions as F
 
-from playfacts.functions import clock
+from playfacts.functions import clock, sizes
 from playfacts.functions.joins import join_on
 from playfacts.jobs import events_path
 from playfacts.operators import extracts, games, players, reports, rooms, streaks
@@ -106,3 +106,32 @@ def test_dedup_tasks_grow_with_the_log(spark, monkeypatch):
 def test_copies_are_dropped_in_the_shuffle_that_clusters_a_table(ev, capsys):
     text = plan_text(sinks._clustered(ev, ["date_utc"], ["player_id", "room_id"], distinct_tasks=8), capsys)
     assert text.count(") Exchange\n") == 1 and "HashAggregate" in text
+
+
+def test_player_days_shuffle_the_log_once(ev, capsys):
+    text = plan_text(players.daily_player_fact(ev), capsys)
+    assert text.count(") Exchange\n") == 1 and "MergeJoin" not in text
+
+
+def test_player_day_tasks_grow_with_the_log(spark, monkeypatch):
+    monkeypatch.setattr(sizes, "TASK_ROWS", 10)
+    rows = [event(i, "2026-04-01 10:00", "purchase", i % 300) for i in range(600)]
+    assert players.daily_player_fact(frame(spark, rows)).rdd.getNumPartitions() == 60
+
+
+def test_joins_are_dealt_out_by_room_before_they_are_grouped(spark, ev, capsys):
+    """Joins, follow-ups and the two steps of the occupancy take one shuffle each, the narrow games one more."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(games.games_fact(ev), capsys)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert text.count(") Exchange\n") == 5
+
+
+def test_a_log_can_be_stored_by_day_without_a_shuffle(spark, ev, tmp_path):
+    at = str(tmp_path / "events")
+    sinks.write_as_read(ev, at, ["date_utc"], ["player_id", "room_id"])
+    stored = sinks.read_table(spark, at, event_source.EVENT_SCHEMA)
+    assert stored.exceptAll(ev).count() == 0 and stored.count() == ev.count()
