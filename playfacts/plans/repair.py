@@ -24,67 +24,78 @@ from playfacts.schemas import GAMES_LAYOUT, GAMES_SCHEMA, PLAYER_DAYS_LAYOUT, PL
 TOLERANCE = 1e-9
 
 
-def _same(field: T.StructField) -> Column:
-    a, b = F.col(field.name), F.col(f"_stored.{field.name}")
-    if not isinstance(field.dataType, T.DoubleType):
-        return a.eqNullSafe(b)
-    close = F.abs(a - b) <= TOLERANCE * F.greatest(F.abs(a), F.abs(b))
-    return a.eqNullSafe(b) | F.coalesce(close, F.lit(False))
+def _digest(columns) -> Column:
+    """64 bits that stand for the values of ``columns``; the hash passes over NULLs, so it also takes where they are."""
+    return F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
 
 
-def differences(full: DataFrame, stored: DataFrame, key) -> DataFrame:
-    """``full`` with ``state``: ``same``, ``missing`` from ``stored`` or ``changed`` there.
+def differences(full: DataFrame, stored: DataFrame, key, date: str | Column = "date_utc") -> DataFrame:
+    """One row per ``key`` of either table: ``key``, the row's ``date`` in ``full`` as ``day``, and ``state``.
 
-    Rows match on ``key``, NULL equal to NULL.  If ``stored`` repeats a key, each of its rows is compared.
+    ``state`` is ``same``, ``missing`` from ``stored``, ``changed`` there, or ``extra`` if only ``stored`` has the key;
+    ``repeated`` tells whether ``stored`` has it more than once.  NULL keys are equal.  Only keys, doubles
+    and a digest of all other values are shuffled, not whole rows.
     """
-    packed = stored.select(*key, F.struct(*full.columns).alias("_stored"))
-    joined = join_on(full, packed, key, "left", null_safe=True)
-    same = F.lit(True)
-    for field in full.schema.fields:
-        same = same & _same(field)
-    state = F.when(F.col("_stored").isNull(), "missing").when(same, "same").otherwise("changed")
-    return joined.withColumn("state", state).drop("_stored")
-
-
-def by_date(compared: DataFrame, table: str, date: str | Column = "date_utc") -> DataFrame:
-    """Dates with missing or changed rows, with the number of rows of the full build."""
-    count = lambda state: F.count(F.when(F.col("state") == state, F.lit(1)))
+    doubles = [f.name for f in full.schema.fields if isinstance(f.dataType, T.DoubleType)]
+    others = [c for c in full.columns if c not in doubles and c not in key]
     date = F.col(date) if isinstance(date, str) else date
-    return (
-        compared.groupBy(date.alias("date_utc"))
-        .agg(F.count(F.lit(1)).alias("full_rows"), count("missing").alias("missing_rows"), count("changed").alias("changed_rows"))
-        .where("missing_rows + changed_rows > 0")
-        .select(F.lit(table).alias("table_name"), "date_utc", "full_rows", "missing_rows", "changed_rows")
-    )
 
+    def narrow(df: DataFrame, is_full: bool) -> DataFrame:
+        day = date if is_full else F.lit(None).cast("date")
+        return df.select(*key, *doubles, _digest(others).alias("_digest"), day.alias("_day"), F.lit(is_full).alias("_full"))
 
-def _has_extra(full: DataFrame, stored: DataFrame, key) -> bool:
-    """Whether ``stored`` holds keys that the log doesn't explain, or repeats one."""
-    extra = join_on(stored.select(*key), full.select(*key), key, "left_anti", null_safe=True)
-    repeated = stored.groupBy(*key).count().where("count > 1").select(*key)
-    return bool(extra.union(repeated).limit(1).count())
+    low_high = [e.alias(f"_{how}_{c}") for c in doubles for how, e in (("low", F.min(c)), ("high", F.max(c)), ("known", F.count(c)))]
+    grouped = narrow(full, True).unionAll(narrow(stored, False)).groupBy(*key).agg(
+        F.count(F.lit(1)).alias("_rows"), F.count_if("_full").alias("_built"), F.max("_day").alias("day"),
+        (F.min("_digest") == F.max("_digest")).alias("_same"), *low_high)
+    same = F.col("_same")
+    for c in doubles:
+        low, high, known = (F.col(f"_{how}_{c}") for how in ("low", "high", "known"))
+        close = (low == high) | (high - low <= TOLERANCE * F.greatest(F.abs(low), F.abs(high)))
+        same = same & ((known == 0) | ((known == F.col("_rows")) & close))
+    state = (F.when(F.col("_built") == 0, "extra").when(F.col("_rows") == F.col("_built"), "missing")
+             .when(same, "same").otherwise("changed"))
+    return grouped.select(*key, "day", state.alias("state"), (F.col("_rows") - F.col("_built") > 1).alias("repeated"))
 
 
-def repair_by_day(spark: SparkSession, full: DataFrame, location: str, report: DataFrame, schema, layout, key) -> None:
-    """Rebuild the days that ``report`` names; all others stay as stored.
+def by_date(compared: DataFrame, table: str) -> DataFrame:
+    """Per date: rows of the full build, missing and changed rows, and ``unexplained`` keys, which the log doesn't have once."""
+    state = F.col("state")
+    return compared.groupBy(F.col("day").alias("date_utc")).agg(
+        F.count_if(state != "extra").alias("full_rows"), F.count_if(state == "missing").alias("missing_rows"),
+        F.count_if(state == "changed").alias("changed_rows"), F.count_if((state == "extra") | F.col("repeated")).alias("unexplained"),
+    ).select(F.lit(table).alias("table_name"), "*")
+
+
+def wrong_dates(counts: DataFrame) -> DataFrame:
+    """The dates in ``counts`` with missing or changed rows."""
+    return counts.where("missing_rows + changed_rows > 0").drop("unexplained")
+
+
+def _has_unexplained(counts: DataFrame) -> bool:
+    return bool(counts.where("unexplained > 0").limit(1).count())
+
+
+def repair_by_day(full: DataFrame, location: str, counts: DataFrame, layout) -> None:
+    """Rebuild the days that are wrong by ``counts``; all others stay as stored.
 
     A table with rows that no event explains is written anew as a whole.
     """
-    if _has_extra(full, read_table(spark, location, schema), key):
+    if _has_unexplained(counts):
         write_clustered(full, location, *layout)
         return
-    dates = [r.date_utc for r in report.select("date_utc").collect()]  # calendar days
+    dates = [r.date_utc for r in wrong_dates(counts).select("date_utc").collect()]  # calendar days
     if dates:
         overwrite_partitions(full.where(date_filter(dates)), location, *layout)
 
 
-def repair_rooms(spark: SparkSession, full: DataFrame, compared: DataFrame, location: str) -> None:
+def repair_rooms(spark: SparkSession, full: DataFrame, compared: DataFrame, location: str, counts: DataFrame) -> None:
     """Upsert the rooms that are missing or changed."""
-    if _has_extra(full, read_table(spark, location, ROOMS_SCHEMA), ["room_id"]):
+    if _has_unexplained(counts):
         write_keyed(full, location, ["room_id"])
         return
-    wrong = compared.where("state <> 'same'").select(*ROOMS_SCHEMA.fieldNames())
-    merge_upsert(spark, wrong, location, ["room_id"], ROOMS_SCHEMA)
+    wrong = compared.where(F.col("state") != "same").select("room_id")
+    merge_upsert(spark, join_on(full, wrong, ["room_id"], "left_semi", null_safe=True), location, ["room_id"], ROOMS_SCHEMA)
 
 
 def repair_tables(spark: SparkSession, ev: DataFrame, locations: dict[str, str]) -> DataFrame:
@@ -97,10 +108,12 @@ def repair_tables(spark: SparkSession, ev: DataFrame, locations: dict[str, str])
     ):
         full = materialize(full.select(*schema.fieldNames()))
         stored = read_table(spark, locations[table], schema)
-        reports.append(materialize(by_date(differences(full, stored, key), table)))
-        repair_by_day(spark, full, locations[table], reports[-1], schema, layout, key)
+        counts = materialize(by_date(differences(full, stored, key), table))
+        repair_by_day(full, locations[table], counts, layout)
+        reports.append(wrong_dates(counts))
     full = materialize(rooms_fact(ev).select(*ROOMS_SCHEMA.fieldNames()))
-    compared = materialize(differences(full, read_table(spark, locations["rooms"], ROOMS_SCHEMA), ["room_id"]))
-    reports.append(materialize(by_date(compared, "rooms", F.to_date("room_open_time"))))
-    repair_rooms(spark, full, compared, locations["rooms"])
-    return reports[0].union(reports[1]).union(reports[2])
+    stored = read_table(spark, locations["rooms"], ROOMS_SCHEMA)
+    compared = materialize(differences(full, stored, ["room_id"], F.to_date("room_open_time")))
+    counts = materialize(by_date(compared, "rooms"))
+    repair_rooms(spark, full, compared, locations["rooms"], counts)
+    return reports[0].union(reports[1]).union(wrong_dates(counts))

@@ -9,7 +9,7 @@ from playfacts.operators.games import games_fact
 from playfacts.operators.players import daily_player_fact
 from playfacts.operators.rooms import rooms_fact
 from playfacts.plans import repair, setup, sinks
-from playfacts.plans.storage import fresh_location
+from playfacts.plans.storage import fresh_location, materialize
 from playfacts.schemas import GAMES_LAYOUT, GAMES_SCHEMA, PLAYER_DAYS_LAYOUT, PLAYER_DAYS_SCHEMA, ROOMS_SCHEMA
 from tests.events import event, frame, ts
 
@@ -99,6 +99,24 @@ def test_repair_mends_stored_tables_once(spark):
     assert join_on(rooms_fact(ev), stored, ["room_id"], "left_anti", null_safe=True).count() == 0
 
 
+def test_differences_tell_swapped_nulls_and_repeated_or_unexplained_rows(spark):
+    columns = "room int, low int, high int, mean double, date_utc date"
+    day = dt.date(2026, 3, 1)
+    full = spark.createDataFrame([(None, 1, 1, 1.0, day), (1, None, 5, 1.0, day), (2, 1, 1, 3.0, day), (3, 1, 1, None, day), (4, 1, 1, 0.0, day), (5, 1, 1, 1.0, day)], columns)
+    stored = spark.createDataFrame([(None, 1, 1, 1.0, day), (1, 5, None, 1.0, day), (2, 1, 1, 3.0 + 1e-12, day), (3, 1, 1, 2.0, day), (4, 1, 1, 0.0, day), (4, 1, 1, 0.0, day), (6, 1, 1, 1.0, day)], columns)
+    found = {r.room: (r.state, r.repeated) for r in repair.differences(full, stored, ["room"]).collect()}
+    assert found == {None: ("same", False), 1: ("changed", False), 2: ("same", False), 3: ("changed", False),
+                     4: ("same", True), 5: ("missing", False), 6: ("extra", False)}
+
+
+def test_comparing_tables_takes_one_shuffle_of_narrow_rows(spark, capsys):
+    ev = frame(spark, [event(1, "2026-03-01 10:00:00", "tournamentJoined", 1, 100, 5, tournament=1)])
+    games = materialize(games_fact(ev))
+    repair.differences(games, games, ["date_utc", "player_id", "tournament_id", "room_id"]).explain(mode="formatted")
+    text = capsys.readouterr().out
+    assert text.count(") Exchange\n") == 1 and "Join" not in text
+
+
 def test_checks_count_a_duplicate_planted_in_a_stored_table(spark):
     ev = frame(spark, [event(1, "2026-03-01 10:00:00", "tournamentJoined", 1, 100, 5, tournament=1)])
     games, days, rooms = (fact(ev) for fact in (games_fact, daily_player_fact, rooms_fact))
